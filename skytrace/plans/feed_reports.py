@@ -264,3 +264,167 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "hour_start", "feed", "sequence", "spatial", "SNAPSHOT_SCHEMA", "new_run_dir", "table_path",
     "use_utc", "read_feed_lines", "read_snapshots", "feed_jobs", "read_parquet_or_empty",
     "wait_all", "annotations"}]
+
+
+# -- DuckDB statements of the same results, used as independent checks ---------------------
+# They read the tables registered as views under their own names and parse the
+# JSON with DuckDB's functions, so the Spark parsing above is checked against
+# another engine.
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * "
+         f"cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    capped = f"(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
+    return f"(2 * 6371.0 * atan2(sqrt({capped}), sqrt(1 - {capped})))"
+
+
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+FEED_SNAPSHOTS_SQL = f"""
+WITH docs AS (
+  SELECT value, received_at,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS doc
+  FROM feed_lines
+), snaps AS (
+  SELECT value, received_at, doc,
+         CASE WHEN json_type(doc, '$.now') IN {_NUM} THEN (doc->>'$.now')::DOUBLE END AS now_ms
+  FROM docs WHERE json_type(doc, '$.ac') = 'ARRAY'
+), timed AS (
+  SELECT *, CASE WHEN now_ms / 1000 > -62135596801 AND now_ms / 1000 < 253402300800
+                 THEN make_timestamp(CAST(trunc(now_ms / 1000) AS BIGINT) * 1000000) END AS event_time
+  FROM snaps
+)"""
+
+FEED_OBSERVATIONS_SQL = FEED_SNAPSHOTS_SQL + f""", elems AS (
+  SELECT received_at, event_time, unnest(json_extract(doc, '$.ac[*]')) AS e FROM timed
+), obs AS (
+  SELECT received_at, event_time AS "timestamp",
+    CASE WHEN json_type(e, '$.flight') IS NULL THEN ''
+         WHEN json_type(e, '$.flight') = 'VARCHAR' THEN e->>'$.flight' END AS flight,
+    CASE WHEN json_type(e, '$.lat') IS NULL THEN 0.0
+         WHEN json_type(e, '$.lat') IN {_NUM} THEN (e->>'$.lat')::DOUBLE END AS lat,
+    CASE WHEN json_type(e, '$.lon') IS NULL THEN 0.0
+         WHEN json_type(e, '$.lon') IN {_NUM} THEN (e->>'$.lon')::DOUBLE END AS lon,
+    CASE WHEN json_type(e, '$.alt_baro') IS NULL THEN 0.0
+         WHEN json_type(e, '$.alt_baro') IN {_NUM} THEN (e->>'$.alt_baro')::DOUBLE END AS alt_baro,
+    CASE WHEN json_type(e, '$.category') IS NULL THEN ''
+         WHEN json_type(e, '$.category') = 'VARCHAR' THEN e->>'$.category' END AS category
+  FROM elems WHERE json_type(e) = 'OBJECT'
+)"""
+
+_IN_CATALONIA = "lat BETWEEN 40.294028 AND 42.924299 AND lon BETWEEN 0.500251 AND 3.567923"
+
+RAW_LINES_SQL = "SELECT value FROM feed_lines"
+
+FLATTEN_AIRCRAFT_SQL = FEED_OBSERVATIONS_SQL + """
+SELECT flight AS vuelo, lat AS latitud, lon AS longitud, alt_baro AS altitud, category AS categoria
+FROM obs"""
+
+CATALONIA_POSITIONS_SQL = FEED_OBSERVATIONS_SQL + f"""
+SELECT flight, lat, lon, alt_baro, category, "timestamp" FROM obs WHERE {_IN_CATALONIA}"""
+
+AIRPORT_DISTANCES_SQL = FEED_OBSERVATIONS_SQL + f"""
+SELECT flight AS vuelo, lat AS latitud, lon AS longitud, alt_baro AS altitud, category AS categoria,
+  {_haversine_sql('lat', 'lon', '41.9774', '2.0800')} AS barcelona_distance,
+  {_haversine_sql('lat', 'lon', '41.1184', '1.2500')} AS tarragona_distance,
+  {_haversine_sql('lat', 'lon', '41.9028', '2.8214')} AS girona_distance
+FROM obs WHERE category IS NOT NULL"""
+
+CATEGORY_COUNTS_SQL = FEED_OBSERVATIONS_SQL + """
+SELECT category AS categoria, count(*) AS "count" FROM obs WHERE category IS NOT NULL GROUP BY 1"""
+
+CATALONIA_MEAN_ALTITUDE_SQL = FEED_OBSERVATIONS_SQL + f"""
+SELECT avg(alt_baro) AS avg_altitude FROM obs WHERE {_IN_CATALONIA}"""
+
+FLIGHTS_PER_HOUR_SQL = FEED_OBSERVATIONS_SQL + """
+SELECT {'start': date_trunc('hour', "timestamp"), 'end': date_trunc('hour', "timestamp") + INTERVAL 1 HOUR} AS "window",
+       count(flight) AS num_flights
+FROM obs WHERE "timestamp" IS NOT NULL GROUP BY date_trunc('hour', "timestamp")"""
+
+SNAPSHOT_SIZES_SQL = FEED_SNAPSHOTS_SQL + """
+SELECT received_at, now_ms AS now,
+       CAST((SELECT count(*) FROM unnest(json_extract(doc, '$.ac[*]')) AS t(e)
+             WHERE json_type(e) = 'OBJECT') AS INTEGER) AS n_aircraft
+FROM timed"""
+
+BUILD_OBSERVATIONS_SQL = FEED_OBSERVATIONS_SQL + """
+SELECT flight, lat, lon, alt_baro, category, "timestamp", received_at, CAST("timestamp" AS DATE) AS event_date
+FROM obs"""
+
+QUARANTINE_LINES_SQL = """
+SELECT value, received_at,
+  CASE WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'not_json_object'
+       ELSE 'no_ac_array' END AS reason
+FROM feed_lines
+WHERE NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+   OR coalesce(json_type(value, '$.ac'), '') <> 'ARRAY'"""
+
+DEDUPE_FEED_LINES_SQL = """
+SELECT value, min(received_at) AS first_received_at, count(*) AS copies FROM feed_lines GROUP BY value"""
+
+FEED_LATENESS_PER_HOUR_SQL = FEED_SNAPSHOTS_SQL + """, lat AS (
+  SELECT event_time, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS lateness
+  FROM timed WHERE event_time IS NOT NULL
+)
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS snapshots,
+       count(*) FILTER (WHERE lateness > 60) AS late_snapshots,
+       max(lateness) AS max_lateness_s, avg(lateness) AS avg_lateness_s
+FROM lat GROUP BY 1"""
+
+LATE_LINES_PER_HOUR_SQL = FEED_SNAPSHOTS_SQL + """, t AS (
+  SELECT epoch_us(received_at) AS arrival_us, event_time FROM timed WHERE event_time IS NOT NULL
+), m AS (
+  SELECT event_time,
+         max(epoch_us(event_time)) OVER (ORDER BY arrival_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_us
+  FROM t
+)
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS snapshots,
+       count(*) FILTER (WHERE before_us > epoch_us(event_time) + 600000000) AS late_snapshots
+FROM m GROUP BY 1"""
+
+AIRCRAFT_KEY_PROFILE_SQL = FEED_SNAPSHOTS_SQL + """, elems AS (
+  SELECT unnest(json_extract(doc, '$.ac[*]')) AS e FROM timed
+), kv AS (
+  SELECT unnest(json_keys(e)) AS key, e FROM elems WHERE json_type(e) = 'OBJECT'
+)
+SELECT key,
+  CASE json_type(e, '$."' || key || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+       WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type,
+  count(*) AS elements
+FROM kv GROUP BY 1, 2"""
+
+FEED_VALIDATION_SUMMARY_SQL = """
+WITH docs AS (
+  SELECT value,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value::JSON END AS doc
+  FROM feed_lines
+), acc AS (
+  SELECT value, doc, json_type(doc, '$.ac') = 'ARRAY' AND doc IS NOT NULL AS accepted FROM docs
+), detail AS (
+  SELECT value, coalesce(accepted, false) AS accepted,
+    CASE WHEN accepted THEN (SELECT count(*) FROM unnest(json_extract(doc, '$.ac[*]')) AS t(e)
+                             WHERE json_type(e) = 'OBJECT') END AS n_obj,
+    CASE WHEN accepted THEN json_type(doc, '$.now') IN ('BIGINT', 'UBIGINT', 'DOUBLE') END AS timed,
+    CASE WHEN accepted AND json_type(doc, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN (doc->>'$.total')::DOUBLE END AS total
+  FROM acc
+)
+SELECT count(*) AS lines, count(DISTINCT value) AS distinct_lines,
+       count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE NOT accepted) AS rejected,
+       count(*) FILTER (WHERE accepted AND n_obj = 0) AS empty_snapshots,
+       count(*) FILTER (WHERE accepted AND NOT coalesce(timed, false)) AS untimed_snapshots,
+       count(*) FILTER (WHERE accepted AND total IS NOT NULL AND total <> n_obj) AS total_mismatches
+FROM detail"""
+
+SNAPSHOT_EVENT_TIMES_SQL = """
+SELECT now, CASE WHEN now / 1000 > -62135596801 AND now / 1000 < 253402300800
+                 THEN make_timestamp(CAST(trunc(now / 1000) AS BIGINT) * 1000000) END AS event_time
+FROM snapshots"""
+
+SNAPSHOT_DISTANCE_MATRIX_SQL = f"""
+WITH el AS (SELECT now, unnest(ac) AS a FROM snapshots)
+SELECT now, a.flight, a.lat, a.lon, a.alt_baro, a.category,
+  {_haversine_sql('a.lat', 'a.lon', '41.9774', '2.0800')} AS barcelona_km,
+  {_haversine_sql('a.lat', 'a.lon', '41.1184', '1.2500')} AS tarragona_km,
+  {_haversine_sql('a.lat', 'a.lon', '41.9028', '2.8214')} AS girona_km
+FROM el WHERE a IS NOT NULL AND a.category IS NOT NULL"""
