@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.jsonfn import json_number, json_string, is_json_number, is_json_string
 from skytrace.functions.timefn import event_time_from_ms
+from skytrace.operators.partitioning import spread_small_input
 from skytrace.schema import AIRCRAFT_DEFAULTS, AIRCRAFT_KEYS, DISPLAY_NAMES, STRING_KEYS
 
 # Casting an element to this struct succeeds only for JSON objects; each
@@ -43,11 +44,21 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     A line counts as an object only if the whole text is one JSON object:
     blank, truncated, HTML and non-object JSON lines get a NULL ``_doc``.
+    Parsing is the costly step, so a batch input read by fewer tasks than
+    the session has cores is spread out first.
+
+    The parsed columns come out of a one-row ``inline`` generator.  Without
+    it, Catalyst pushes later filters on values derived from the document
+    (``timestamp IS NOT NULL`` from a time window, an event-time range, ...)
+    down to the scan and inlines the parse into them, parsing every line
+    several times; a filter cannot move below the generator that produces
+    the columns it reads, so the line is parsed once.
     """
     text = F.col(value)
     doc = F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
-    return (lines.withColumn(DOC, doc)
-            .withColumn(AC, F.try_variant_get(F.col(DOC), "$.ac", "array<variant>")))
+    parsed = (spread_small_input(lines).withColumn(DOC, doc)
+              .withColumn(AC, F.try_variant_get(F.col(DOC), "$.ac", "array<variant>")))
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
 def envelope_field(name: str) -> Column:

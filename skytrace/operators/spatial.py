@@ -3,9 +3,9 @@
 Reference tables (airports, sectors) are small and do not grow with the
 feed.  Two strategies are used, both exact:
 
-* **Literal expressions** (:func:`nearest_point`): a reference table whose
-  row count is checked against a bound is turned into column expressions, so
-  finding the nearest airport is a projection with no join and no shuffle.
+* **Per-batch vectorized search** (:func:`nearest_point`): a reference table
+  whose row count is checked against a bound is shipped with the function,
+  so finding the nearest airport is a projection with no join and no shuffle.
 * **Grid-cell equi-joins** (:func:`points_within_radius`,
   :func:`points_in_boxes`): each reference shape is expanded to the grid
   cells that can contain a match, each observation gets its own cell, and
@@ -18,9 +18,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.operators.partitioning import spread_small_input
 from skytrace.functions.geo import (
     CATALONIA,
     EARTH_RADIUS_KM,
@@ -75,26 +78,60 @@ def reference_points(ref: DataFrame, key: str, lat: str = "lat", lon: str = "lon
     return sorted((r[0], float(r[1]), float(r[2])) for r in rows)
 
 
-def nearest_point(points: list[tuple[str, float, float]], lat="lat", lon="lon") -> Column:
+def nearest_point(points: list[tuple[str, float, float]], lat="lat", lon="lon",
+                  radius_km: float = EARTH_RADIUS_KM) -> Column:
     """STRUCT<distance_km, key> of the nearest reference point (smaller key on equal distance).
 
-    NULL when the coordinates are NULL or there are no points.
+    Evaluated as an Arrow-batched pandas UDF: each batch of positions is
+    compared with every reference point through numpy broadcasting, in
+    chunks of points, keeping the running minimum.  A JVM expression over
+    dozens of literal candidates exceeds the generated-code method limit, and
+    higher-order functions are interpreted row by row; the vectorized form is
+    both exact (the same haversine formula) and fast.  Points are sorted by
+    key, so the first minimum is the smallest key on equal distance.  NULL
+    when a coordinate is NULL or there are no points.
     """
     lat_c = F.col(lat) if isinstance(lat, str) else lat
     lon_c = F.col(lon) if isinstance(lon, str) else lon
     if not points:
         return F.lit(None).cast("struct<distance_km:double,key:string>")
-    candidates = [F.struct(haversine_km(lat_c, lon_c, plat, plon).alias("distance_km"),
-                           F.lit(pkey).alias("key")) for pkey, plat, plon in points]
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.when(lat_c.isNotNull() & lon_c.isNotNull(), best)
+    ordered = sorted(points)
+    keys = np.array([p[0] for p in ordered], dtype=object)
+    ref_phi = np.radians(np.array([p[1] for p in ordered], dtype=float))
+    ref_lam = np.radians(np.array([p[2] for p in ordered], dtype=float))
+    chunk = 256
+
+    @F.pandas_udf("struct<distance_km:double,key:string>")
+    def nearest(lat_s: pd.Series, lon_s: pd.Series) -> pd.DataFrame:
+        phi = np.radians(lat_s.to_numpy(dtype=float, na_value=np.nan))[:, None]
+        lam = np.radians(lon_s.to_numpy(dtype=float, na_value=np.nan))[:, None]
+        best = np.full(len(lat_s), np.inf)
+        best_i = np.zeros(len(lat_s), dtype=np.int64)
+        for lo in range(0, len(ordered), chunk):
+            p_phi, p_lam = ref_phi[None, lo:lo + chunk], ref_lam[None, lo:lo + chunk]
+            a = (np.sin((p_phi - phi) / 2) ** 2
+                 + np.cos(phi) * np.cos(p_phi) * np.sin((p_lam - lam) / 2) ** 2)
+            a = np.minimum(a, 1.0)
+            d = 2 * radius_km * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
+            i = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
+            di = d[np.arange(len(d)), i]
+            better = di < best
+            best = np.where(better, di, best)
+            best_i = np.where(better, i + lo, best_i)
+        missing = np.isnan(phi[:, 0]) | np.isnan(lam[:, 0])
+        return pd.DataFrame({
+            "distance_km": np.where(missing, np.nan, best),
+            "key": np.where(missing, None, keys[best_i]),
+        })
+
+    return F.when(lat_c.isNotNull() & lon_c.isNotNull(), nearest(lat_c, lon_c))
 
 
 def with_nearest_airport(df: DataFrame, airports: DataFrame, lat: str = "lat", lon: str = "lon",
                          key_name: str = "icao", distance_name: str = "distance_km") -> DataFrame:
     """Append the nearest airport's ``icao`` and the distance to it."""
     nearest = nearest_point(reference_points(airports, "icao"), lat, lon)
-    return (df.withColumn("_nearest", nearest)
+    return (spread_small_input(df).withColumn("_nearest", nearest)
             .withColumn(key_name, F.col("_nearest.key"))
             .withColumn(distance_name, F.col("_nearest.distance_km"))
             .drop("_nearest"))
