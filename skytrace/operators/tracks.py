@@ -2,20 +2,21 @@
 
 Everything starts from a pre-aggregation to one row per (callsign,
 timestamp) or per distinct fix (callsign, timestamp, lat, lon): repeated
-snapshots collapse before any ordering, and each ordering step then goes
-through :mod:`skytrace.operators.sequence`, which never puts a whole
-callsign in one task.
+snapshots collapse before any ordering.  Orderings then run per (callsign,
+time bucket), with a small per-bucket table carrying state across bucket
+edges (see :func:`track_buckets` and :mod:`skytrace.operators.sequence`), so
+no task ever holds a whole callsign.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.functions.callsign import callsign
 from skytrace.functions.geo import CATALONIA, Box, haversine_km, in_box
 from skytrace.functions.timefn import utc_date
-from skytrace.operators.sequence import with_previous, with_running_sum
+from skytrace.operators.sequence import with_previous
 
 TRACK_GAP_S = 1800
 
@@ -42,54 +43,87 @@ def fixes(rows: DataFrame) -> DataFrame:
             .select("callsign", "timestamp", "lat", "lon").distinct())
 
 
-def numbered_timestamps(rows: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
-    """(callsign, timestamp, observations, track_no): a new track starts after a gap over ``gap_s``."""
-    ts = with_previous(timestamps(rows), ["callsign"], ["timestamp"], out="prev")
-    starts = (F.col("prev").isNull()
-              | (_seconds_between("timestamp", "prev.timestamp") > F.lit(gap_s))).cast("int")
-    flagged = ts.withColumn("_new_track", starts).drop("prev")
-    return (with_running_sum(flagged, ["callsign"], ["timestamp"], "_new_track", "track_no")
-            .withColumn("track_no", F.col("track_no").cast("int"))
-            .drop("_new_track"))
-
-
-def numbered_fixes(rows: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Distinct fixes with their track number."""
-    return fixes(rows).join(numbered.select("callsign", "timestamp", "track_no"),
-                            ["callsign", "timestamp"])
-
-
-def fix_segments(numbered_fix_rows: DataFrame) -> DataFrame:
-    """Consecutive fixes of a callsign in (timestamp, lat, lon) order, with the previous fix as ``prev``."""
-    return with_previous(numbered_fix_rows, ["callsign"], ["timestamp", "lat", "lon"],
-                         carry=["track_no"], out="prev")
+def _fixes_by_bucket(positions: DataFrame, bucket_us: int) -> DataFrame:
+    """Distinct (callsign, timestamp, lat, lon) with copies and a time bucket; NULL coordinates mean no fix."""
+    rows = callsign_rows(positions)
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    distinct = (rows.select("callsign", "timestamp",
+                            F.when(located, F.col("lat")).alias("lat"),
+                            F.when(located, F.col("lon")).alias("lon"))
+                .groupBy("callsign", "timestamp", "lat", "lon").agg(F.count(F.lit(1)).alias("copies")))
+    us = F.unix_micros("timestamp")
+    return (distinct.withColumn("_b", ((us - F.pmod(us, F.lit(bucket_us))) / F.lit(bucket_us)).cast("long"))
+            .withColumn("fix", F.when(F.col("lat").isNotNull(), F.struct("timestamp", "lat", "lon"))))
+
+
+def track_buckets(positions: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
+    """Per (callsign, time bucket of ``gap_s``): its track number and summary.
+
+    With buckets exactly ``gap_s`` long, two timestamps of one bucket are
+    less than ``gap_s`` apart, so a track can only start at a bucket's first
+    timestamp: when it lies more than ``gap_s`` after the previous bucket's
+    last one.  Track numbers are therefore computed on this table, which has
+    one row per callsign and bucket and is bounded by each callsign's time
+    span, not by the number of observations.
+
+    Columns: callsign, _b, track_no, first_ts, last_ts, observations,
+    points (distinct timestamps), fixes (distinct located fixes), first_fix,
+    last_fix, edge_fix (last located fix of the earlier buckets, with its
+    track number as ``t``).
+    """
+    staged = _fixes_by_bucket(positions, gap_s * 1_000_000)
+    buckets = staged.groupBy("callsign", "_b").agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.sum("copies").alias("observations"), F.count_distinct("timestamp").alias("points"),
+        F.count("fix").alias("fixes"), F.min("fix").alias("first_fix"), F.max("fix").alias("last_fix"))
+    w = Window.partitionBy("callsign").orderBy("_b")
+    prev_last = F.lag("last_ts").over(w)
+    starts = F.when(prev_last.isNull()
+                    | ((F.unix_micros("first_ts") - F.unix_micros(prev_last)) > gap_s * 1_000_000), 1).otherwise(0)
+    numbered = (buckets.withColumn("_start", starts)
+                .withColumn("track_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)).cast("int")))
+    last_known = F.when(F.col("last_fix").isNotNull(), F.struct(F.col("last_fix").alias("f"),
+                                                                 F.col("track_no").alias("t")))
+    return (numbered.withColumn("edge_fix", F.last(last_known, ignorenulls=True)
+                                .over(w.rowsBetween(Window.unboundedPreceding, -1)))
+            .drop("_start"))
+
+
+def track_steps(positions: DataFrame, buckets: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
+    """Distance from each located fix to the previous located fix of its track (callsign, track_no, step_km).
+
+    Fixes are ordered by (timestamp, lat, lon) within each (callsign, bucket);
+    the first fix of a bucket takes the previous one from the bucket table.
+    """
+    fixes_ = _fixes_by_bucket(positions, gap_s * 1_000_000).where(F.col("fix").isNotNull())
+    w = Window.partitionBy("callsign", "_b").orderBy("timestamp", "lat", "lon")
+    local = fixes_.withColumn("_prev", F.lag("fix").over(w))
+    joined = local.join(buckets.select("callsign", "_b", "track_no", "edge_fix"), ["callsign", "_b"])
+    prev = F.coalesce(F.col("_prev"), F.when(F.col("edge_fix.t") == F.col("track_no"), F.col("edge_fix.f")))
+    step = haversine_km(prev["lat"], prev["lon"], F.col("lat"), F.col("lon"))
+    return joined.select("callsign", "track_no", step.alias("step_km"))
 
 
 def tracks(positions: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
     """One row per track: callsign, track_no, track_start, track_end, observations, points, path_km."""
-    rows = callsign_rows(positions)
-    numbered = numbered_timestamps(rows, gap_s)
-    summary = numbered.groupBy("callsign", "track_no").agg(
-        F.min("timestamp").alias("track_start"), F.max("timestamp").alias("track_end"),
-        F.sum("observations").alias("observations"), F.count(F.lit(1)).alias("points"))
-    segments = fix_segments(numbered_fixes(rows, numbered))
-    same_track = F.col("prev").isNotNull() & (F.col("prev.track_no") == F.col("track_no"))
-    step = F.when(same_track, haversine_km(F.col("prev.lat"), F.col("prev.lon"),
-                                           F.col("lat"), F.col("lon")))
-    paths = (segments.groupBy("callsign", "track_no")
-             .agg(F.sum(step).alias("path_km")))
+    buckets = track_buckets(positions, gap_s)
+    summary = (buckets.groupBy("callsign", "track_no")
+               .agg(F.min("first_ts").alias("track_start"), F.max("last_ts").alias("track_end"),
+                    F.sum("observations").cast("long").alias("observations"),
+                    F.sum("points").cast("long").alias("points")))
+    paths = (track_steps(positions, buckets, gap_s).groupBy("callsign", "track_no")
+             .agg(F.sum("step_km").alias("path_km")))
     return (summary.join(paths, ["callsign", "track_no"], "left")
             .select("callsign", "track_no", "track_start", "track_end", "observations", "points",
-                    F.coalesce(F.col("path_km"), F.lit(0.0)).alias("path_km")))
+                    F.coalesce("path_km", F.lit(0.0)).alias("path_km")))
 
 
 def track_endpoints(positions: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
     """First and last fix (by timestamp, lat, lon) of every track with at least two fixes."""
-    rows = callsign_rows(positions)
-    numbered = numbered_timestamps(rows, gap_s)
-    fix = F.struct("timestamp", "lat", "lon")
-    return (numbered_fixes(rows, numbered).groupBy("callsign", "track_no")
-            .agg(F.min(fix).alias("first"), F.max(fix).alias("last"), F.count(F.lit(1)).alias("n"))
+    return (track_buckets(positions, gap_s).groupBy("callsign", "track_no")
+            .agg(F.min("first_fix").alias("first"), F.max("last_fix").alias("last"),
+                 F.sum("fixes").alias("n"))
             .where(F.col("n") >= 2).drop("n"))
 
 
