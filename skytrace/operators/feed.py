@@ -31,8 +31,8 @@ from skytrace.schema import AIRCRAFT_DEFAULTS, AIRCRAFT_KEYS, DISPLAY_NAMES, STR
 # when present.
 _ELEMENT_STRUCT = "struct<" + ",".join(f"{k}:variant" for k in AIRCRAFT_KEYS) + ">"
 
-_WS = r"[ \t\r\n]*"
-_OBJECT_TEXT = rf"^{_WS}\{{[\s\S]*\}}{_WS}$"
+# JSON white space, trimmed before checking that a line is braced like an object.
+_JSON_WS = " \t\r\n"
 
 # Columns added by parse_lines and used by the other helpers.
 DOC = "_doc"
@@ -55,7 +55,9 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     the columns it reads, so the line is parsed once.
     """
     text = F.col(value)
-    doc = F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+    ws = F.lit(_JSON_WS)
+    braced = F.ltrim(text, ws).startswith("{") & F.rtrim(text, ws).endswith("}")
+    doc = F.when(braced, F.try_parse_json(text))
     parsed = (spread_small_input(lines).withColumn(DOC, doc)
               .withColumn(AC, F.try_variant_get(F.col(DOC), "$.ac", "array<variant>")))
     return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
