@@ -4,11 +4,14 @@ Each iteration is a join and an aggregation over the edge table; lineage is
 cut with ``DataFrame.checkpoint()`` (written to the session's checkpoint
 folder), so plans stay small and a lost executor only recomputes the last
 iteration.  The driver only reads one number per round (how many labels
-changed, or the L1 change), never the data.
+changed, or the L1 change), never the data.  Sizes are checked first: the
+doubling form of PageRank is used only up to a bounded number of nodes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,17 +53,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
              dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tol: float = 1e-10, block: int = 10, max_blocks: int = 100) -> DataFrame:
+             tol: float = 1e-10, max_dense_nodes: int = 500) -> DataFrame:
     """(id, score): weighted PageRank; dangling nodes spread their score evenly; scores sum to 1.
 
-    Uses the fact that, with uniform teleport and uniform redistribution of
-    dangling mass, the PageRank vector is proportional to the fixed point of
-    x = d·M·x + 1/N, where M moves a node's value along its out-edges in
-    proportion to weight and dangling nodes move nothing.  That iteration
-    needs no global sum per step: one join and one aggregation.  Every
-    ``block`` steps the vector is checkpointed, normalized and compared
-    with the previous block; iteration stops once the L1 change of the
-    normalized vector falls below ``tol``.
+    With uniform teleport and uniform redistribution of dangling mass, the
+    PageRank vector is proportional to x = Σ_k A^k b, where A = d·M moves a
+    node's value along its out-edges in proportion to weight (dangling nodes
+    move nothing) and b = 1/N; the vector is normalized once at the end.
+
+    * Up to ``max_dense_nodes`` nodes the series is summed by doubling:
+      (P, S) = (A^m, Σ_{k<m} A^k b) becomes (P·P, S + P·S), so after r
+      rounds 2^r terms are summed; the rounds needed for ``tol`` follow
+      from d^m / (1 − d).  Each round is two joins and two aggregations.
+    * Larger graphs use power iteration x ← A·x + b (one join and one
+      aggregation per step) until the L1 change falls below ``tol``/2; as
+      every x_i is at least 1/N, sum(x) >= 1 and this bounds the change of
+      the normalized vector by ``tol``.
+
+    Lineage is cut with ``checkpoint()`` every round or block.
     """
     spark = nodes.sparkSession
     work_dir(spark)
@@ -69,32 +79,57 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "s
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
     out_w = edges.groupBy(F.col(src).alias("s")).agg(F.sum(weight).alias("_out"))
-    moves = (edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col(weight).alias("w"))
-             .join(out_w, "s")
-             .select("s", "t", (F.col("w") / F.col("_out")).alias("share"))
-             .checkpoint())
+    a = (edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col(weight).alias("w"))
+         .join(out_w, "s")
+         .select(F.col("t").alias("i"), F.col("s").alias("j"),
+                 (F.lit(damping) * F.col("w") / F.col("_out")).alias("v"))
+         .groupBy("i", "j").agg(F.sum("v").alias("v"))
+         .checkpoint())
     base = 1.0 / n
-    x = ids.withColumn("x", F.lit(base))
+    b = ids.select(F.col("id").alias("i"), F.lit(base).alias("v"))
+    if n <= max_dense_nodes:
+        x = _series_by_doubling(a, b, damping, tol)
+    else:
+        x = _series_by_iteration(ids, a, base, tol)
+    total = x.agg(F.sum("v")).first()[0]
+    return x.select(F.col("i").alias("id"), (F.col("v") / F.lit(total)).alias("score"))
 
-    def step(vec: DataFrame) -> DataFrame:
-        inflow = (vec.join(moves, vec["id"] == moves["s"])
-                  .groupBy(F.col("t").alias("id")).agg(F.sum(F.col("x") * F.col("share")).alias("_in")))
-        return (ids.join(inflow, "id", "left")
-                .select("id", (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + F.lit(base)).alias("x")))
 
-    def normalized(vec: DataFrame) -> DataFrame:
-        total = vec.agg(F.sum("x")).first()[0]
-        return vec.select("id", (F.col("x") / F.lit(total)).alias("score"))
+def _matvec(m: DataFrame, vec: DataFrame) -> DataFrame:
+    """(i, v) = Σ_j m(i, j) · vec(j)."""
+    return (m.join(vec.toDF("j", "_x"), "j")
+            .groupBy("i").agg(F.sum(F.col("v") * F.col("_x")).alias("v")))
+
+
+def _series_by_doubling(a: DataFrame, b: DataFrame, damping: float, tol: float) -> DataFrame:
+    terms = math.log(tol * (1 - damping) / 10) / math.log(damping)
+    rounds = max(1, math.ceil(math.log2(max(terms, 2.0))))
+    power, total = a, b.checkpoint()
+    for r in range(rounds):
+        total = (total.union(_matvec(power, total)).groupBy("i").agg(F.sum("v").alias("v"))
+                 .checkpoint())
+        if r + 1 < rounds:
+            power = (power.toDF("i", "k", "_l").join(power.toDF("k", "j", "_r"), "k")
+                     .groupBy("i", "j").agg(F.sum(F.col("_l") * F.col("_r")).alias("v"))
+                     .checkpoint())
+    return total
+
+
+def _series_by_iteration(ids: DataFrame, a: DataFrame, base: float, tol: float,
+                         block: int = 10, max_blocks: int = 1000) -> DataFrame:
+    def step(vec: DataFrame) -> DataFrame:
+        inflow = _matvec(a, vec)
+        return (ids.select(F.col("id").alias("i")).join(inflow, "i", "left")
+                .select("i", (F.coalesce("v", F.lit(0.0)) + F.lit(base)).alias("v")))
 
-    previous = normalized(x).checkpoint()
+    x = ids.select(F.col("id").alias("i"), F.lit(base).alias("v")).checkpoint()
     for _ in range(max_blocks):
-        for _ in range(block):
+        for _ in range(block - 1):
             x = step(x)
-        x = x.checkpoint()
-        current = normalized(x).checkpoint()
-        change = (current.join(previous.withColumnRenamed("score", "_prev"), "id")
-                  .agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0])
-        previous = current
-        if change is not None and change < tol:
+        before = x.checkpoint()
+        x = step(before).checkpoint()
+        change = (x.join(before.withColumnRenamed("v", "_prev"), "i")
+                  .agg(F.sum(F.abs(F.col("v") - F.col("_prev")))).first()[0])
+        if change is not None and change < tol / 2:
             break
-    return previous
+    return x
