@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from skytrace.functions.geo import LANDMARKS
 from skytrace.functions.timefn import event_time_from_ms, hour_start
 from skytrace.operators import feed, sequence, spatial
+from skytrace.plans.sql_fragments import IN_CATALONIA_SQL, haversine_sql
 from skytrace.schema import SNAPSHOT_SCHEMA
 from skytrace.session import new_run_dir, table_path, use_utc
 from skytrace.sources.tables import read_feed_lines, read_snapshots
@@ -271,13 +272,6 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
 # JSON with DuckDB's functions, so the Spark parsing above is checked against
 # another engine.
 
-def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * "
-         f"cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
-    capped = f"(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
-    return f"(2 * 6371.0 * atan2(sqrt({capped}), sqrt(1 - {capped})))"
-
-
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 FEED_SNAPSHOTS_SQL = f"""
@@ -312,7 +306,7 @@ FEED_OBSERVATIONS_SQL = FEED_SNAPSHOTS_SQL + f""", elems AS (
   FROM elems WHERE json_type(e) = 'OBJECT'
 )"""
 
-_IN_CATALONIA = "lat BETWEEN 40.294028 AND 42.924299 AND lon BETWEEN 0.500251 AND 3.567923"
+_IN_CATALONIA = IN_CATALONIA_SQL
 
 RAW_LINES_SQL = "SELECT value FROM feed_lines"
 
@@ -325,9 +319,9 @@ SELECT flight, lat, lon, alt_baro, category, "timestamp" FROM obs WHERE {_IN_CAT
 
 AIRPORT_DISTANCES_SQL = FEED_OBSERVATIONS_SQL + f"""
 SELECT flight AS vuelo, lat AS latitud, lon AS longitud, alt_baro AS altitud, category AS categoria,
-  {_haversine_sql('lat', 'lon', '41.9774', '2.0800')} AS barcelona_distance,
-  {_haversine_sql('lat', 'lon', '41.1184', '1.2500')} AS tarragona_distance,
-  {_haversine_sql('lat', 'lon', '41.9028', '2.8214')} AS girona_distance
+  {haversine_sql('lat', 'lon', '41.9774', '2.0800')} AS barcelona_distance,
+  {haversine_sql('lat', 'lon', '41.1184', '1.2500')} AS tarragona_distance,
+  {haversine_sql('lat', 'lon', '41.9028', '2.8214')} AS girona_distance
 FROM obs WHERE category IS NOT NULL"""
 
 CATEGORY_COUNTS_SQL = FEED_OBSERVATIONS_SQL + """
@@ -424,7 +418,7 @@ FROM snapshots"""
 SNAPSHOT_DISTANCE_MATRIX_SQL = f"""
 WITH el AS (SELECT now, unnest(ac) AS a FROM snapshots)
 SELECT now, a.flight, a.lat, a.lon, a.alt_baro, a.category,
-  {_haversine_sql('a.lat', 'a.lon', '41.9774', '2.0800')} AS barcelona_km,
-  {_haversine_sql('a.lat', 'a.lon', '41.1184', '1.2500')} AS tarragona_km,
-  {_haversine_sql('a.lat', 'a.lon', '41.9028', '2.8214')} AS girona_km
+  {haversine_sql('a.lat', 'a.lon', '41.9774', '2.0800')} AS barcelona_km,
+  {haversine_sql('a.lat', 'a.lon', '41.1184', '1.2500')} AS tarragona_km,
+  {haversine_sql('a.lat', 'a.lon', '41.9028', '2.8214')} AS girona_km
 FROM el WHERE a IS NOT NULL AND a.category IS NOT NULL"""

@@ -19,6 +19,7 @@ from skytrace.functions.callsign import callsign
 from skytrace.functions.geo import CATALONIA, FEED_QUERY_POINT, grid_cell, haversine_km, in_box
 from skytrace.functions.timefn import event_time_from_ms, hour_start, utc_date
 from skytrace.operators import graph, learning, metrics, proximity, sequence, spatial, tracks
+from skytrace.plans.sql_fragments import CALLSIGN_SQL, IN_CATALONIA_SQL, haversine_sql
 from skytrace.schema import POSITION_COLUMNS
 from skytrace.session import new_run_dir, use_utc
 from skytrace.sources.tables import read_airports, read_areas, read_positions, read_snapshots
@@ -408,16 +409,8 @@ __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
 
 # -- DuckDB statements of the same results, used as independent checks ---------------------
 
-def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * "
-         f"cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
-    capped = f"(CASE WHEN {a} > 1 THEN 1.0 ELSE {a} END)"
-    return f"(2 * 6371.0 * atan2(sqrt({capped}), sqrt(1 - {capped})))"
-
-
-_CS = ("nullif(translate(trim(flight, ' '), 'abcdefghijklmnopqrstuvwxyz', "
-       "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')")
-_INBOX = "(lat BETWEEN 40.294028 AND 42.924299 AND lon BETWEEN 0.500251 AND 3.567923)"
+_CS = CALLSIGN_SQL
+_INBOX = IN_CATALONIA_SQL
 _HOUR = "date_trunc('hour', \"timestamp\")"
 _DAY = "CAST(\"timestamp\" AS DATE)"
 
@@ -469,7 +462,7 @@ WITH r AS (
   SELECT callsign, track_no, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
   FROM p WINDOW w AS (PARTITION BY callsign, track_no ORDER BY ts, lat, lon)
 ), path AS (
-  SELECT callsign, track_no, sum({_haversine_sql('plat', 'plon', 'lat', 'lon')}) AS path_km FROM s GROUP BY 1, 2
+  SELECT callsign, track_no, sum({haversine_sql('plat', 'plon', 'lat', 'lon')}) AS path_km FROM s GROUP BY 1, 2
 ), tr AS (
   SELECT n.callsign, n.track_no, min(ts) AS track_start, max(ts) AS track_end, sum(obs) AS observations,
          count(*) AS points, coalesce(any_value(path.path_km), 0.0) AS path_km
@@ -492,7 +485,7 @@ WITH p AS (
   SELECT callsign, ts, lat, lon, lag(ts) OVER w AS pts, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
   FROM p WINDOW w AS (PARTITION BY callsign ORDER BY ts, lat, lon)
 ), d AS (
-  SELECT callsign, pts AS from_ts, ts AS to_ts, {_haversine_sql('plat', 'plon', 'lat', 'lon')} AS distance_km,
+  SELECT callsign, pts AS from_ts, ts AS to_ts, {haversine_sql('plat', 'plon', 'lat', 'lon')} AS distance_km,
          epoch(ts) - epoch(pts) AS sec
   FROM s WHERE pts IS NOT NULL
 )
@@ -528,8 +521,8 @@ ORIGIN_DESTINATION_PAIRS_SQL = _TRACK_CTES + f""", ends AS (
   FROM p GROUP BY 1, 2 HAVING count(*) >= 2
 ), o AS (
   SELECT e.callsign, e.track_no,
-         min({{'d': {_haversine_sql('e.first_fix.lat', 'e.first_fix.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}).icao AS origin,
-         min({{'d': {_haversine_sql('e.last_fix.lat', 'e.last_fix.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}).icao AS destination
+         min({{'d': {haversine_sql('e.first_fix.lat', 'e.first_fix.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}).icao AS origin,
+         min({{'d': {haversine_sql('e.last_fix.lat', 'e.last_fix.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}).icao AS destination
   FROM ends e, airports a GROUP BY 1, 2
 )
 SELECT origin, destination, count(*) AS tracks FROM o GROUP BY 1, 2"""
@@ -541,7 +534,7 @@ WITH r AS (
     AND alt_baro IS NOT NULL
 ), pairs AS (
   SELECT a.ts, a.cs AS callsign_a, b.cs AS callsign_b,
-         {_haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS d, abs(a.alt_baro - b.alt_baro) AS v
+         {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS d, abs(a.alt_baro - b.alt_baro) AS v
   FROM r a JOIN r b ON a.ts = b.ts AND a.cs < b.cs
 )
 SELECT ts AS "timestamp", callsign_a, callsign_b, min(d) AS distance_km, min(v) AS vertical_ft
@@ -590,7 +583,7 @@ SELECT {_DAY} AS day, count(*) AS observations, count(DISTINCT "timestamp") AS s
 FROM positions WHERE "timestamp" IS NOT NULL GROUP BY 1"""
 
 RECEIVER_RANGE_PER_HOUR_SQL = f"""
-WITH r AS (SELECT {_HOUR} AS hour_start, {_haversine_sql('lat', 'lon', '41.3', '2.1')} AS d FROM positions
+WITH r AS (SELECT {_HOUR} AS hour_start, {haversine_sql('lat', 'lon', '41.3', '2.1')} AS d FROM positions
            WHERE "timestamp" IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0))
 SELECT hour_start, count(*) AS observations, max(d) AS max_km, avg(d) AS avg_km FROM r GROUP BY 1"""
 
@@ -607,7 +600,7 @@ FROM r JOIN s USING (category) WHERE s.sd > 0 AND abs(r.alt_baro - s.m) > 4 * s.
 _NEAREST_CTE = f"""
 WITH p AS (SELECT row_number() OVER () AS rid, * FROM positions WHERE lat IS NOT NULL AND lon IS NOT NULL),
 best AS (
-  SELECT p.rid, min({{'d': {_haversine_sql('p.lat', 'p.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}) AS b
+  SELECT p.rid, min({{'d': {haversine_sql('p.lat', 'p.lon', 'a.lat', 'a.lon')}, 'icao': a.icao}}) AS b
   FROM p, airports a GROUP BY 1
 )"""
 
@@ -623,11 +616,11 @@ AIRPORT_RADIUS_COUNTS_SQL = f"""
 SELECT a.icao, date_trunc('hour', p."timestamp") AS hour_start, count(*) AS observations,
        count(DISTINCT nullif(translate(trim(p.flight, ' '), 'abcdefghijklmnopqrstuvwxyz',
                                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')) AS distinct_flights
-FROM positions p JOIN airports a ON {_haversine_sql('p.lat', 'p.lon', 'a.lat', 'a.lon')} <= 50
+FROM positions p JOIN airports a ON {haversine_sql('p.lat', 'p.lon', 'a.lat', 'a.lon')} <= 50
 WHERE p."timestamp" IS NOT NULL AND p.lat IS NOT NULL AND p.lon IS NOT NULL GROUP BY 1, 2"""
 
 AIRPORT_PAIR_DISTANCES_SQL = f"""
-SELECT a.icao AS icao_a, b.icao AS icao_b, {_haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+SELECT a.icao AS icao_a, b.icao AS icao_b, {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
 FROM airports a JOIN airports b ON a.icao < b.icao"""
 
 _AREA_JOIN = ("FROM positions p JOIN areas s ON p.lat BETWEEN s.lat_min AND s.lat_max "

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skytrace.plans.sql_fragments import CALLSIGN_SQL, IN_CATALONIA_SQL
 from skytrace.session import new_run_dir, table_path, use_utc
 from skytrace.streaming import position_jobs
 from skytrace.streaming.runner import read_parquet_or_empty, wait_all
@@ -86,9 +87,8 @@ __all__ = ["sliding_hour_counts", "stream_flight_sessions", "upsert_latest_posit
 
 # -- DuckDB statements of the same final results, used as independent checks ---------------
 
-_CS = ("nullif(translate(trim(flight, ' '), 'abcdefghijklmnopqrstuvwxyz', "
-       "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')")
-_INBOX = "(lat BETWEEN 40.294028 AND 42.924299 AND lon BETWEEN 0.500251 AND 3.567923)"
+_CS = CALLSIGN_SQL
+_INBOX = IN_CATALONIA_SQL
 
 SLIDING_HOUR_COUNTS_SQL = """
 WITH r AS (SELECT epoch_us("timestamp") AS us, flight FROM positions WHERE "timestamp" IS NOT NULL),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.schema import FEED_LINE_SCHEMA
+from skytrace.sources.tables import as_glob
 
 
 def line_source(spark: SparkSession, fmt: str = "text", path: str | None = None,
@@ -36,4 +37,4 @@ def line_source(spark: SparkSession, fmt: str = "text", path: str | None = None,
         reader = reader.schema(FEED_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(as_glob(path))
