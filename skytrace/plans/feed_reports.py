@@ -422,3 +422,66 @@ SELECT now, a.flight, a.lat, a.lon, a.alt_baro, a.category,
   {haversine_sql('a.lat', 'a.lon', '41.1184', '1.2500')} AS tarragona_km,
   {haversine_sql('a.lat', 'a.lon', '41.9028', '2.8214')} AS girona_km
 FROM el WHERE a IS NOT NULL AND a.category IS NOT NULL"""
+
+
+# -- emergency codes -----------------------------------------------------------------------
+
+# Transponder codes reserved for emergencies, with the alert each one raises.
+EMERGENCY_SQUAWKS: dict[str, str] = {"7500": "unlawful_interference", "7600": "radio_failure",
+                                     "7700": "general_emergency"}
+
+
+def emergency_squawk_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft reporting an emergency: a reserved transponder code or an emergency status other than ``none``.
+
+    One row per such aircraft element of every usable line (repeats count
+    again), with the line's arrival time, the snapshot event time, the
+    aircraft address and callsign, the code, the status, the position and
+    an ``alert`` label (from the code when it is reserved, else the status).
+    """
+    use_utc(spark)
+    parsed = feed.parse_lines(read_feed_lines(spark, tables_dir))
+    elements = (parsed.select("received_at", event_time_from_ms(feed.now_ms()).alias("timestamp"),
+                              F.posexplode_outer(F.col(feed.AC)).alias("_pos", "_e"))
+                .where(F.col("_pos").isNotNull())
+                .select("received_at", "timestamp", "_e", feed.element_struct("_e").alias("_s"))
+                .where(F.col("_s").isNotNull()))
+
+    def text(key: str):
+        return feed.json_string(F.try_variant_get(F.col("_e"), f"$.{key}", "variant"))
+
+    codes = F.create_map(*[x for code, label in EMERGENCY_SQUAWKS.items() for x in (F.lit(code), F.lit(label))])
+    rows = elements.select("received_at", "timestamp", text("hex").alias("hex"),
+                           *feed.typed_aircraft("_s"),
+                           text("squawk").alias("squawk"), text("emergency").alias("emergency"))
+    alert = F.coalesce(codes[F.col("squawk")],
+                       F.when(F.col("emergency").isNotNull() & (F.col("emergency") != "none"), F.col("emergency")))
+    return (rows.withColumn("alert", alert).where(F.col("alert").isNotNull())
+            .select("received_at", "timestamp", "hex", "flight", "squawk", "emergency", "lat", "lon",
+                    "alt_baro", "alert"))
+
+
+EMERGENCY_SQUAWK_ALERTS_SQL = FEED_SNAPSHOTS_SQL + f""", elems AS (
+  SELECT received_at, event_time, unnest(json_extract(doc, '$.ac[*]')) AS e FROM timed
+), typed AS (
+  SELECT received_at, event_time AS "timestamp",
+    CASE WHEN json_type(e, '$.hex') = 'VARCHAR' THEN e->>'$.hex' END AS hex,
+    CASE WHEN json_type(e, '$.flight') IS NULL THEN ''
+         WHEN json_type(e, '$.flight') = 'VARCHAR' THEN e->>'$.flight' END AS flight,
+    CASE WHEN json_type(e, '$.squawk') = 'VARCHAR' THEN e->>'$.squawk' END AS squawk,
+    CASE WHEN json_type(e, '$.emergency') = 'VARCHAR' THEN e->>'$.emergency' END AS emergency,
+    CASE WHEN json_type(e, '$.lat') IS NULL THEN 0.0
+         WHEN json_type(e, '$.lat') IN {_NUM} THEN (e->>'$.lat')::DOUBLE END AS lat,
+    CASE WHEN json_type(e, '$.lon') IS NULL THEN 0.0
+         WHEN json_type(e, '$.lon') IN {_NUM} THEN (e->>'$.lon')::DOUBLE END AS lon,
+    CASE WHEN json_type(e, '$.alt_baro') IS NULL THEN 0.0
+         WHEN json_type(e, '$.alt_baro') IN {_NUM} THEN (e->>'$.alt_baro')::DOUBLE END AS alt_baro
+  FROM elems WHERE json_type(e) = 'OBJECT'
+), labelled AS (
+  SELECT *, coalesce(CASE squawk WHEN '7500' THEN 'unlawful_interference' WHEN '7600' THEN 'radio_failure'
+                                 WHEN '7700' THEN 'general_emergency' END,
+                     CASE WHEN emergency IS NOT NULL AND emergency <> 'none' THEN emergency END) AS alert
+  FROM typed
+)
+SELECT received_at, "timestamp", hex, flight, squawk, emergency, lat, lon, alt_baro, alert
+FROM labelled WHERE alert IS NOT NULL"""

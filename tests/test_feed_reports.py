@@ -8,10 +8,15 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import tempfile
+
 import pytest
 
 from conftest import check_against_sql
 from skytrace.plans import feed_reports as fr
+from skytrace.schema import FEED_LINE_SCHEMA
 
 CASES = [
     ("raw_lines", fr.raw_lines, fr.RAW_LINES_SQL),
@@ -32,6 +37,7 @@ CASES = [
     ("feed_validation_summary", fr.feed_validation_summary, fr.FEED_VALIDATION_SUMMARY_SQL),
     ("snapshot_event_times", fr.snapshot_event_times, fr.SNAPSHOT_EVENT_TIMES_SQL),
     ("snapshot_distance_matrix", fr.snapshot_distance_matrix, fr.SNAPSHOT_DISTANCE_MATRIX_SQL),
+    ("emergency_squawk_alerts", fr.emergency_squawk_alerts, fr.EMERGENCY_SQUAWK_ALERTS_SQL),
 ]
 
 
@@ -43,3 +49,15 @@ def test_feed_job_matches_duckdb(spark, sf01, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_feed_job_matches_duckdb_on_odd_rows(spark, odd, name, job, sql):
     check_against_sql(job(spark, odd), odd, sql)
+
+
+def test_emergency_alerts_on_built_lines(spark):
+    # Invented polls: one hijack code, one status-only emergency, one ordinary aircraft, a null element.
+    values = ['{"now":1704067200000,"ac":[{"hex":"a1","flight":"AAA1","squawk":"7500","emergency":"none",'
+              '"lat":41,"lon":2,"alt_baro":3000},{"hex":"a2","squawk":"1200","emergency":"none"},null]}',
+              '{"now":1704067210000,"ac":[{"hex":"a3","flight":"BBB2","squawk":"2000","emergency":"minfuel"}]}']
+    folder = tempfile.mkdtemp(prefix="skytrace-alerts-")
+    rows = [(v, dt.datetime(2024, 1, 1, 0, 0, i)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, FEED_LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "feed_lines.parquet"))
+    got = sorted((r.hex, r.alert) for r in fr.emergency_squawk_alerts(spark, folder).collect())
+    assert got == [("a1", "unlawful_interference"), ("a3", "minfuel")]
