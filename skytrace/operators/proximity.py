@@ -1,13 +1,15 @@
 """Aircraft-to-aircraft proximity within a snapshot, without enumerating all pairs.
 
 Rows are placed on a 0.1-degree grid.  Each row is also sent, as a probe, to
-every cell that could hold a row within the separation distance (the cells
-of its own latitude band and the two next to it, over the longitude span
-the distance covers at that latitude).  Probes and rows meet in an
+the cells that could hold a row within the separation distance (its own
+latitude band and the two next to it, over the longitude span the distance
+covers at the highest latitude the pair can reach), keeping only its own
+cell and the cells that sort after it.  Probes and rows meet in an
 equi-join on (timestamp, band, cell), so only rows of one instant that are
 geographically close are ever compared; the exact distance and altitude
-tests follow.  A pair of rows is met exactly once: through the probe of the
-row with the smaller callsign.
+tests follow.  A pair of rows in different cells is met once, through the
+probe from the earlier cell; a pair in one cell is kept through the probe of
+the row with the smaller callsign.
 """
 
 from __future__ import annotations
@@ -54,17 +56,24 @@ def separation_conflicts(positions: DataFrame, max_km: float = SEPARATION_KM,
     d_lon = F.lit(d_lat) / F.cos(F.radians(extreme))
     probes = (rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_a"),
                           F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                          F.col("alt_baro").alias("alt_a"),
+                          F.col("alt_baro").alias("alt_a"), band.alias("_home_band"), cell.alias("_home_cell"),
                           F.explode(F.sequence(band - 1, band + 1)).alias("band"),
                           F.floor((F.col("lon") - d_lon) * cpd).cast("long").alias("_lo"),
                           F.floor((F.col("lon") + d_lon) * cpd).cast("long").alias("_hi"))
-              .withColumn("cell", F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi"))
-    pairs = (probes.join(placed, ["ts", "band", "cell"])
-             .where(F.col("cs_a") < F.col("cs_b")))
+              .withColumn("cell", F.explode(F.sequence("_lo", "_hi")))
+              .where(F.struct("band", "cell") >= F.struct("_home_band", "_home_cell"))
+              .withColumn("_same_cell", (F.col("band") == F.col("_home_band"))
+                          & (F.col("cell") == F.col("_home_cell")))
+              .drop("_lo", "_hi", "_home_band", "_home_cell"))
+    met = probes.join(placed, ["ts", "band", "cell"])
+    pairs = (met.where(F.when(F.col("_same_cell"), F.col("cs_a") < F.col("cs_b"))
+                       .otherwise(F.col("cs_a") != F.col("cs_b")))
+             .select("ts", F.least("cs_a", "cs_b").alias("cs_lo"), F.greatest("cs_a", "cs_b").alias("cs_hi"),
+                     "lat_a", "lon_a", "alt_a", "lat_b", "lon_b", "alt_b"))
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     vertical = F.abs(F.col("alt_a") - F.col("alt_b"))
-    close = (pairs.select("ts", "cs_a", "cs_b", dist.alias("d"), vertical.alias("v"))
+    close = (pairs.select("ts", "cs_lo", "cs_hi", dist.alias("d"), vertical.alias("v"))
              .where((F.col("d") < max_km) & (F.col("v") < max_ft)))
-    return (close.groupBy(F.col("ts").alias("timestamp"), F.col("cs_a").alias("callsign_a"),
-                          F.col("cs_b").alias("callsign_b"))
+    return (close.groupBy(F.col("ts").alias("timestamp"), F.col("cs_lo").alias("callsign_a"),
+                          F.col("cs_hi").alias("callsign_b"))
             .agg(F.min("d").alias("distance_km"), F.min("v").alias("vertical_ft")))
