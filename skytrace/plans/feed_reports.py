@@ -182,14 +182,16 @@ def snapshot_distance_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct line with its first arrival and number of copies, written to a table."""
+    """One row per distinct line with its first arrival and number of copies.
+
+    Runs the streaming deduplication: each distinct line is written once to
+    a table and a restart never writes it again; copies are counted per
+    micro-batch and summed when read.
+    """
     use_utc(spark)
     run = new_run_dir(spark, "dedupe_feed_lines")
-    lines = read_feed_lines(spark, tables_dir)
-    distinct = lines.groupBy("value").agg(F.min("received_at").alias("first_received_at"),
-                                          F.count(F.lit(1)).alias("copies"))
-    distinct.write.parquet(f"{run}/lines")
-    return spark.read.parquet(f"{run}/lines")
+    wait_all(*feed_jobs.start_line_dedupe(spark, _feed_source(tables_dir), run))
+    return feed_jobs.deduplicated_lines(spark, run)
 
 
 def _timed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,3 +158,44 @@ def start_land_snapshots(spark: SparkSession, source: str, out_dir: str,
     stream = feed_stream(spark, source, max_files_per_trigger)
     return run_batches(stream, land, f"{out_dir}/checkpoint", available_now=available_now,
                        processing_time=processing_time)
+
+
+def start_line_dedupe(spark: SparkSession, source: str, out_dir: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      processing_time: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Write each distinct feed line once, and count its copies, from one replayable source.
+
+    * ``out_dir/lines``: each distinct line (by SHA-256 digest of its text)
+      appended once, by a stateful deduplication whose state holds digests,
+      not lines.
+    * ``out_dir/copies``: per micro-batch, copies and first arrival of each
+      digest, written under the batch id so a replayed batch replaces itself.
+
+    :func:`deduplicated_lines` joins the two into (value, first_received_at,
+    copies).  Both queries resume from their checkpoints.
+    """
+    def digested():
+        lines = feed_stream(spark, source, max_files_per_trigger)
+        return lines.withColumn("digest", F.sha2(F.col("value"), 256))
+
+    firsts = digested().dropDuplicates(["digest"]).select("digest", "value")
+    writer = append_to_files(firsts, f"{out_dir}/lines", f"{out_dir}/checkpoint_lines",
+                             available_now=available_now, processing_time=processing_time)
+
+    def count_copies(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("digest").agg(F.min("received_at").alias("first_received_at"),
+                                     F.count(F.lit(1)).alias("copies"))
+         .write.mode("overwrite").parquet(f"{out_dir}/copies/batch_id={batch_id}"))
+
+    counter = run_batches(digested(), count_copies, f"{out_dir}/checkpoint_copies",
+                          available_now=available_now, processing_time=processing_time)
+    return writer, counter
+
+
+def deduplicated_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(value, first_received_at, copies) from the tables written by :func:`start_line_dedupe`."""
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    copies = (spark.read.parquet(f"{out_dir}/copies").groupBy("digest")
+              .agg(F.min("first_received_at").alias("first_received_at"),
+                   F.sum("copies").cast("long").alias("copies")))
+    return lines.join(copies, "digest").select("value", "first_received_at", "copies")

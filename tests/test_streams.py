@@ -184,3 +184,16 @@ def test_watermarked_counts_emit_closed_hours_exactly(spark, sf01):
     assert got, "no hour was closed"
     for row in got:
         assert exact[(row.window.start, row.window.end)] == row.num_flights
+
+
+def test_line_dedupe_resume_writes_each_line_once(spark, odd):
+    base = _split(spark, odd, "feed_lines", 3)
+    out = tempfile.mkdtemp(prefix="skytrace-out-")
+    _land(base, 0)
+    wait_all(*feed_jobs.start_line_dedupe(spark, f"{base}/source", out))
+    _land(base, 1)
+    _land(base, 2)
+    wait_all(*feed_jobs.start_line_dedupe(spark, f"{base}/source", out, max_files_per_trigger=1))
+    lines = spark.read.parquet(f"{out}/lines")
+    assert lines.count() == lines.select("digest").distinct().count()
+    check_against_sql(feed_jobs.deduplicated_lines(spark, out), odd, fr.DEDUPE_FEED_LINES_SQL)
