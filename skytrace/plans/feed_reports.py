@@ -65,8 +65,10 @@ _WINDOW = T.StructType([T.StructField("start", T.TimestampType()),
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed line passed through a stream unchanged, junk included."""
-    schema = T.StructType([T.StructField("value", T.StringType())])
-    return _run_append(spark, tables_dir, "raw_lines", feed_jobs.raw_lines, schema)
+    use_utc(spark)
+    run = new_run_dir(spark, "raw_lines")
+    wait_all(feed_jobs.start_raw_lines(spark, _feed_source(tables_dir), run))
+    return read_parquet_or_empty(spark, f"{run}/rows", feed_jobs.LINE_TEXT_SCHEMA)
 
 
 def flatten_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:

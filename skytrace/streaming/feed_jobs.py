@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skytrace.functions.timefn import utc_date
@@ -66,6 +67,17 @@ def flights_per_hour(lines: DataFrame) -> DataFrame:
     return metrics.flights_per_window(feed.observations(lines), "1 hour")
 
 
+LINE_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
+
+
+def start_raw_lines(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Append every line, byte for byte, read as a stream with a one-column text schema."""
+    lines = stream_table(spark, source, LINE_TEXT_SCHEMA, max_files_per_trigger)
+    return append_to_files(lines, f"{out_dir}/rows", f"{out_dir}/checkpoint",
+                           available_now=available_now, processing_time=processing_time)
+
+
 def start_append(spark: SparkSession, source: str, out_dir: str, build, fmt: str = "parquet",
                  partition_by: tuple[str, ...] = (), max_files_per_trigger: int | None = None,
                  available_now: bool = True, processing_time: str | None = None,
