@@ -9,7 +9,6 @@ is drained and return what the sink holds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -264,12 +263,6 @@ def feed_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "Window", "F", "T", "LANDMARKS", "event_time_from_ms",
-    "hour_start", "feed", "sequence", "spatial", "SNAPSHOT_SCHEMA", "new_run_dir", "table_path",
-    "use_utc", "read_feed_lines", "read_snapshots", "feed_jobs", "read_parquet_or_empty",
-    "wait_all", "annotations"}]
-
 
 # -- DuckDB statements of the same results, used as independent checks ---------------------
 # They read the tables registered as views under their own names and parse the

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.callsign import callsign
 from skytrace.functions.geo import CATALONIA, FEED_QUERY_POINT, grid_cell, haversine_km, in_box
 from skytrace.functions.timefn import event_time_from_ms, hour_start, utc_date
-from skytrace.operators import graph, learning, metrics, proximity, sequence, spatial, tracks
+from skytrace.operators import graph, learning, proximity, sequence, spatial, tracks
 from skytrace.plans.sql_fragments import CALLSIGN_SQL, IN_CATALONIA_SQL, haversine_sql
 from skytrace.schema import POSITION_COLUMNS
 from skytrace.session import new_run_dir, use_utc
@@ -403,9 +403,6 @@ def feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.col("prev.t").alias("gap_start"), F.col("t").alias("gap_end"), gap.alias("gap_s")))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
-           and getattr(globals()[n], "__module__", "") == __name__]
-
 
 # -- DuckDB statements of the same results, used as independent checks ---------------------
 

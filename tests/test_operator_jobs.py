@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import check_against_sql
 from skytrace.plans import operator_jobs as oj
