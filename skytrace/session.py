@@ -71,7 +71,6 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="skytrace-work-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     sc.setCheckpointDir(local)
     return local
 
