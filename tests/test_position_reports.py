@@ -174,3 +174,18 @@ def test_forecast_follows_last_hour(spark, sf01):
 def _naive(ts):
     import datetime as dt
     return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+PAIRS_BY_DEFINITION = {"airport_pair_distances"}
+VECTORIZED_SEARCH = {"nearest_airport", "low_altitude_alerts", "origin_destination_pairs"}
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_plans_have_no_pair_enumeration(spark, sf01, name, job, sql):
+    plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    if name not in PAIRS_BY_DEFINITION:
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    if name not in VECTORIZED_SEARCH:
+        assert "EvalPython" not in plan
+    else:
+        assert "BatchEvalPython" not in plan
