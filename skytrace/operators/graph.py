@@ -3,8 +3,8 @@
 Each iteration is a join and an aggregation over the edge table; lineage is
 cut with ``DataFrame.checkpoint()`` (written to the session's checkpoint
 folder), so plans stay small and a lost executor only recomputes the last
-iteration.  The driver only reads one number per round (how many labels
-changed, or the L1 change), never the data.  Sizes are checked first: the
+iteration.  The driver only reads one number per round (whether the edge
+set changed, or the L1 change), never the data.  Sizes are checked first: the
 doubling form of PageRank is used only up to a bounded number of nodes.
 """
 
@@ -18,37 +18,60 @@ from pyspark.sql import functions as F
 from skytrace.session import work_dir
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the vertex's smallest neighbour (or itself)."""
+    nbr = _both_ways(edges)
+    smallest = nbr.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    linked = (nbr.where(F.col("b") > F.col("a")).join(smallest, "a")
+              .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return linked.where(F.col("a") != F.col("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    nbr = _both_ways(edges).where(F.col("b") < F.col("a"))
+    smallest = nbr.groupBy("a").agg(F.min("b").alias("m"))
+    linked = (nbr.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+              .union(smallest.select("a", F.col("m").alias("b"))))
+    return linked.where(F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 1000) -> DataFrame:
-    """(vertex, component): component is the smallest vertex id reachable from the vertex.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the remaining distance.  Stops when no label
-    changes.
+    """(v, component): component is the smallest vertex id reachable from the vertex.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014): each
+    rewires edges towards the smallest vertex in reach without changing the
+    components, and the graph converges to one star per component, centred
+    on its smallest vertex, in a number of rounds logarithmic in the graph
+    size rather than proportional to its diameter.  Each round checkpoints
+    the edge set and reads back one number (whether it changed).
     """
     spark = edges.sparkSession
     work_dir(spark)
-    undirected = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                  .union(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                  .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = (undirected.select(F.col("a").alias("v")).distinct()
-              .withColumn("label", F.col("v")).checkpoint())
+    graph = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+             .where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+             .checkpoint())
+    vertices = (graph.select(F.col("a").alias("v")).union(graph.select(F.col("b").alias("v")))
+                .distinct().checkpoint())
     for _ in range(max_rounds):
-        from_neighbours = (undirected.join(labels.withColumnRenamed("v", "b"), "b")
-                           .select(F.col("a").alias("v"), "label"))
-        proposed = (labels.union(from_neighbours).groupBy("v")
-                    .agg(F.min("label").alias("label")).checkpoint())
-        left, right = proposed.toDF("v", "label"), proposed.toDF("lv", "ll")
-        jumped = (left.join(right, left["label"] == right["lv"], "left")
-                  .select("v", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        after = _small_star(_large_star(graph).checkpoint())
+        canon = after.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        canon = canon.checkpoint()
+        changed = (canon.withColumn("_new", F.lit(True))
+                   .join(graph.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
+        graph = canon
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    star = _both_ways(graph).groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
+    return (vertices.join(star, "v", "left")
+            .select("v", F.least(F.col("v"), F.coalesce("m", F.col("v"))).alias("component")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
