@@ -58,7 +58,7 @@ def hourly_kpi_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "hourly_kpi_upsert")
     query, totals, pairs = position_jobs.start_hourly_kpis(spark, table_path(tables_dir, "positions"), run)
     wait_all(query)
-    return position_jobs.hourly_kpis(totals.read(spark), pairs.read(spark))
+    return position_jobs.read_hourly_kpis(spark, totals, pairs)
 
 
 def watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

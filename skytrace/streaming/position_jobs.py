@@ -132,6 +132,14 @@ def hourly_kpis(totals: DataFrame, callsigns: DataFrame) -> DataFrame:
                     .alias("box_avg_altitude_ft")))
 
 
+def read_hourly_kpis(spark: SparkSession, totals: VersionedTable, pairs: VersionedTable) -> DataFrame:
+    """The KPI table at the latest micro-batch committed to both merged tables."""
+    versions = [totals.latest_version(spark), pairs.latest_version(spark)]
+    version = None if None in versions else min(versions)
+    return hourly_kpis(totals.read(spark, version if version is not None else -1),
+                       pairs.read(spark, version if version is not None else -1))
+
+
 def start_latest_positions(spark: SparkSession, source: str, out_dir: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
                            processing_time: str | None = None) -> tuple[StreamingQuery, VersionedTable]:

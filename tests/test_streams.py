@@ -105,8 +105,7 @@ def test_hourly_kpis_resume_equals_batch(spark, sf01):
     _land(base, 2)
     q, totals, pairs = position_jobs.start_hourly_kpis(spark, f"{base}/source", out, max_files_per_trigger=1)
     wait_all(q)
-    check_against_sql(position_jobs.hourly_kpis(totals.read(spark), pairs.read(spark)), sf01,
-                      sr.HOURLY_KPI_UPSERT_SQL)
+    check_against_sql(position_jobs.read_hourly_kpis(spark, totals, pairs), sf01, sr.HOURLY_KPI_UPSERT_SQL)
 
 
 def test_category_counts_resume_equals_batch(spark, sf01):
