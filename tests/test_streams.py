@@ -196,3 +196,20 @@ def test_line_dedupe_resume_writes_each_line_once(spark, odd):
     lines = spark.read.parquet(f"{out}/lines")
     assert lines.count() == lines.select("digest").distinct().count()
     check_against_sql(feed_jobs.deduplicated_lines(spark, out), odd, fr.DEDUPE_FEED_LINES_SQL)
+
+
+def test_hourly_kpis_read_a_version_committed_to_both_tables(spark, sf01):
+    from skytrace.streaming.merge import VersionedTable, merge_batches
+    out = tempfile.mkdtemp(prefix="skytrace-out-")
+    totals = VersionedTable(f"{out}/totals", position_jobs.HOURLY_TOTALS_SCHEMA)
+    pairs = VersionedTable(f"{out}/callsigns", position_jobs.HOURLY_CALLSIGNS_SCHEMA)
+    positions = spark.read.parquet(os.path.join(sf01, "positions.parquet"))
+    first, second = positions.randomSplit([0.5, 0.5], seed=3)
+    for batch_id, batch in enumerate([first, second]):
+        merge_batches(totals, position_jobs.merge_hourly_totals)(batch, batch_id)
+        if batch_id == 0:
+            merge_batches(pairs, position_jobs.merge_hourly_callsigns)(batch, batch_id)
+    # The second batch reached only the totals table, as after a failure between the two commits.
+    partial = position_jobs.read_hourly_kpis(spark, totals, pairs)
+    expected = position_jobs.hourly_kpis(totals.read(spark, 0), pairs.read(spark, 0))
+    assert sorted(partial.collect()) == sorted(expected.collect())
