@@ -17,14 +17,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "skytrace", master: str | None = None,
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this library.
 
     Adaptive query execution stays on so that shuffle partitions are
     coalesced and skewed join partitions are split at run time; the session
     time zone is UTC because every report in the library is defined in UTC.
+    With ``rocksdb_state`` streaming state lives in RocksDB on local disk
+    instead of the executors' heap, for running aggregates and sessions over
+    a long feed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +44,8 @@ def build_session(app_name: str = "skytrace", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
