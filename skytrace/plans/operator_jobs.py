@@ -23,7 +23,8 @@ from skytrace.session import new_run_dir, table_path, use_utc
 from skytrace.sources.lines import line_source as open_line_source
 from skytrace.sources.tables import read_feed_lines, read_positions, stream_table
 from skytrace.streaming import feed_jobs
-from skytrace.streaming.runner import append_to_files, complete_to_table, read_parquet_or_empty, wait_all
+from skytrace.streaming.runner import (append_to_files, complete_to_table, read_parquet_or_empty,
+                                      small_state_partitions, wait_all)
 
 _WINDOW = T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])
 _OBSERVATION = T.StructType([
@@ -127,7 +128,8 @@ def stream_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = stream_table(spark, table_path(tables_dir, "positions"), POSITION_SCHEMA)
     counts = stream.groupBy(F.window("timestamp", "1 hour").alias("window")).agg(
         F.count(F.lit(1)).alias("observations"))
-    wait_all(complete_to_table(counts, f"{run}/table", f"{run}/checkpoint"))
+    wait_all(complete_to_table(counts, f"{run}/table", f"{run}/checkpoint",
+                               state_partitions=small_state_partitions(spark)))
     schema = T.StructType([T.StructField("window", _WINDOW), T.StructField("observations", T.LongType())])
     return read_parquet_or_empty(spark, f"{run}/table", schema)
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from skytrace.plans.sql_fragments import CALLSIGN_SQL, IN_CATALONIA_SQL
 from skytrace.session import new_run_dir, table_path, use_utc
 from skytrace.streaming import position_jobs
-from skytrace.streaming.runner import read_parquet_or_empty, wait_all
+from skytrace.streaming.runner import read_parquet_or_empty, small_state_partitions, wait_all
 
 _WINDOW = T.StructType([T.StructField("start", T.TimestampType()),
                         T.StructField("end", T.TimestampType())])
@@ -24,7 +24,8 @@ def sliding_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "sliding_hour_counts")
     wait_all(position_jobs.start_running(spark, table_path(tables_dir, "positions"), run,
-                                         position_jobs.sliding_hour_counts))
+                                         position_jobs.sliding_hour_counts,
+                                         state_partitions=small_state_partitions(spark)))
     schema = T.StructType([T.StructField("window", _WINDOW), T.StructField("observations", T.LongType()),
                            T.StructField("num_flights", T.LongType())])
     return read_parquet_or_empty(spark, f"{run}/table", schema)

@@ -21,7 +21,7 @@ from skytrace.functions.timefn import utc_date
 from skytrace.operators import feed, metrics, spatial
 from skytrace.schema import FEED_LINE_SCHEMA
 from skytrace.sources.tables import stream_table
-from skytrace.streaming.runner import append_to_files, complete_to_table, run_batches
+from skytrace.streaming.runner import append_to_files, complete_to_table, run_batches, small_state_partitions
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,12 +91,18 @@ def start_append(spark: SparkSession, source: str, out_dir: str, build, fmt: str
 
 def start_complete(spark: SparkSession, source: str, out_dir: str, build,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                   processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start the running aggregate ``build(lines)`` in complete mode; ``out_dir/table`` holds the latest result."""
+                   processing_time: str | None = None, query_name: str | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    """Start the running aggregate ``build(lines)`` in complete mode; ``out_dir/table`` holds the latest result.
+
+    Running aggregates of the feed have small key sets (categories, hours),
+    so by default they use :func:`small_state_partitions`.
+    """
     stream = build(feed_stream(spark, source, max_files_per_trigger))
     return complete_to_table(stream, f"{out_dir}/table", f"{out_dir}/checkpoint",
                              query_name=query_name, available_now=available_now,
-                             processing_time=processing_time)
+                             processing_time=processing_time,
+                             state_partitions=state_partitions or small_state_partitions(spark))
 
 
 def start_distance_category_fanout(spark: SparkSession, source: str, out_dir: str,
@@ -113,7 +119,8 @@ def start_distance_category_fanout(spark: SparkSession, source: str, out_dir: st
     detail = append_to_files(detail_rows, f"{out_dir}/detail", f"{out_dir}/checkpoint_detail",
                              available_now=available_now, processing_time=processing_time)
     totals = complete_to_table(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint_counts",
-                               available_now=available_now, processing_time=processing_time)
+                               available_now=available_now, processing_time=processing_time,
+                               state_partitions=small_state_partitions(spark))
     return detail, totals
 
 

@@ -57,11 +57,16 @@ def flight_sessions(positions: DataFrame) -> DataFrame:
 
 def start_running(spark: SparkSession, source: str, out_dir: str, build,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
-    """Start ``build(positions)`` in complete mode; ``out_dir/table`` holds the latest full result."""
+                  processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``build(positions)`` in complete mode; ``out_dir/table`` holds the latest full result.
+
+    ``state_partitions`` defaults to the session's shuffle partitions; pass
+    :func:`~skytrace.streaming.runner.small_state_partitions` for small key sets.
+    """
     stream = build(positions_stream(spark, source, max_files_per_trigger))
     return complete_to_table(stream, f"{out_dir}/table", f"{out_dir}/checkpoint",
-                             available_now=available_now, processing_time=processing_time)
+                             available_now=available_now, processing_time=processing_time,
+                             state_partitions=state_partitions)
 
 
 # -- merged keyed tables -------------------------------------------------------------------

@@ -16,6 +16,7 @@ Sinks:
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -42,13 +43,42 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     return _trigger(writer, available_now, processing_time).start()
 
 
+def small_state_partitions(spark: SparkSession) -> int:
+    """State partitions for running aggregates over a small key set (categories, hours).
+
+    The session's shuffle partition count sized for large joins (often 200)
+    would commit that many state stores per micro-batch for a handful of
+    keys; the session's parallelism is enough.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` state partitions; the query keeps its own copy of the setting."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def complete_to_table(stream: DataFrame, path: str, checkpoint: str,
                       query_name: str | None = None, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Start a complete-mode query whose every micro-batch replaces the Parquet table at ``path``.
 
     The running aggregate lives in the state store under ``checkpoint``;
-    the table always holds the latest full result.
+    the table always holds the latest full result.  ``state_partitions``
+    fixes the number of state partitions when the query first starts (a
+    restarted query keeps the number recorded in its checkpoint).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -57,7 +87,8 @@ def complete_to_table(stream: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, processing_time).start()
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        return _trigger(writer, available_now, processing_time).start()
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
