@@ -7,6 +7,7 @@ the rest arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -17,7 +18,9 @@ from conftest import assert_same_rows, check_against_sql, duck_rows
 from skytrace.operators import feed
 from skytrace.plans import feed_reports as fr
 from skytrace.plans import stream_reports as sr
+from skytrace.schema import FEED_LINE_SCHEMA
 from skytrace.streaming import feed_jobs, position_jobs
+from skytrace.streaming.merge import VersionedTable, merge_batches
 from skytrace.streaming.runner import wait_all
 
 STREAM_CASES = [
@@ -75,7 +78,6 @@ def test_latest_positions_resume_equals_batch(spark, sf01):
     _, fixes = duck_rows(sf01, """
         SELECT nullif(translate(trim(flight, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS cs,
                "timestamp", lat, lon, alt_baro, category FROM positions""")
-    import datetime as dt
     allowed = {(c, t.astimezone(dt.timezone.utc).replace(tzinfo=None), la, lo, al, ca)
                for c, t, la, lo, al, ca in fixes if c is not None and t is not None}
     for r in got.collect():
@@ -83,11 +85,9 @@ def test_latest_positions_resume_equals_batch(spark, sf01):
 
 
 def test_latest_positions_replayed_batch_changes_nothing(spark, sf01):
-    from skytrace.streaming.merge import VersionedTable
     out = tempfile.mkdtemp(prefix="skytrace-out-")
     table = VersionedTable(f"{out}/table", position_jobs.LATEST_POSITION_SCHEMA)
     batch = spark.read.parquet(os.path.join(sf01, "positions.parquet"))
-    from skytrace.streaming.merge import merge_batches
     handler = merge_batches(table, position_jobs.merge_latest_positions)
     handler(batch, 0)
     first = sorted(table.read(spark).collect())
@@ -199,7 +199,6 @@ def test_line_dedupe_resume_writes_each_line_once(spark, odd):
 
 
 def test_hourly_kpis_read_a_version_committed_to_both_tables(spark, sf01):
-    from skytrace.streaming.merge import VersionedTable, merge_batches
     out = tempfile.mkdtemp(prefix="skytrace-out-")
     totals = VersionedTable(f"{out}/totals", position_jobs.HOURLY_TOTALS_SCHEMA)
     pairs = VersionedTable(f"{out}/callsigns", position_jobs.HOURLY_CALLSIGNS_SCHEMA)
@@ -213,3 +212,31 @@ def test_hourly_kpis_read_a_version_committed_to_both_tables(spark, sf01):
     partial = position_jobs.read_hourly_kpis(spark, totals, pairs)
     expected = position_jobs.hourly_kpis(totals.read(spark, 0), pairs.read(spark, 0))
     assert sorted(partial.collect()) == sorted(expected.collect())
+
+
+def test_watermark_drops_too_late_lines(spark):
+    base = tempfile.mkdtemp(prefix="skytrace-src-")
+    out = tempfile.mkdtemp(prefix="skytrace-out-")
+
+    def land(name, now_ms, flights):
+        # Invented polls: each aircraft element carries only a callsign.
+        ac = ",".join(f'{{"flight":"{f}"}}' for f in flights)
+        rows = [(f'{{"now":{now_ms},"ac":[{ac}]}}', dt.datetime(2024, 1, 2))]
+        spark.createDataFrame(rows, FEED_LINE_SCHEMA).coalesce(1).write.parquet(f"{base}/stage/{name}")
+        os.makedirs(f"{base}/source", exist_ok=True)
+        for f in os.listdir(f"{base}/stage/{name}"):
+            if f.endswith(".parquet"):
+                os.replace(f"{base}/stage/{name}/{f}", f"{base}/source/{name}-{f}")
+
+    hour = 3_600_000
+    t0 = 1704067200000  # 2024-01-01 00:00 UTC
+    land("a", t0 + 10 * 60_000, ["A1", "A2"])
+    land("b", t0 + 5 * hour, ["B1"])
+    wait_all(position_jobs.start_watermarked_counts(spark, f"{base}/source", out, max_files_per_trigger=1))
+    land("c", t0 + 20 * 60_000, ["LATE"])
+    land("d", t0 + 9 * hour, ["D1"])
+    wait_all(position_jobs.start_watermarked_counts(spark, f"{base}/source", out, max_files_per_trigger=1))
+    got = {r.window.start: r.num_flights for r in spark.read.parquet(f"{out}/rows").collect()}
+    assert got[dt.datetime(2024, 1, 1, 0, 0)] == 2
+    assert got[dt.datetime(2024, 1, 1, 5, 0)] == 1
+    assert dt.datetime(2024, 1, 1, 9, 0) not in got
