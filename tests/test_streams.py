@@ -177,7 +177,6 @@ def test_dedupe_within_watermark_keeps_one_copy_per_snapshot(spark, sf01):
 def test_watermarked_counts_emit_closed_hours_exactly(spark, sf01):
     got = sr.watermarked_hourly_counts(spark, sf01).collect()
     _, expected = duck_rows(sf01, fr.FLIGHTS_PER_HOUR_SQL)
-    import datetime as dt
     exact = {tuple(x.astimezone(dt.timezone.utc).replace(tzinfo=None) for x in w.values()): n
              for w, n in expected}
     assert got, "no hour was closed"
