@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 import os
+import tempfile
 
 import pytest
 from hypothesis import given, settings
@@ -216,7 +217,6 @@ def test_feed_plans_parse_once_and_stay_in_the_jvm(spark, sf01):
 
 
 def test_region_and_counts_compose_on_streams(spark):
-    import tempfile
     stream = spark.readStream.schema(FEED_LINE_SCHEMA).parquet(tempfile.mkdtemp(prefix="skytrace-empty-"))
     assert feed_jobs.catalonia_positions(stream).isStreaming
     assert metrics.category_counts(spatial.region_filter(feed.observations(stream))).isStreaming
