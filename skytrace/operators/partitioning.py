@@ -18,6 +18,10 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     ``MAX_SPREAD_PARTITIONS``: an input already read by that many tasks is
     returned unchanged, so a large table is never reshuffled just to match
     the cluster's core count.  Streaming DataFrames are returned unchanged.
+
+    Meant for inputs that are scans (possibly filtered and projected):
+    reading the partition count of a plan with shuffles would run those
+    shuffles once just to count.
     """
     if df.isStreaming:
         return df
