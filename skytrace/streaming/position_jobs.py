@@ -43,10 +43,18 @@ def sliding_hour_counts(positions: DataFrame, size: str = "1 hour", slide: str =
     return metrics.flights_per_window(positions, size, slide, with_observations=True)
 
 
-def flight_sessions(positions: DataFrame) -> DataFrame:
-    """Activity sessions per callsign: a gap of 30 minutes or more without a sighting closes one."""
+def flight_sessions(positions: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Activity sessions per callsign: a gap of 30 minutes or more without a sighting closes one.
+
+    Without ``allowed_lateness`` every session stays open to late rows (run
+    it in complete mode; state grows with the feed).  With it, the stream is
+    watermarked: a session is final once the watermark passes its end, can
+    be emitted once in append mode, and rows later than that are dropped.
+    """
     rows = (positions.select(callsign("flight").alias("callsign"), "timestamp")
             .where(F.col("callsign").isNotNull() & F.col("timestamp").isNotNull()))
+    if allowed_lateness:
+        rows = rows.withWatermark("timestamp", allowed_lateness)
     return (rows.groupBy("callsign", F.session_window("timestamp", _SESSION_WINDOW_GAP).alias("session"))
             .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("_last"),
                  F.count(F.lit(1)).alias("observations"))
@@ -55,6 +63,15 @@ def flight_sessions(positions: DataFrame) -> DataFrame:
                     "observations"))
 
 
+def start_closed_sessions(spark: SparkSession, source: str, out_dir: str, allowed_lateness: str = "1 hour",
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Append each callsign session once it is closed by the watermark (bounded state)."""
+    stream = flight_sessions(positions_stream(spark, source, max_files_per_trigger), allowed_lateness)
+    return append_to_files(stream, f"{out_dir}/rows", f"{out_dir}/checkpoint",
+                           available_now=available_now, processing_time=processing_time)
+
+
 def start_running(spark: SparkSession, source: str, out_dir: str, build,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
                   processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:

@@ -18,7 +18,7 @@ from conftest import assert_same_rows, check_against_sql, duck_rows
 from skytrace.operators import feed
 from skytrace.plans import feed_reports as fr
 from skytrace.plans import stream_reports as sr
-from skytrace.schema import FEED_LINE_SCHEMA
+from skytrace.schema import FEED_LINE_SCHEMA, POSITION_SCHEMA
 from skytrace.streaming import feed_jobs, position_jobs
 from skytrace.streaming.merge import VersionedTable, merge_batches
 from skytrace.streaming.runner import wait_all
@@ -239,3 +239,26 @@ def test_watermark_drops_too_late_lines(spark):
     assert got[dt.datetime(2024, 1, 1, 0, 0)] == 2
     assert got[dt.datetime(2024, 1, 1, 5, 0)] == 1
     assert dt.datetime(2024, 1, 1, 9, 0) not in got
+
+
+def test_closed_sessions_are_appended_once_the_watermark_passes(spark):
+    base = tempfile.mkdtemp(prefix="skytrace-src-")
+    out = tempfile.mkdtemp(prefix="skytrace-out-")
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+    def land(name, rows):
+        # Invented sightings of two callsigns.
+        df = spark.createDataFrame([(f, 41.0, 2.0, 1000.0, "A1", t0 + dt.timedelta(minutes=m)) for f, m in rows],
+                                   POSITION_SCHEMA)
+        df.coalesce(1).write.parquet(f"{base}/stage/{name}")
+        os.makedirs(f"{base}/source", exist_ok=True)
+        for f in os.listdir(f"{base}/stage/{name}"):
+            if f.endswith(".parquet"):
+                os.replace(f"{base}/stage/{name}/{f}", f"{base}/source/{name}-{f}")
+
+    land("a", [("AAA1", 0), ("AAA1", 10), ("BBB2", 5)])
+    land("b", [("AAA1", 300), ("BBB2", 310)])
+    wait_all(position_jobs.start_closed_sessions(spark, f"{base}/source", out, max_files_per_trigger=1))
+    got = sorted((r.callsign, r.session_start.replace(tzinfo=None), r.observations)
+                 for r in spark.read.parquet(f"{out}/rows").collect())
+    assert got == [("AAA1", dt.datetime(2026, 3, 1, 0, 0), 2), ("BBB2", dt.datetime(2026, 3, 1, 0, 5), 1)]
