@@ -97,11 +97,15 @@ LATEST_POSITION_SCHEMA = T.StructType([
 
 
 def _latest_per_callsign(rows: DataFrame, ts: str, count_col) -> DataFrame:
-    fix = F.struct("lat", "lon", "alt_baro", "category")
+    """Per callsign: its latest timestamp, one fix at that time and the row count.
+
+    The fix is the largest (timestamp, lat, lon, alt_baro, category), so among
+    rows tied at the latest timestamp the same one is kept in every run.
+    """
+    latest = F.max(F.struct(F.col(ts).alias("last_seen"), "lat", "lon", "alt_baro", "category"))
     return (rows.groupBy("callsign")
-            .agg(F.max(ts).alias("last_seen"), F.max_by(fix, F.col(ts)).alias("_fix"),
-                 count_col.alias("observations"))
-            .select("callsign", "last_seen", "_fix.*", "observations"))
+            .agg(latest.alias("_fix"), count_col.alias("observations"))
+            .select("callsign", "_fix.*", "observations"))
 
 
 def merge_latest_positions(current: DataFrame, batch: DataFrame) -> DataFrame:
