@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skytrace.functions.geo import haversine_km
-from skytrace.functions.timefn import event_time_from_ms
+from skytrace.functions.timefn import event_time_from_ms, hour_start, utc_date
 from skytrace.operators import feed, metrics, spatial
 from skytrace.schema import FEED_LINE_SCHEMA, SNAPSHOT_SCHEMA
 from skytrace.streaming import feed_jobs
@@ -220,3 +220,16 @@ def test_region_and_counts_compose_on_streams(spark):
     stream = spark.readStream.schema(FEED_LINE_SCHEMA).parquet(tempfile.mkdtemp(prefix="skytrace-empty-"))
     assert feed_jobs.catalonia_positions(stream).isStreaming
     assert metrics.category_counts(spatial.region_filter(feed.observations(stream))).isStreaming
+
+
+def test_hours_and_dates_are_utc_in_any_session_zone(spark):
+    df = spark.createDataFrame([(1704069000,), (1704151799,), (-1,)], "s long").select(
+        F.timestamp_seconds("s").alias("ts"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = df.select(F.unix_seconds(hour_start("ts")).alias("h"),
+                         F.date_format(utc_date("ts"), "yyyy-MM-dd").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.h for r in rows] == [1704067200, 1704150000, -3600]
+    assert [r.d for r in rows] == ["2024-01-01", "2024-01-01", "1969-12-31"]
