@@ -147,7 +147,8 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.join(mix.where("taken > 0").select(id_col, "first_word", "part_words", "rounds"), id_col)
     rows = rows.select(*docs.columns, "first_word", "part_words", "rounds")
-    place, width = docs.columns.index(text_col), len(docs.columns)
+    names = docs.columns
+    place, width = names.index(text_col), len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,6 +161,6 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col:
                 texts[at] = take_words(texts[at], int(first[row]), int(part[row]))
             columns = out.columns[:width]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.record_batch(columns, names=docs.columns)
+            yield pa.record_batch(columns, names=names)
 
     return rows.mapInArrow(run, docs.schema)
