@@ -21,9 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrace.llm.store import shuffles_freed
 from skytrace.llm.words import shingle_sets, text_array, text_slices
 from skytrace.operators.graph import connected_components
 from skytrace.session import new_run_dir, work_dir
@@ -117,11 +118,11 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "class long, fragment int, grams array<int>")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
     """Of the class pairs (a, b), those whose overlap, summed over the fragments, is large enough."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    parts = _fragments(docs, n).join(wanted, "class").dropDuplicates(["class", "fragment"])
-    parts = _stored(parts, new_run_dir(docs.sparkSession, "fragments"), "parts")
+    parts = _stored(_fragments(docs, n).join(_stored(wanted, folder, "wanted"), "class", "left_semi")
+                    .dropDuplicates(["class", "fragment"]), folder, "fragments")
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("gb"))
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -148,11 +149,19 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     as frequent and come last in the order (at most ``max_frequent`` of them
     are sent to the tasks).  They change how much is compared, never the result.
     """
-    spark = docs.sparkSession
-    work_dir(spark)
-    folder = new_run_dir(spark, "ngrams")
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    work_dir(docs.sparkSession)
+    with shuffles_freed(docs.sparkSession):
+        placed = _grouped(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")),
+                          n, percent, often, frequent_from, max_frequent)
+    first = placed.where("size > 0").groupBy("group").agg(F.min("id").alias("first"))
+    return (placed.join(first, "group", "left")
+            .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+                    F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id")))
+
 
+def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: int, max_frequent: int) -> DataFrame:
+    """(id, size, class, group) of each text, stored."""
+    folder = new_run_dir(docs.sparkSession, "ngrams")
     found = _stored(_summaries(docs, n, often), folder, "summaries")
     members = found.where("size is not null").select("id", "size", "class")
     frequent = (found.where("gram is not null").groupBy("gram").agg(F.sum("hits").alias("hits"))
@@ -175,34 +184,38 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             groups = connected_components(links, "a", "b").toDF("class", "group")
             placed = (keys.join(groups, "class", "left")
                       .withColumn("group", F.coalesce("group", "class")))
-        placed = _stored(placed, folder, f"placed-{step}")
         if step < 2:
             # One comparison per class: with the class that leads most of its keys in this step.
             lead = F.min(F.struct(F.xxhash64("class", F.lit(step)), "class", "group", "size")).over(meeting)
             pairs = (placed.withColumn("lead", lead).where(F.col("lead.group") != F.col("group"))
-                     .where(_sizes_fit(F.col("size"), F.col("lead.size"), percent))
-                     .groupBy("class", F.col("lead.class").alias("other")).count()
+                     .groupBy("class", F.col("lead.class").alias("other"))
+                     .agg(F.count("*").alias("count"), F.first("size").alias("x"), F.first("lead.size").alias("y"))
+                     .where(_may_link("x", "y", "count", percent))
                      .groupBy("class").agg(F.max(F.struct("count", "other"))["other"].alias("other")))
         else:
             a, b = placed.alias("x"), placed.alias("y")
             pairs = (a.join(b, F.col("x.gram") == F.col("y.gram"))
-                     .where((F.col("x.group") < F.col("y.group"))
-                            & _sizes_fit(F.col("x.size"), F.col("y.size"), percent))
-                     .select(F.col("x.class").alias("class"), F.col("y.class").alias("other")))
+                     .where(F.col("x.group") < F.col("y.group"))
+                     .groupBy(F.col("x.class").alias("class"), F.col("y.class").alias("other"))
+                     .agg(F.count("*").alias("count"), F.first("x.size").alias("x"), F.first("y.size").alias("y"))
+                     .where(_may_link("x", "y", "count", percent)))
         pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
         pairs = _stored(pairs.distinct(), folder, f"pairs-{step}")
-        new = _stored(_linked(pairs, docs, sizes, n, percent), folder, f"links-{step}")
+        new = _stored(_linked(pairs, docs, sizes, n, percent, f"{folder}/{step}"), folder, f"links-{step}")
         links = new if links is None else links.union(new)
 
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    placed = _stored(placed, folder, "members")
-    first = placed.where("size > 0").groupBy("group").agg(F.min("id").alias("first"))
-    return (placed.join(first, "group", "left")
-            .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id")))
+    return _stored(placed, folder, "members")
 
 
-def _sizes_fit(a, b, percent: int):
-    """Whether sets of these sizes can be similar enough at all."""
-    return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
+def _may_link(x: str, y: str, met: str, percent: int) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` whose prefixes share ``met`` n-grams can be similar enough.
+
+    What they share besides lies behind the prefix that ends first, where the
+    larger set has ceil(percent * size / 100) - 1 elements at most.
+    """
+    a, b = F.col(x), F.col(y)
+    least = F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
+    behind = F.ceil(percent * F.greatest(a, b) / 100 - 1e-9) - 1
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col(met) >= least - behind)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.tokens import TextEncoder, id_bytes, with_end
+from skytrace.llm.tokens import SLICE_BYTES, TextEncoder, id_bytes, with_end
 from skytrace.llm.words import text_array, text_slices
 
 
@@ -125,7 +125,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
                 names=[id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for at, texts in text_slices(text_array(batch.column(1))):
+            for at, texts in text_slices(text_array(batch.column(1)), SLICE_BYTES):
                 ids, sizes = with_end(*encoder.encode(texts), end_id)
                 owners = pa.concat_arrays([pa.array([r[0] for r in rest], pa.int64()),
                                            batch.column(0).slice(at, len(texts))])

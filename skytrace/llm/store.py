@@ -9,10 +9,12 @@ the result.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _at(path: str) -> tuple[fs.FileSystem, str]:
@@ -38,3 +40,20 @@ def open_at(path: str) -> pa.NativeFile:
 def spread(manifest: DataFrame) -> DataFrame:
     """The manifest with one task per file, however few bytes its rows have."""
     return manifest.repartition(max(1, manifest.count()))
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark drops a query's shuffle files when the query ends.
+
+    For jobs that store each step and read it back: no later step needs the
+    files, which otherwise stay until the driver collects its garbage.  Other
+    queries of the session that run meanwhile only lose files they could reuse.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

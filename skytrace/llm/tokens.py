@@ -9,12 +9,21 @@ wherever it stands, so each distinct word of a batch is encoded once.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: Text that is encoded at once: the more, the more of its words repeat.
+SLICE_BYTES = 12_000_000
+
+#: Words that this process has encoded, by tokenizer file, for the tasks that it runs later.
+_KNOWN: dict[str, dict[str, bytes]] = {}
+MOST_KNOWN = 400_000
+
+
 class TextEncoder:
     """Encodes whole texts; a special token's name inside a text is ordinary text."""
 
@@ -24,10 +33,19 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for k in range(0, len(texts), 20_000)
-                for e in self._tokenizer.encode_batch_fast(texts[k: k + 20_000], add_special_tokens=False)]
+        self._known = _KNOWN.setdefault(path, {})
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        new = [t for t in texts if t not in self._known]
+        found = {}
+        for k in range(0, len(new), 20_000):
+            part = new[k: k + 20_000]
+            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            found.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
+        out = [self._known.get(t) or found.get(t, b"") for t in texts]
+        room = MOST_KNOWN - len(self._known)
+        self._known.update((t, found[t]) for t in new[:max(0, room)] if len(t) < 40)
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, lengths): the ids of all texts one after the other, and how many each has."""
@@ -56,8 +74,8 @@ class TextEncoder:
         whole = np.unique(np.searchsorted(starts, np.flatnonzero(joined), side="right") - 1)
         found += self._encode(texts.take(pa.array(whole)).to_pylist())
 
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        pool = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pool = np.frombuffer(b"".join(found), np.uint32)
         begins = np.cumsum(sizes) - sizes
         place = np.zeros(2 * len(words), np.int64)
         place[kinds] = np.arange(len(kinds))
