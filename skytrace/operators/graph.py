@@ -69,6 +69,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         graph = canon
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     star = _both_ways(graph).groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
     return (vertices.join(star, "v", "left")
             .select("v", F.least(F.col("v"), F.coalesce("m", F.col("v"))).alias("component")))
@@ -154,5 +156,5 @@ def _series_by_iteration(ids: DataFrame, a: DataFrame, base: float, tol: float,
         change = (x.join(before.withColumnRenamed("v", "_prev"), "i")
                   .agg(F.sum(F.abs(F.col("v") - F.col("_prev")))).first()[0])
         if change is not None and change < tol / 2:
-            break
-    return x
+            return x
+    raise RuntimeError(f"PageRank did not settle within {block * max_blocks} steps")

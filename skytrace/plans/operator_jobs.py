@@ -114,9 +114,9 @@ def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_point_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Great-circle km from each located observation to the feed's query point."""
+    """Great-circle km from each observation to the feed's query point; NULL where the position is unknown."""
     use_utc(spark)
-    pos = read_positions(spark, tables_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pos = read_positions(spark, tables_dir)
     return pos.select("flight", "lat", "lon", "timestamp",
                       haversine_km("lat", "lon", FEED_QUERY_POINT.lat, FEED_QUERY_POINT.lon).alias("distance_km"))
 
@@ -198,7 +198,7 @@ SELECT now_ms AS now, event_time FROM timed"""
 
 QUERY_POINT_DISTANCES_SQL = f"""
 SELECT flight, lat, lon, "timestamp", {haversine_sql('lat', 'lon', '41.3', '2.1')} AS distance_km
-FROM positions WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+FROM positions"""
 
 STREAM_TUMBLING_WINDOW_SQL = """
 SELECT {'start': date_trunc('hour', "timestamp"), 'end': date_trunc('hour', "timestamp") + INTERVAL 1 HOUR} AS "window",

@@ -194,6 +194,14 @@ def mean_flights_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
                       (F.sum("num_flights") / F.count(F.lit(1))).alias("mean_flights_per_hour"))
 
 
+def catalonia_mean_flights_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, over hours with traffic in the Catalonia box, of its hourly count of observations with a callsign."""
+    hourly = learning.hourly_flight_counts(spatial.region_filter(_positions(spark, tables_dir)))
+    return hourly.agg(F.count(F.lit(1)).alias("hours"),
+                      F.coalesce(F.sum("num_flights"), F.lit(0)).cast("long").alias("total_flights"),
+                      F.try_divide(F.sum("num_flights"), F.count(F.lit(1))).alias("mean_flights_per_hour"))
+
+
 def category_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations per (UTC hour, category)."""
     rows = _timed(spark, tables_dir).where(F.col("category").isNotNull())
@@ -552,6 +560,13 @@ WITH h AS (SELECT {_HOUR} AS hour_start, count(flight) AS n FROM positions
 SELECT count(*) AS hours, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_flights,
        sum(n) / count(*) AS mean_flights_per_hour FROM h"""
 
+CATALONIA_MEAN_FLIGHTS_PER_HOUR_SQL = f"""
+WITH h AS (SELECT {_HOUR} AS hour_start, count(flight) AS n FROM positions
+           WHERE "timestamp" IS NOT NULL AND lat BETWEEN 40.294028 AND 42.924299
+             AND lon BETWEEN 0.500251 AND 3.567923 GROUP BY 1)
+SELECT count(*) AS hours, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_flights,
+       sum(n) / count(*) AS mean_flights_per_hour FROM h"""
+
 CATEGORY_COUNTS_PER_HOUR_SQL = f"""
 SELECT {_HOUR} AS hour_start, category, count(*) AS observations FROM positions
 WHERE "timestamp" IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2"""

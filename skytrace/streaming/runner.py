@@ -103,11 +103,15 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 
 
 def wait_all(*queries: StreamingQuery) -> None:
-    """Block until every query ends; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    """Block until every query ends, or raise as soon as any of them fails, whichever it is."""
+    running = list(queries)
+    while running:
+        for q in list(running):
+            ended = q.awaitTermination(1 if len(running) > 1 else None)
+            if q.exception() is not None:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+            if ended or not q.isActive:
+                running.remove(q)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -6,8 +6,11 @@ import datetime as dt
 import math
 import random
 
+import pytest
+
 from skytrace.functions.geo import haversine_km
 from skytrace.operators import learning
+from skytrace.operators.graph import connected_components
 from skytrace.schema import POSITION_SCHEMA
 
 
@@ -44,3 +47,9 @@ def test_forecast_predicts_held_out_day(spark):
     assert [r.hour_start for r in got] == [start + dt.timedelta(hours=216 + i) for i in range(24)]
     errors = [abs(r.forecast_flights - expected(216 + i)) / expected(216 + i) for i, r in enumerate(got)]
     assert sum(errors) / len(errors) < 0.1
+
+
+def test_components_that_do_not_settle_raise(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(20)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(edges, max_rounds=1)

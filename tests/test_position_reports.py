@@ -27,6 +27,7 @@ CASES = [
     ("separation_conflicts", pr.separation_conflicts, pr.SEPARATION_CONFLICTS_SQL),
     ("mean_altitude_per_hour", pr.mean_altitude_per_hour, pr.MEAN_ALTITUDE_PER_HOUR_SQL),
     ("distinct_flights_per_hour", pr.distinct_flights_per_hour, pr.DISTINCT_FLIGHTS_PER_HOUR_SQL),
+    ("catalonia_mean_flights_per_hour", pr.catalonia_mean_flights_per_hour, pr.CATALONIA_MEAN_FLIGHTS_PER_HOUR_SQL),
     ("mean_flights_per_hour", pr.mean_flights_per_hour, pr.MEAN_FLIGHTS_PER_HOUR_SQL),
     ("category_counts_per_hour", pr.category_counts_per_hour, pr.CATEGORY_COUNTS_PER_HOUR_SQL),
     ("category_hour_pivot", pr.category_hour_pivot, pr.CATEGORY_HOUR_PIVOT_SQL),
