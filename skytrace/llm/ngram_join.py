@@ -7,10 +7,10 @@ into fragments; the overlap of a pair is counted in each fragment on its own
 and summed per pair.
 
 Texts with equal n-gram sets form one class and take part once.  The linked
-groups are found in steps: each class is first compared with one class that
-it meets most often, which joins most of a large group of near copies with
-one comparison per member; then every pair that meets and is not yet in one
-group is compared.  No pair is skipped unless its two texts are already known
+groups are found in two steps: each class is first compared with one class in
+the middle of those it meets, which joins most of a large group of near copies
+with one comparison per member; then every pair that meets and is not yet in
+one group is compared.  No pair is skipped unless its two texts are already known
 to be in the same group, so the groups are exact.
 """
 
@@ -29,7 +29,7 @@ from skytrace.llm.words import shingle_sets, text_array, text_slices
 from skytrace.operators.graph import connected_components
 from skytrace.session import new_run_dir, work_dir
 
-FRAGMENT_BITS = 4
+FRAGMENT_BITS = 2
 
 
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -118,18 +118,22 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "class long, fragment int, grams array<int>")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
-    """Of the class pairs (a, b), those whose overlap, summed over the fragments, is large enough."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    parts = _stored(_fragments(docs, n).join(_stored(wanted, folder, "wanted"), "class", "left_semi")
-                    .dropDuplicates(["class", "fragment"]), folder, "fragments")
+def _pairs(met: DataFrame, folder: str, name: str) -> DataFrame:
+    """The (class, other) rows as distinct (a, b) with a < b, stored."""
+    pairs = met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+    return _stored(pairs.distinct(), folder, f"pairs-{name}")
+
+
+def _linked(pairs: DataFrame, parts: DataFrame, sizes: DataFrame, percent: int, folder: str, name: str) -> DataFrame:
+    """Of the class pairs (a, b), those whose overlap, summed over the fragments, is large enough; stored."""
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("ga"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("gb"))
     shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
               .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("both")))
-    return (shared.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-            .where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
-            .select("a", "b"))
+    linked = (shared.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
+              .where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
+              .select("a", "b"))
+    return _stored(linked, folder, f"links-{name}")
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -170,39 +174,38 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     frequent = np.sort(frequent["gram"].to_numpy(np.int64).view(np.uint64))
     sizes = members.where("size > 0").groupBy("class").agg(F.first("size").alias("size"))
 
-    meeting = Window.partitionBy("gram")
+    # A class most of whose keys are met is in the middle of its near copies: others are compared with it first.
+    meeting, own = Window.partitionBy("gram"), Window.partitionBy("class")
+    met = F.count("*").over(own) / (F.col("size") - F.ceil(percent * F.col("size") / 100) + 1)
     keys = (_prefixes(docs, n, percent, frequent).repartition("gram").dropDuplicates(["gram", "class"])
             .withColumn("n", F.count("*").over(meeting)).where("n > 1").select("gram", "class")
-            .join(sizes, "class"))
+            .join(sizes, "class").withColumn("met", met))
     keys = _stored(keys, folder, "keys")
+    wanted = _stored(keys.select("class").distinct(), folder, "wanted")
+    parts = _stored(_fragments(docs, n).join(wanted, "class", "left_semi")
+                    .dropDuplicates(["class", "fragment"]), folder, "fragments")
+
+    # One comparison per class: with the class that leads most of its keys.
+    lead = F.max(F.struct("met", "class", "size")).over(meeting)
+    first = (keys.withColumn("lead", lead).where(F.col("lead.class") != F.col("class"))
+             .groupBy("class", F.col("lead.class").alias("other"))
+             .agg(F.count("*").alias("count"), F.first("size").alias("x"), F.first("lead.size").alias("y"))
+             .where(_may_link("x", "y", "count", percent))
+             .groupBy("class").agg(F.max(F.struct("count", "other"))["other"].alias("other")))
+    links = _linked(_pairs(first, folder, "first"), parts, sizes, percent, folder, "first")
 
-    links = None
-    for step in range(3):
-        if links is None:
-            placed = keys.withColumn("group", F.col("class"))
-        else:
-            groups = connected_components(links, "a", "b").toDF("class", "group")
-            placed = (keys.join(groups, "class", "left")
-                      .withColumn("group", F.coalesce("group", "class")))
-        if step < 2:
-            # One comparison per class: with the class that leads most of its keys in this step.
-            lead = F.min(F.struct(F.xxhash64("class", F.lit(step)), "class", "group", "size")).over(meeting)
-            pairs = (placed.withColumn("lead", lead).where(F.col("lead.group") != F.col("group"))
-                     .groupBy("class", F.col("lead.class").alias("other"))
-                     .agg(F.count("*").alias("count"), F.first("size").alias("x"), F.first("lead.size").alias("y"))
-                     .where(_may_link("x", "y", "count", percent))
-                     .groupBy("class").agg(F.max(F.struct("count", "other"))["other"].alias("other")))
-        else:
-            a, b = placed.alias("x"), placed.alias("y")
-            pairs = (a.join(b, F.col("x.gram") == F.col("y.gram"))
-                     .where(F.col("x.group") < F.col("y.group"))
-                     .groupBy(F.col("x.class").alias("class"), F.col("y.class").alias("other"))
-                     .agg(F.count("*").alias("count"), F.first("x.size").alias("x"), F.first("y.size").alias("y"))
-                     .where(_may_link("x", "y", "count", percent)))
-        pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
-        pairs = _stored(pairs.distinct(), folder, f"pairs-{step}")
-        new = _stored(_linked(pairs, docs, sizes, n, percent, f"{folder}/{step}"), folder, f"links-{step}")
-        links = new if links is None else links.union(new)
+    # Then all that meet and are not in one group yet.
+    groups = connected_components(links, "a", "b").toDF("class", "group")
+    placed = (keys.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+              .withColumn("mixed", F.min("group").over(meeting) != F.max("group").over(meeting))
+              .where("mixed").select("gram", "class", "group", "size"))
+    a, b = placed.alias("x"), placed.alias("y")
+    rest = (a.join(b, F.col("x.gram") == F.col("y.gram")).where(F.col("x.group") < F.col("y.group"))
+            .where(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+            .groupBy(F.col("x.class").alias("class"), F.col("y.class").alias("other"))
+            .agg(F.count("*").alias("count"), F.first("x.size").alias("x"), F.first("y.size").alias("y"))
+            .where(_may_link("x", "y", "count", percent)))
+    links = links.union(_linked(_pairs(rest, folder, "rest"), parts, sizes, percent, folder, "rest"))
 
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
