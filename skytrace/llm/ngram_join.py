@@ -68,7 +68,7 @@ def _summaries(docs: DataFrame, n: int, often: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(gram, class): the keys on which a class meets others, once per class and task."""
+    """(gram, class, place): the keys on which a class meets others and their places in its order, once per class and task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -86,10 +86,11 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Da
                     owners.append(c)
             if keys:
                 owner = np.repeat(np.array(owners, np.int64), [len(k) for k in keys])
-                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owner)],
-                                      names=["gram", "class"])
+                place = np.concatenate([np.arange(len(k), dtype=np.int32) for k in keys])
+                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owner), pa.array(place)],
+                                      names=["gram", "class", "place"])
 
-    return docs.mapInArrow(run, "gram long, class long")
+    return docs.mapInArrow(run, "gram long, class long, place int")
 
 
 def _fragments(docs: DataFrame, n: int) -> DataFrame:
@@ -178,7 +179,7 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     meeting, own = Window.partitionBy("gram"), Window.partitionBy("class")
     met = F.count("*").over(own) / (F.col("size") - F.ceil(percent * F.col("size") / 100) + 1)
     keys = (_prefixes(docs, n, percent, frequent).repartition("gram").dropDuplicates(["gram", "class"])
-            .withColumn("n", F.count("*").over(meeting)).where("n > 1").select("gram", "class")
+            .withColumn("n", F.count("*").over(meeting)).where("n > 1").select("gram", "class", "place")
             .join(sizes, "class").withColumn("met", met))
     keys = _stored(keys, folder, "keys")
     wanted = _stored(keys.select("class").distinct(), folder, "wanted")
@@ -198,10 +199,10 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = (keys.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
               .withColumn("mixed", F.min("group").over(meeting) != F.max("group").over(meeting))
-              .where("mixed").select("gram", "class", "group", "size"))
+              .where("mixed").select("gram", "class", "place", "group", "size"))
     a, b = placed.alias("x"), placed.alias("y")
     rest = (a.join(b, F.col("x.gram") == F.col("y.gram")).where(F.col("x.group") < F.col("y.group"))
-            .where(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+            .where(_may_share(percent))
             .groupBy(F.col("x.class").alias("class"), F.col("y.class").alias("other"))
             .agg(F.count("*").alias("count"), F.first("x.size").alias("x"), F.first("y.size").alias("y"))
             .where(_may_link("x", "y", "count", percent)))
@@ -212,6 +213,17 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     return _stored(placed, folder, "members")
 
 
+def _may_share(percent: int) -> Column:
+    """Whether sets x and y can be similar enough when an n-gram they share has these places in their order.
+
+    They share at most what lies before it in either set, the n-gram, and what
+    lies behind it in either.  One n-gram that fails rules the pair out.
+    """
+    most = (F.least("x.place", "y.place") + 1
+            + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1)
+    return (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))
+
+
 def _may_link(x: str, y: str, met: str, percent: int) -> Column:
     """Whether sets of sizes ``x`` and ``y`` whose prefixes share ``met`` n-grams can be similar enough.
 
