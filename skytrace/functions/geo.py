@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -83,6 +82,18 @@ def grid_cell(value, cells_per_degree: float) -> Column:
     return F.floor(_col(value) * F.lit(float(cells_per_degree))).cast("bigint")
 
 
-def km_to_lat_degrees(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
-    """Degrees of latitude spanned by ``km`` along a meridian."""
-    return math.degrees(km / radius_km)
+def lon_cells(lo, hi, cells_per_degree: int) -> Column:
+    """The grid cells from longitude ``lo`` to ``hi``, each once, numbered alike on both sides of the 180th meridian."""
+    cells = F.sequence(grid_cell(lo, cells_per_degree), grid_cell(hi, cells_per_degree))
+    return F.array_distinct(F.transform(cells, lambda c: F.pmod(c, F.lit(360 * cells_per_degree).cast("bigint"))))
+
+
+def lon_cell(lon, cells_per_degree: int) -> Column:
+    """The cell of :func:`lon_cells` that holds ``lon``."""
+    return F.pmod(grid_cell(lon, cells_per_degree), F.lit(360 * cells_per_degree).cast("bigint"))
+
+
+def lon_reach(lat, d_lat: float) -> Column:
+    """Degrees of longitude that points within ``d_lat`` degrees of arc can lie apart; 180 where a pole is in reach."""
+    edge = F.abs(_col(lat)) + F.lit(d_lat)
+    return F.when(edge < 90, F.least(F.lit(d_lat) / F.cos(F.radians(edge)), F.lit(180.0))).otherwise(F.lit(180.0))

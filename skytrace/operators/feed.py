@@ -34,6 +34,9 @@ _ELEMENT_STRUCT = "struct<" + ",".join(f"{k}:variant" for k in AIRCRAFT_KEYS) +
 # JSON white space, trimmed before checking that a line is braced like an object.
 _JSON_WS = " \t\r\n"
 
+# Follows the line in the array that is parsed, so text after the object shows.
+_LINE_END = "end of feed line"
+
 # Columns added by parse_lines and used by the other helpers.
 DOC = "_doc"
 AC = "_ac"
@@ -43,7 +46,11 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_doc`` (the line as a VARIANT object, else NULL) and ``_ac`` (its ``ac`` as ARRAY<VARIANT>, else NULL).
 
     A line counts as an object only if the whole text is one JSON object:
-    blank, truncated, HTML and non-object JSON lines get a NULL ``_doc``.
+    blank, truncated, HTML and non-object JSON lines get a NULL ``_doc``, and
+    so do lines with a second object or other text after the first.  The
+    parser ignores what follows a complete value, so the line is parsed as
+    the first of two array elements.  Of a repeated key the last value counts;
+    the session setting that allows this is turned on here.
     Parsing is the costly step, so a batch input read by fewer tasks than
     the session has cores is spread out first.
 
@@ -57,8 +64,12 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value)
     ws = F.lit(_JSON_WS)
     braced = F.ltrim(text, ws).startswith("{") & F.rtrim(text, ws).endswith("}")
-    doc = F.when(braced, F.try_parse_json(text))
-    parsed = (spread_small_input(lines).withColumn(DOC, doc)
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.when(braced, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LINE_END}"]'))))
+    whole = (F.try_variant_get("_both", "$[1]", "string") == _LINE_END) & F.try_variant_get("_both", "$[2]", "variant").isNull()
+    once = spread_small_input(lines).withColumn("_both", both)
+    once = once.select(F.inline(F.array(F.struct(*[F.col(c) for c in once.columns]))))
+    parsed = (once.withColumn(DOC, F.when(whole, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
               .withColumn(AC, F.try_variant_get(F.col(DOC), "$.ac", "array<variant>")))
     return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 

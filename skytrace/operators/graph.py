@@ -4,14 +4,11 @@ Each iteration is a join and an aggregation over the edge table; lineage is
 cut with ``DataFrame.checkpoint()`` (written to the session's checkpoint
 folder), so plans stay small and a lost executor only recomputes the last
 iteration.  The driver only reads one number per round (whether the edge
-set changed, or the L1 change), never the data.  Sizes are checked first: the
-doubling form of PageRank is used only up to a bounded number of nodes.
+set changed, or the L1 change), never the data.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +75,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
              dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tol: float = 1e-10, max_dense_nodes: int = 500) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """(id, score): weighted PageRank; dangling nodes spread their score evenly; scores sum to 1.
 
     With uniform teleport and uniform redistribution of dangling mass, the
@@ -86,16 +83,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "s
     node's value along its out-edges in proportion to weight (dangling nodes
     move nothing) and b = 1/N; the vector is normalized once at the end.
 
-    * Up to ``max_dense_nodes`` nodes the series is summed by doubling:
-      (P, S) = (A^m, Σ_{k<m} A^k b) becomes (P·P, S + P·S), so after r
-      rounds 2^r terms are summed; the rounds needed for ``tol`` follow
-      from d^m / (1 − d).  Each round is two joins and two aggregations.
-    * Larger graphs use power iteration x ← A·x + b (one join and one
-      aggregation per step) until the L1 change falls below ``tol``/2; as
-      every x_i is at least 1/N, sum(x) >= 1 and this bounds the change of
-      the normalized vector by ``tol``.
+    The series is summed by x ← A·x + b (one join and one aggregation per
+    step) until the L1 change falls below ``tol``/2; as every x_i is at least
+    1/N, sum(x) >= 1 and this bounds the change of the normalized vector by
+    ``tol``.
 
-    Lineage is cut with ``checkpoint()`` every round or block.
+    Lineage is cut with ``checkpoint()`` every block of steps.
     """
     spark = nodes.sparkSession
     work_dir(spark)
@@ -111,11 +104,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "s
          .groupBy("i", "j").agg(F.sum("v").alias("v"))
          .checkpoint())
     base = 1.0 / n
-    b = ids.select(F.col("id").alias("i"), F.lit(base).alias("v"))
-    if n <= max_dense_nodes:
-        x = _series_by_doubling(a, b, damping, tol)
-    else:
-        x = _series_by_iteration(ids, a, base, tol)
+    x = _series_by_iteration(ids, a, base, tol)
     total = x.agg(F.sum("v")).first()[0]
     return x.select(F.col("i").alias("id"), (F.col("v") / F.lit(total)).alias("score"))
 
@@ -126,20 +115,6 @@ def _matvec(m: DataFrame, vec: DataFrame) -> DataFrame:
             .groupBy("i").agg(F.sum(F.col("v") * F.col("_x")).alias("v")))
 
 
-def _series_by_doubling(a: DataFrame, b: DataFrame, damping: float, tol: float) -> DataFrame:
-    terms = math.log(tol * (1 - damping) / 10) / math.log(damping)
-    rounds = max(1, math.ceil(math.log2(max(terms, 2.0))))
-    power, total = a, b.checkpoint()
-    for r in range(rounds):
-        total = (total.union(_matvec(power, total)).groupBy("i").agg(F.sum("v").alias("v"))
-                 .checkpoint())
-        if r + 1 < rounds:
-            power = (power.toDF("i", "k", "_l").join(power.toDF("k", "j", "_r"), "k")
-                     .groupBy("i", "j").agg(F.sum(F.col("_l") * F.col("_r")).alias("v"))
-                     .checkpoint())
-    return total
-
-
 def _series_by_iteration(ids: DataFrame, a: DataFrame, base: float, tol: float,
                          block: int = 10, max_blocks: int = 1000) -> DataFrame:
     def step(vec: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Aircraft-to-aircraft proximity within a snapshot, without enumerating all pairs.
 
 Rows are placed on a 0.1-degree grid.  Each row is also sent, as a probe, to
-the cells that could hold a row within the separation distance (its own
-latitude band and the two next to it, over the longitude span the distance
-covers at the highest latitude the pair can reach), keeping only its own
+the cells that could hold a row within the separation distance (the latitude
+bands in reach, over the longitude span the distance covers at the highest
+latitude the pair can reach, across the 180th meridian too), keeping only its own
 cell and the cells that sort after it.  Probes and rows meet in an
 equi-join on (timestamp, band, cell), so only rows of one instant that are
 geographically close are ever compared; the exact distance and altitude
@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.callsign import callsign
-from skytrace.functions.geo import EARTH_RADIUS_KM, haversine_km
+from skytrace.functions.geo import EARTH_RADIUS_KM, haversine_km, lon_cell, lon_cells, lon_reach
 
 SEPARATION_KM = 9.26
 SEPARATION_FT = 1000.0
-_CELLS_PER_DEGREE = 10.0
+_CELLS_PER_DEGREE = 10
 
 
 def conflict_candidates(positions: DataFrame) -> DataFrame:
@@ -47,24 +47,23 @@ def separation_conflicts(positions: DataFrame, max_km: float = SEPARATION_KM,
     cpd = _CELLS_PER_DEGREE
     d_lat = math.degrees(max_km / EARTH_RADIUS_KM) * 1.01
     band = F.floor(F.col("lat") * cpd).cast("long")
-    cell = F.floor(F.col("lon") * cpd).cast("long")
+    cell = lon_cell("lon", cpd)
+    reach = math.ceil(d_lat * cpd)
     placed = rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_b"),
                          F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
                          F.col("alt_baro").alias("alt_b"),
                          band.alias("band"), cell.alias("cell"))
-    extreme = F.least(F.abs(F.col("lat")) + F.lit(d_lat), F.lit(89.9))
-    d_lon = F.lit(d_lat) / F.cos(F.radians(extreme))
+    d_lon = lon_reach("lat", d_lat)
     probes = (rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_a"),
                           F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
                           F.col("alt_baro").alias("alt_a"), band.alias("_home_band"), cell.alias("_home_cell"),
-                          F.explode(F.sequence(band - 1, band + 1)).alias("band"),
-                          F.floor((F.col("lon") - d_lon) * cpd).cast("long").alias("_lo"),
-                          F.floor((F.col("lon") + d_lon) * cpd).cast("long").alias("_hi"))
-              .withColumn("cell", F.explode(F.sequence("_lo", "_hi")))
+                          F.explode(F.sequence(band - reach, band + reach)).alias("band"),
+                          lon_cells(F.col("lon") - d_lon, F.col("lon") + d_lon, cpd).alias("_cells"))
+              .withColumn("cell", F.explode("_cells"))
               .where(F.struct("band", "cell") >= F.struct("_home_band", "_home_cell"))
               .withColumn("_same_cell", (F.col("band") == F.col("_home_band"))
                           & (F.col("cell") == F.col("_home_cell")))
-              .drop("_lo", "_hi", "_home_band", "_home_cell"))
+              .drop("_cells", "_home_band", "_home_cell"))
     met = probes.join(placed, ["ts", "band", "cell"])
     pairs = (met.where(F.when(F.col("_same_cell"), F.col("cs_a") < F.col("cs_b"))
                        .otherwise(F.col("cs_a") != F.col("cs_b")))

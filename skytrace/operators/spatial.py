@@ -9,9 +9,8 @@ feed.  Two strategies are used, both exact:
 * **Grid-cell equi-joins** (:func:`points_within_radius`,
   :func:`points_in_boxes`): each reference shape is expanded to the grid
   cells that can contain a match, each observation gets its own cell, and
-  the two meet in an equi-join followed by the exact test.  The expanded
-  side is broadcast only when its counted size is under a bound; beyond it,
-  Spark shuffles both sides on the cell key instead.
+  the two meet in an equi-join followed by the exact test.  Spark picks the
+  kind of join by the sizes it finds.
 """
 
 from __future__ import annotations
@@ -33,11 +32,13 @@ from skytrace.functions.geo import (
     grid_cell,
     haversine_km,
     in_box,
+    lon_cell,
+    lon_cells,
+    lon_reach,
 )
 
-# Largest reference table turned into literal expressions or broadcast.
-MAX_REFERENCE_ROWS = 5_000
-MAX_BROADCAST_ROWS = 1_000_000
+# Most reference points sent to the tasks (24 bytes each and their keys); the world has under 100,000 airports.
+MAX_REFERENCE_ROWS = 1_000_000
 
 
 def region_filter(df: DataFrame, box: Box = CATALONIA, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -58,23 +59,13 @@ def with_landmark_distances(df: DataFrame, landmarks: tuple[Landmark, ...] = LAN
     })
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its counted row count is at most ``max_rows``.
-
-    Beyond the bound it is returned unmarked and the join shuffles instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def reference_points(ref: DataFrame, key: str, lat: str = "lat", lon: str = "lon",
                      max_rows: int = MAX_REFERENCE_ROWS) -> list[tuple[str, float, float]]:
     """Rows (key, lat, lon) of a small reference table, after checking its size."""
     rows = (ref.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
             .select(key, lat, lon).limit(max_rows + 1).collect())
     if len(rows) > max_rows:
-        raise ValueError(f"reference table has more than {max_rows} rows; "
-                         "use a grid join for tables of that size")
+        raise ValueError(f"reference table has more than {max_rows} rows")
     return sorted((r[0], float(r[1]), float(r[2])) for r in rows)
 
 
@@ -82,14 +73,12 @@ def nearest_point(points: list[tuple[str, float, float]], lat="lat", lon="lon",
                   radius_km: float = EARTH_RADIUS_KM) -> Column:
     """STRUCT<distance_km, key> of the nearest reference point (smaller key on equal distance).
 
-    Evaluated as an Arrow-batched pandas UDF: each batch of positions is
-    compared with every reference point through numpy broadcasting, in
-    chunks of points, keeping the running minimum.  A JVM expression over
-    dozens of literal candidates exceeds the generated-code method limit, and
-    higher-order functions are interpreted row by row; the vectorized form is
-    both exact (the same haversine formula) and fast.  Points are sorted by
-    key, so the first minimum is the smallest key on equal distance.  NULL
-    when a coordinate is NULL or there are no points.
+    Evaluated as an Arrow-batched pandas UDF.  The positions of a batch are
+    taken by 1-degree cell: only points that can be nearest to one of them
+    (by the triangle inequality, from the middle of the cell) are compared
+    with each.  Points are sorted by key, so the first minimum is the smallest
+    key on equal distance.  NULL when a coordinate is NULL or there are no
+    points.
     """
     lat_c = F.col(lat) if isinstance(lat, str) else lat
     lon_c = F.col(lon) if isinstance(lon, str) else lon
@@ -99,30 +88,33 @@ def nearest_point(points: list[tuple[str, float, float]], lat="lat", lon="lon",
     keys = np.array([p[0] for p in ordered], dtype=object)
     ref_phi = np.radians(np.array([p[1] for p in ordered], dtype=float))
     ref_lam = np.radians(np.array([p[2] for p in ordered], dtype=float))
-    chunk = 256
+
+    def km(phi, lam, p_phi, p_lam):
+        a = np.sin((p_phi - phi) / 2) ** 2 + np.cos(phi) * np.cos(p_phi) * np.sin((p_lam - lam) / 2) ** 2
+        a = np.minimum(a, 1.0)
+        return 2 * radius_km * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
 
     @F.pandas_udf("struct<distance_km:double,key:string>")
     def nearest(lat_s: pd.Series, lon_s: pd.Series) -> pd.DataFrame:
-        phi = np.radians(lat_s.to_numpy(dtype=float, na_value=np.nan))[:, None]
-        lam = np.radians(lon_s.to_numpy(dtype=float, na_value=np.nan))[:, None]
-        best = np.full(len(lat_s), np.inf)
-        best_i = np.zeros(len(lat_s), dtype=np.int64)
-        for lo in range(0, len(ordered), chunk):
-            p_phi, p_lam = ref_phi[None, lo:lo + chunk], ref_lam[None, lo:lo + chunk]
-            a = (np.sin((p_phi - phi) / 2) ** 2
-                 + np.cos(phi) * np.cos(p_phi) * np.sin((p_lam - lam) / 2) ** 2)
-            a = np.minimum(a, 1.0)
-            d = 2 * radius_km * np.arctan2(np.sqrt(a), np.sqrt(1 - a))
-            i = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
-            di = d[np.arange(len(d)), i]
-            better = di < best
-            best = np.where(better, di, best)
-            best_i = np.where(better, i + lo, best_i)
-        missing = np.isnan(phi[:, 0]) | np.isnan(lam[:, 0])
-        return pd.DataFrame({
-            "distance_km": np.where(missing, np.nan, best),
-            "key": np.where(missing, None, keys[best_i]),
-        })
+        lats, lons = lat_s.to_numpy(dtype=float, na_value=np.nan), lon_s.to_numpy(dtype=float, na_value=np.nan)
+        phi, lam = np.radians(lats), np.radians(lons)
+        best, best_i = np.full(len(lats), np.nan), np.full(len(lats), -1)
+        known = np.flatnonzero(np.isfinite(lats) & np.isfinite(lons))
+        cells = np.floor(lats[known]) * 1000 + np.floor(lons[known])
+        known = known[np.argsort(cells, kind="stable")]
+        starts = np.flatnonzero(np.diff(np.sort(cells), prepend=np.nan) != 0)
+        for rows in np.split(known, starts[1:]):
+            if not len(rows):
+                continue
+            mid_phi, mid_lam = phi[rows].mean(), lam[rows].mean()
+            from_mid = km(mid_phi, mid_lam, ref_phi, ref_lam)
+            reach = from_mid.min() + 2 * km(mid_phi, mid_lam, phi[rows], lam[rows]).max() + 0.001
+            near = np.flatnonzero(from_mid <= reach)
+            for some in np.array_split(rows, len(rows) * len(near) // 4_000_000 + 1):
+                d = km(phi[some][:, None], lam[some][:, None], ref_phi[near], ref_lam[near])
+                i = np.argmin(d, axis=1)
+                best[some], best_i[some] = d[np.arange(len(some)), i], near[i]
+        return pd.DataFrame({"distance_km": best, "key": np.where(best_i < 0, None, keys[best_i])})
 
     return F.when(lat_c.isNotNull() & lon_c.isNotNull(), nearest(lat_c, lon_c))
 
@@ -142,7 +134,7 @@ def _cell_range(lo: Column, hi: Column, cells_per_degree: float) -> Column:
 
 
 def points_within_radius(df: DataFrame, refs: DataFrame, radius_km: float, key: str = "icao",
-                         lat: str = "lat", lon: str = "lon", cells_per_degree: float = 2.0,
+                         lat: str = "lat", lon: str = "lon", cells_per_degree: int = 2,
                          distance_name: str = "distance_km") -> DataFrame:
     """Pairs (row of ``df``, reference point) within ``radius_km``, with ``key`` and the distance.
 
@@ -152,22 +144,20 @@ def points_within_radius(df: DataFrame, refs: DataFrame, radius_km: float, key:
     """
     d_lat = math.degrees(radius_km / EARTH_RADIUS_KM)
     ref_lat = F.col("_ref_lat")
-    cos_edge = F.cos(F.radians(F.least(F.abs(ref_lat) + d_lat, F.lit(90.0))))
-    d_lon = F.when(cos_edge > 1e-6, F.lit(d_lat) / cos_edge).otherwise(F.lit(180.0))
     expanded = (refs.select(F.col(key).alias("_ref_key"), F.col(lat).alias("_ref_lat"),
                             F.col(lon).alias("_ref_lon"))
                 .where(ref_lat.isNotNull() & F.col("_ref_lon").isNotNull())
-                .withColumn("_d_lon", F.least(d_lon, F.lit(180.0)))
+                .withColumn("_d_lon", lon_reach(ref_lat, d_lat))
                 .withColumn("_cell_lat", F.explode(_cell_range(ref_lat - d_lat, ref_lat + d_lat,
                                                                cells_per_degree)))
-                .withColumn("_cell_lon", F.explode(_cell_range(F.col("_ref_lon") - F.col("_d_lon"),
-                                                               F.col("_ref_lon") + F.col("_d_lon"),
-                                                               cells_per_degree)))
+                .withColumn("_cell_lon", F.explode(lon_cells(F.col("_ref_lon") - F.col("_d_lon"),
+                                                            F.col("_ref_lon") + F.col("_d_lon"),
+                                                            cells_per_degree)))
                 .drop("_d_lon"))
     cells = (df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
              .withColumn("_cell_lat", grid_cell(lat, cells_per_degree))
-             .withColumn("_cell_lon", grid_cell(lon, cells_per_degree)))
-    joined = cells.join(broadcast_if_small(expanded), ["_cell_lat", "_cell_lon"])
+             .withColumn("_cell_lon", lon_cell(lon, cells_per_degree)))
+    joined = cells.join(expanded, ["_cell_lat", "_cell_lon"])
     dist = haversine_km(F.col(lat), F.col(lon), F.col("_ref_lat"), F.col("_ref_lon"))
     return (joined.withColumn(distance_name, dist)
             .where(F.col(distance_name) <= radius_km)
@@ -191,7 +181,7 @@ def points_in_boxes(df: DataFrame, boxes: DataFrame, key: str = "area_id", lat:
     cells = (df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
              .withColumn("_cell_lat", grid_cell(lat, cells_per_degree))
              .withColumn("_cell_lon", grid_cell(lon, cells_per_degree)))
-    joined = cells.join(broadcast_if_small(expanded), ["_cell_lat", "_cell_lon"])
+    joined = cells.join(expanded, ["_cell_lat", "_cell_lon"])
     inside = (F.col(lat).between(F.col("lat_min"), F.col("lat_max"))
               & F.col(lon).between(F.col("lon_min"), F.col("lon_max")))
     return (joined.where(inside).withColumnRenamed("_box_key", key)

@@ -270,7 +270,7 @@ def altitude_outliers_by_category(spark: SparkSession, tables_dir: str) -> DataF
             .where(F.col("alt_baro").isNotNull() & F.col("category").isNotNull() & (F.col("category") != "")))
     stats = rows.groupBy("category").agg(F.avg("alt_baro").alias("_mean"),
                                          F.stddev_pop("alt_baro").alias("_sd"))
-    joined = rows.join(spatial.broadcast_if_small(stats.where(F.col("_sd") > 0)), "category")
+    joined = rows.join(stats.where(F.col("_sd") > 0), "category")
     dev = F.col("alt_baro") - F.col("_mean")
     return (joined.where(F.abs(dev) > 4 * F.col("_sd"))
             .select(*POSITION_COLUMNS, (dev / F.col("_sd")).alias("z")))
@@ -342,7 +342,7 @@ def airport_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     airports = read_airports(spark, tables_dir).select("icao", "lat", "lon")
     a = airports.select(F.col("icao").alias("icao_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     b = airports.select(F.col("icao").alias("icao_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
-    pairs = a.join(spatial.broadcast_if_small(b, spatial.MAX_REFERENCE_ROWS), F.col("icao_a") < F.col("icao_b"))
+    pairs = a.join(b, F.col("icao_a") < F.col("icao_b"))
     return pairs.select("icao_a", "icao_b", haversine_km("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_km"))
 
 

@@ -96,25 +96,26 @@ LATEST_POSITION_SCHEMA = T.StructType([
 ])
 
 
-def _latest_per_callsign(rows: DataFrame, ts: str, count_col) -> DataFrame:
+def _latest_per_callsign(rows: DataFrame, ts: str, count_col, first: str | None = None) -> DataFrame:
     """Per callsign: its latest timestamp, one fix at that time and the row count.
 
     The fix is the largest (timestamp, lat, lon, alt_baro, category), so among
     rows tied at the latest timestamp the same one is kept in every run.
+    ``first`` names a column whose largest value wins such ties before that.
     """
-    latest = F.max(F.struct(F.col(ts).alias("last_seen"), "lat", "lon", "alt_baro", "category"))
+    latest = F.max(F.struct(F.col(ts).alias("last_seen"), *([first] if first else []), "lat", "lon", "alt_baro", "category"))
     return (rows.groupBy("callsign")
             .agg(latest.alias("_fix"), count_col.alias("observations"))
-            .select("callsign", "_fix.*", "observations"))
+            .select("callsign", "_fix.*", "observations").select(LATEST_POSITION_SCHEMA.names))
 
 
 def merge_latest_positions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of positions into the latest-position table (later timestamps win)."""
+    """Fold a batch of positions into the latest-position table (only a later timestamp replaces a stored fix)."""
     rows = (batch.select(callsign("flight").alias("callsign"), "timestamp", "lat", "lon", "alt_baro", "category")
             .where(F.col("callsign").isNotNull() & F.col("timestamp").isNotNull()))
     fresh = _latest_per_callsign(rows, "timestamp", F.count(F.lit(1)))
-    both = current.unionByName(fresh)
-    return _latest_per_callsign(both, "last_seen", F.sum("observations").cast("long"))
+    both = current.withColumn("_stored", F.lit(1)).unionByName(fresh.withColumn("_stored", F.lit(0)))
+    return _latest_per_callsign(both, "last_seen", F.sum("observations").cast("long"), first="_stored")
 
 
 HOURLY_TOTALS_SCHEMA = T.StructType([
@@ -212,18 +213,21 @@ def watermarked_hourly_counts(lines: DataFrame, allowed_lateness: str = "1 hour"
             .agg(F.count("flight").alias("num_flights")))
 
 
-def deduplicated_snapshots(lines: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
+def deduplicated_snapshots(lines: DataFrame, allowed_lateness: str = "12 hours") -> DataFrame:
     """Snapshot lines with re-sent copies removed, keeping state only within the watermark.
 
     Copies are recognised by the SHA-256 digest of the line, so the state
-    holds 32 bytes per recent snapshot rather than the line itself.
+    holds 32 bytes per recent snapshot rather than the line itself.  A
+    snapshot without a time of its own counts as of its arrival.  Lines reach
+    the feed up to 8 hours late; ``allowed_lateness`` has to be longer, or
+    first copies are dropped as too late.
     """
     parsed = feed.parse_lines(lines).where(F.col(feed.AC).isNotNull())
     timed = (parsed.select("value", "received_at",
                            event_time_from_ms(feed.now_ms()).alias("event_time"),
                            F.sha2(F.col("value"), 256).alias("digest"))
-             .where(F.col("event_time").isNotNull()))
-    return (timed.withWatermark("event_time", allowed_lateness)
+             .withColumn("seen_at", F.coalesce("event_time", "received_at")))
+    return (timed.withWatermark("seen_at", allowed_lateness)
             .dropDuplicatesWithinWatermark(["digest"])
             .select("value", "received_at", "event_time"))
 
@@ -237,7 +241,7 @@ def start_watermarked_counts(spark: SparkSession, source: str, out_dir: str,
 
 
 def start_snapshot_dedupe(spark: SparkSession, source: str, out_dir: str,
-                          allowed_lateness: str = "1 hour", max_files_per_trigger: int | None = None,
+                          allowed_lateness: str = "12 hours", max_files_per_trigger: int | None = None,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     stream = deduplicated_snapshots(feed_stream(spark, source, max_files_per_trigger), allowed_lateness)
     return append_to_files(stream, f"{out_dir}/rows", f"{out_dir}/checkpoint",

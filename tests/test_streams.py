@@ -168,9 +168,8 @@ def test_land_snapshots_and_quarantine_cover_every_line(spark, odd):
 def test_dedupe_within_watermark_keeps_one_copy_per_snapshot(spark, sf01):
     got = sr.stream_dedupe_within_watermark(spark, sf01)
     lines = spark.read.parquet(os.path.join(sf01, "feed_lines.parquet"))
-    timed = (feed.parse_lines(lines).where(F.col(feed.AC).isNotNull())
-             .where(feed.event_time_from_ms(feed.now_ms()).isNotNull()))
-    assert got.count() == timed.select("value").distinct().count()
+    usable = feed.parse_lines(lines).where(F.col(feed.AC).isNotNull())
+    assert got.count() == usable.select("value").distinct().count()
     assert got.select("value").distinct().count() == got.count()
 
 
