@@ -27,56 +27,78 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 
 @dataclass
 class LanguageModel:
-    """Weights by name: ``E`` (input tables), ``U`` (recurrent), one of each per direction; ``V``, ``c`` (output)."""
+    """Weights by name, a row per gate or language: ``E`` (input), ``U`` (recurrent), one of each per direction; ``V``, ``c`` (output)."""
 
     languages: list[str]
     weights: dict[str, np.ndarray]
     run: int
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _read(table: np.ndarray, recurrent: np.ndarray, runs: np.ndarray, keep: list | None = None) -> Iterator[np.ndarray]:
+    """The states (unit, run) of one direction after each position, in an array that the next position overwrites.
 
-
-def _read(table: np.ndarray, recurrent: np.ndarray, runs: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """States (position, run, unit) of one direction; ``keep`` collects what training needs."""
-    size = len(recurrent)
-    state = np.zeros((runs.shape[1], size), table.dtype)
-    out = np.empty((*runs.shape, size), table.dtype)
-    for t, column in enumerate(runs):
-        given, own = table[column], state @ recurrent
-        gates = _sigmoid(given[:, : 2 * size] + own[:, : 2 * size])
-        update, reset = gates[:, :size], gates[:, size:]
-        new = np.tanh(given[:, 2 * size:] + reset * own[:, 2 * size:])
+    ``keep`` collects what training needs.
+    """
+    size = recurrent.shape[1]
+    state = np.zeros((size, runs.shape[1]), table.dtype)
+    given = np.empty((3 * size, runs.shape[1]), table.dtype)
+    own = np.empty_like(given)
+    for column in runs:
+        np.take(table, column, axis=1, out=given, mode="clip")
+        np.matmul(recurrent, state, out=own)
+        gates = given[: 2 * size]
+        gates += own[: 2 * size]
+        np.exp(np.minimum(np.negative(gates, out=gates), 80, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        update, reset = gates[:size], gates[size:]
+        new = reset * own[2 * size:]
+        new += given[2 * size:]
+        np.tanh(new, out=new)
         if keep is not None:
-            keep.append((state, update, reset, new, own[:, 2 * size:]))
-        state = new + update * (state - new)
-        out[t] = state
-    return out
+            keep.append((state.copy(), update.copy(), reset.copy(), new, own[2 * size:].copy()))
+        state -= new
+        state *= update
+        state += new
+        yield state
 
 
 def _learn(table, recurrent, runs, kept, blame) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of one direction's input table and recurrent weights, from the blame on its states."""
     d_table, d_recurrent = np.zeros_like(table), np.zeros_like(recurrent)
-    d_given = np.empty((*runs.shape, table.shape[1]), table.dtype)
+    d_given = np.empty((len(runs), len(table), runs.shape[1]), table.dtype)
     later = 0
     for t in range(len(runs) - 1, -1, -1):
         state, update, reset, new, own = kept[t]
         d = blame[t] + later
         d_new = d * (1 - update) * (1 - new**2)
-        d_gates = np.concatenate([d * (state - new) * update * (1 - update), d_new * own * reset * (1 - reset)], axis=1)
-        d_own = np.concatenate([d_gates, d_new * reset], axis=1)
-        d_given[t] = np.concatenate([d_gates, d_new], axis=1)
-        d_recurrent += state.T @ d_own
-        later = d * update + d_own @ recurrent.T
-    np.add.at(d_table, runs.ravel(), d_given.reshape(-1, table.shape[1]))
+        d_gates = np.concatenate([d * (state - new) * update * (1 - update), d_new * own * reset * (1 - reset)])
+        d_own = np.concatenate([d_gates, d_new * reset])
+        d_given[t] = np.concatenate([d_gates, d_new])
+        d_recurrent += d_own @ state.T
+        later = d * update + recurrent.T @ d_own
+    np.add.at(d_table.T, runs.ravel(), d_given.transpose(0, 2, 1).reshape(-1, len(table)))
     return d_table, d_recurrent
 
 
-def _positions(model: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    scores = states @ model["V"] + model["c"]
-    scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return scores / scores.sum(axis=-1, keepdims=True)
+def _positions(model: dict[str, np.ndarray], runs: np.ndarray) -> np.ndarray:
+    """(position, language, run): the distribution over the languages at every position."""
+    units = model["Uf"].shape[1]
+    ahead, back = np.ascontiguousarray(model["V"][:, :units]), np.ascontiguousarray(model["V"][:, units:])
+    scores = np.empty((len(runs), len(ahead), runs.shape[1]), np.float32)
+    for t, state in enumerate(_read(model["Ef"], model["Uf"], runs)):
+        np.matmul(ahead, state, out=scores[t])
+    for t, state in enumerate(_read(model["Eb"], model["Ub"], runs[::-1])):
+        scores[len(runs) - 1 - t] += back @ state
+    return _shares(scores, model["c"])
+
+
+def _shares(scores: np.ndarray, c: np.ndarray) -> np.ndarray:
+    scores += c
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def train(texts: list[str], labels: list[str], units: int = 8, run: int = 96, steps: int = 400, batch: int = 128,
@@ -88,8 +110,8 @@ def train(texts: list[str], labels: list[str], units: int = 8, run: int = 96, st
     languages = sorted(set(labels))
     random = np.random.default_rng(seed)
     scale = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
-    w = {"Ef": scale(256, 3 * units), "Eb": scale(256, 3 * units), "Uf": scale(units, 3 * units),
-         "Ub": scale(units, 3 * units), "V": scale(2 * units, len(languages)), "c": np.zeros(len(languages), np.float32)}
+    w = {"Ef": scale(3 * units, 256), "Eb": scale(3 * units, 256), "Uf": scale(3 * units, units),
+         "Ub": scale(3 * units, units), "V": scale(len(languages), 2 * units), "c": np.zeros((len(languages), 1), np.float32)}
     data = [_LOWER[np.frombuffer(text.encode(), np.uint8)] for text in texts]
     of = [np.flatnonzero(np.array(labels, object) == x) for x in languages]
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
@@ -102,15 +124,16 @@ def train(texts: list[str], labels: list[str], units: int = 8, run: int = 96, st
             part = source[at: at + run]
             runs[: len(part), column] = part
         kept_f, kept_b = [], []
-        forward = _read(w["Ef"], w["Uf"], runs, kept_f)
-        backward = _read(w["Eb"], w["Ub"], runs[::-1], kept_b)
-        states = np.concatenate([forward, backward[::-1]], axis=2)
-        real = (runs > 0)[..., None]
-        error = (_positions(w, states) - np.eye(len(languages), dtype=np.float32)[wanted]) * real / max(1, real.sum())
-        grads = {"V": np.tensordot(states, error, ((0, 1), (0, 1))), "c": error.sum(axis=(0, 1))}
-        blame = error @ w["V"].T
-        grads["Ef"], grads["Uf"] = _learn(w["Ef"], w["Uf"], runs, kept_f, blame[..., :units])
-        grads["Eb"], grads["Ub"] = _learn(w["Eb"], w["Ub"], runs[::-1], kept_b, blame[::-1, :, units:])
+        forward = np.array([state.copy() for state in _read(w["Ef"], w["Uf"], runs, kept_f)])
+        backward = np.array([state.copy() for state in _read(w["Eb"], w["Ub"], runs[::-1], kept_b)])
+        states = np.concatenate([forward, backward[::-1]], axis=1)
+        real = (runs > 0)[:, None]
+        error = (_shares(w["V"] @ states, w["c"]) - np.eye(len(languages), dtype=np.float32)[:, wanted]) * real
+        error /= max(1, real.sum())
+        grads = {"V": np.tensordot(error, states, ((0, 2), (0, 2))), "c": error.sum(axis=(0, 2))[:, None]}
+        blame = w["V"].T @ error
+        grads["Ef"], grads["Uf"] = _learn(w["Ef"], w["Uf"], runs, kept_f, blame[:, :units])
+        grads["Eb"], grads["Ub"] = _learn(w["Eb"], w["Ub"], runs[::-1], kept_b, blame[::-1, units:])
         norm = np.sqrt(sum(float((g**2).sum()) for g in grads.values()))
         pace = rate * (1 - (step - 1) / steps)
         for k, g in grads.items():  # Adam, with the gradient's length held to 1
@@ -153,14 +176,12 @@ def probabilities(model: LanguageModel, texts: pa.Array, most_runs: int = 4096)
     begins = offsets[owner] - offsets[0] + nth * model.run
     lengths = np.minimum(model.run, sizes[owner] - nth * model.run)
     data = np.append(data, np.zeros(model.run, np.uint8))
-    w = model.weights
     for at in range(0, len(owner), most_runs):
         some = slice(at, at + most_runs)
         real = np.arange(model.run)[:, None] < lengths[some]
         rows = np.where(real, data[begins[some] + np.arange(model.run)[:, None]], 0)
-        forward, backward = _read(w["Ef"], w["Uf"], rows), _read(w["Eb"], w["Ub"], rows[::-1])[::-1]
-        found = _positions(w, np.concatenate([forward, backward], axis=2)) * real[..., None]
-        np.add.at(out, owner[some], found.sum(axis=0))
+        found = np.einsum("tlr,tr->rl", _positions(model.weights, rows), real.astype(np.float32))
+        np.add.at(out, owner[some], found)
     return out / np.maximum(sizes, 1)[:, None]
 
 
