@@ -146,15 +146,19 @@ def train(texts: list[str], labels: list[str], units: int = 8, run: int = 96, st
 
 def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              per_language: int = 1500, excerpt: int = 1000, **options) -> LanguageModel:
-    """Fit a model on ``per_language`` excerpts of each language, one from a seeded place of each chosen text.
+    """Fit a model on up to ``per_language`` excerpts of each language, one from a seeded place of each chosen text.
 
     The bound keeps training in the driver's memory.  Rows without a language
     or text are left out; a table without labelled texts raises ValueError.
     """
     pick = F.xxhash64(F.col(id_col), F.lit(3))
     place = F.pmod(F.xxhash64(F.col(id_col), F.lit(4)), F.greatest(F.length(text_col) - excerpt, F.lit(1))) + 1
-    rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-            .select(F.col(lang_col).alias("lang"), pick.alias("pick"), F.substring(F.col(text_col), place.cast("int"), F.lit(excerpt)).alias("text"))
+    labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), pick.alias("pick"), place.cast("int").alias("place"))
+    # A seeded share of each language, twice what is wanted, so that only those texts are sorted. Counts: a row per language.
+    counts = labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("count"))
+    rows = (labelled.where("length(text) > 0").join(F.broadcast(counts), "lang")
+            .where(F.pmod("pick", F.lit(1_000_000)) * F.col("count") < 2_000_000 * per_language)
+            .select("lang", "pick", F.substring("text", F.col("place"), F.lit(excerpt)).alias("text"))
             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text")))
             .where(F.col("n") <= per_language).orderBy("lang", "n").collect())
     if not rows:
