@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrace.schema import FEED_LINE_SCHEMA
-from skytrace.sources.tables import as_glob
+from skytrace.sources.tables import as_glob, bounded
 
 
 def line_source(spark: SparkSession, fmt: str = "text", path: str | None = None,
@@ -35,6 +35,4 @@ def line_source(spark: SparkSession, fmt: str = "text", path: str | None = None,
     reader = spark.readStream.format(fmt)
     if fmt == "parquet":
         reader = reader.schema(FEED_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(as_glob(path))
+    return bounded(reader, max_files_per_trigger).load(as_glob(path))

@@ -8,6 +8,7 @@ Streaming requires.  A table location may be one file or a folder of files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skytrace.schema import (
@@ -33,17 +34,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Input that one micro-batch takes unless a number of files is given: bounds what a failure repeats.
+MAX_BYTES_PER_TRIGGER = 64 * 2**30
+
+
+def bounded(reader: DataStreamReader, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A file stream reader whose micro-batches have a size limit."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path`` (a file, folder or glob) with a declared schema.
 
     New files landing in a folder are picked up by later micro-batches;
-    ``max_files_per_trigger`` bounds how many one micro-batch takes.
+    ``max_files_per_trigger`` bounds how many one micro-batch takes; without
+    it, a micro-batch takes up to ``MAX_BYTES_PER_TRIGGER``.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(as_glob(path))
+    return bounded(spark.readStream.schema(schema).format("parquet"), max_files_per_trigger).load(as_glob(path))
 
 
 def as_glob(path: str) -> str:

@@ -10,6 +10,7 @@ Sinks:
 * :func:`append_to_files` - append-mode detail rows to Parquet or text files.
 * :func:`complete_to_table` - complete-mode running aggregates; each
   micro-batch replaces the table with the full running result.
+* :func:`print_batches` - each micro-batch's rows on the console, in either mode.
 * :func:`run_batches` - arbitrary per-batch logic (merges, several outputs).
 """
 
@@ -91,6 +92,19 @@ def complete_to_table(stream: DataFrame, path: str, checkpoint: str,
         return _trigger(writer, available_now, processing_time).start()
 
 
+def print_batches(stream: DataFrame, output_mode: str = "append", rows: int = 20, query_name: str | None = None,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a query that prints the first ``rows`` rows of each micro-batch, to watch a feed.
+
+    ``output_mode`` is ``append`` for detail rows and ``complete`` for running aggregates.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).format("console")
+              .option("numRows", str(rows)).option("truncate", "false"))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append", query_name: str | None = None,
                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:

@@ -53,3 +53,9 @@ def test_components_that_do_not_settle_raise(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)], "src long, dst long")
     with pytest.raises(RuntimeError):
         connected_components(edges, max_rounds=1)
+
+
+def test_no_positions_give_no_rows(spark):
+    none = spark.createDataFrame([], POSITION_SCHEMA)
+    assert learning.traffic_hotspots(none).collect() == []
+    assert learning.hourly_forecast(none).collect() == []

@@ -19,9 +19,10 @@ from skytrace.operators import feed
 from skytrace.plans import feed_reports as fr
 from skytrace.plans import stream_reports as sr
 from skytrace.schema import FEED_LINE_SCHEMA, POSITION_SCHEMA
+from skytrace.sources.lines import line_source
 from skytrace.streaming import feed_jobs, position_jobs
 from skytrace.streaming.merge import VersionedTable, merge_batches
-from skytrace.streaming.runner import wait_all
+from skytrace.streaming.runner import print_batches, wait_all
 
 STREAM_CASES = [
     ("sliding_hour_counts", sr.sliding_hour_counts, sr.SLIDING_HOUR_COUNTS_SQL),
@@ -261,3 +262,12 @@ def test_closed_sessions_are_appended_once_the_watermark_passes(spark):
     got = sorted((r.callsign, r.session_start.replace(tzinfo=None), r.observations)
                  for r in spark.read.parquet(f"{out}/rows").collect())
     assert got == [("AAA1", dt.datetime(2026, 3, 1, 0, 0), 2), ("BBB2", dt.datetime(2026, 3, 1, 0, 5), 1)]
+
+
+def test_text_lines_are_read_and_printed_in_both_modes(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("first line\nsecond line\nsecond line\n")  # made up for the test
+    lines = line_source(spark, path=str(tmp_path / "in"))
+    queries = [print_batches(lines), print_batches(lines.groupBy("value").count(), "complete")]
+    wait_all(*queries)
+    assert [max(p["sink"]["numOutputRows"] for p in q.recentProgress) for q in queries] == [3, 2]
