@@ -59,11 +59,12 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def pack_block(ids: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> tuple[bytes, list[int]]:
     """A block's bytes and the sizes of its parts."""
-    known, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.empty(len(known), np.uint32)
-    ranks[order] = np.arange(len(known))
-    parts = [known[order].astype("<u4").tobytes(), *encode_numbers(ranks[places]),
+    counts = np.bincount(ids)  # as long as the vocabulary
+    known = np.flatnonzero(counts)
+    known = known[np.argsort(-counts[known], kind="stable")]
+    ranks = np.zeros(len(counts), np.uint32)
+    ranks[known] = np.arange(len(known))
+    parts = [known.astype("<u4").tobytes(), *encode_numbers(ranks[ids]),
              lengths.astype("<u4").tobytes(), docs.astype("<i8").tobytes()]
     return b"".join(parts), [len(p) for p in parts]
 
