@@ -6,6 +6,9 @@ if no kept one is closer to it by the factor ``alpha``, which leaves short
 edges in every direction and some long ones.  Queries run a beam search in
 every shard, and their best results are merged.
 
+Vectors on the same spot would prune each other, so a graph has each spot once
+with the list of its rows, and a spot that is found stands for all of them.
+
 Inner products are searched as distances: each vector gets one more component
 that gives all of them the same length.
 """
@@ -111,6 +114,23 @@ def build_graph(points: np.ndarray, degree: int = 32, beam: int = 64, alpha: flo
     return edges, start
 
 
+def spots(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, first, bounds): rows sorted so that equal ones lie together, the first of each kind, and where each kind begins and ends."""
+    points = np.ascontiguousarray(points + 0.0)  # -0.0 and 0.0 are one value with two codes
+    codes = points.view(np.dtype((np.void, points.itemsize * points.shape[1]))).ravel()
+    _, first, kind = np.unique(codes, return_index=True, return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    return order, first, np.searchsorted(kind[order], np.arange(len(first) + 1))
+
+
+def members(kinds: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``kinds``, row) of the first ``most`` rows of each kind, all by default."""
+    counts = bounds[kinds + 1] - bounds[kinds]
+    counts = counts if most is None else np.minimum(counts, most)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(np.arange(len(kinds)), counts), np.repeat(bounds[kinds], counts) + nth
+
+
 def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 4000, degree: int = 32,
                     beam: int = 96, query_rows: int = 500, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
@@ -137,14 +157,24 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
         ids, vectors = group.column("id").to_numpy(), matrix(group.column("vector"))
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
+        # Rows with equal vectors share one, and vectors that single precision cannot tell apart share a spot.
+        order, first, copies = spots(vectors)
+        ids, vectors = ids[order], vectors[first]
+        new = np.append(True, ids[1:] != ids[:-1])  # a row repeated under one id counts once
+        new[copies[:-1]] = True
+        ids, copies = ids[new], np.append(0, np.cumsum(new))[copies]
         rest = np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
-        edges, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32), degree)
+        points = np.column_stack([vectors, rest]).astype(np.float32)
+        order, first, shared = spots(points)
+        edges, start = build_graph(points[first], degree)
+        row = {"ids": ids, "copies": copies, "vectors": vectors, "alike": order, "shared": shared,
+               "points": points[first], "edges": edges.astype(np.int32)}
         return pa.table({"shard": pa.array([group.column("shard")[0].as_py()], pa.int64()), "start": [start],
-                         "ids": [ids.tobytes()], "vectors": [vectors.tobytes()],
-                         "edges": [edges.astype(np.int32).tobytes()]})
+                         **{name: [values.tobytes()] for name, values in row.items()}})
 
     (rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard")
-     .applyInArrow(index, "shard long, start long, ids binary, vectors binary, edges binary")
+     .applyInArrow(index, "shard long, start long, ids binary, copies binary, vectors binary, alike binary, "
+                          "shared binary, points binary, edges binary")
      .write.parquet(f"{folder}/index"))
     asked = usable_vectors(queries, id_col, vector_col)
     blocks = max(1, -(-asked.count() // query_rows))
@@ -156,19 +186,22 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
         if not asking.num_rows or not graph.num_rows:
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
         read = lambda name, kind: np.frombuffer(graph.column(name)[0].as_py(), kind)
-        ids = read("ids", np.int64)
-        vectors = read("vectors", float).reshape(len(ids), -1)
-        edges = read("edges", np.int32).reshape(len(ids), -1).astype(np.int64)
-        rest = np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
-        points = np.column_stack([vectors, rest]).astype(np.float32)
+        ids, copies, alike, shared = (read(name, np.int64) for name in ("ids", "copies", "alike", "shared"))
+        vectors = read("vectors", float).reshape(len(copies) - 1, -1)
+        points = read("points", np.float32).reshape(len(shared) - 1, -1)
+        edges = read("edges", np.int32).reshape(len(points), -1).astype(np.int64)
         wanted, asked_ids = matrix(asking.column("vector")), asking.column("id").to_numpy()
         found, _ = beam_search(points, edges, graph.column("start")[0].as_py(),
                                np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32), beam + k)
         q, place = np.nonzero(found >= 0)
-        hit = found[q, place]
-        other = ids[hit] != asked_ids[q]
-        q, hit = q[other], hit[other]
+        at, hit = members(found[q, place], shared)
+        q, hit = q[at], alike[hit]
         score = np.einsum("ij,ij->i", wanted[q], vectors[hit])
+        # Copies have equal scores and go by id, so no more than k of them and the query itself can count.
+        at, hit = members(hit, copies, k + 1)
+        q, score = q[at], score[at]
+        other = ids[hit] != asked_ids[q]
+        q, hit, score = q[other], hit[other], score[other]
         order = np.lexsort((ids[hit], -score, q))
         q, hit, score = q[order], hit[order], score[order]
         first = np.searchsorted(q, q)

@@ -80,3 +80,16 @@ def test_nearest_vectors_recall(spark):
         hits += len({r.vec_id for r in own} & set(np.argsort(-score)[:10].tolist()))
     assert hits >= 0.9 * 450
     assert nearest_vectors(df.limit(0), df).count() == 0
+
+
+def test_nearest_vectors_of_exact_copies(spark):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=(900, 16))
+    values[::3] = values[0]
+    values[1::9] = values[1]
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    rows = [(k, v) for k, v in enumerate(values.tolist())] + [(3, values[3].tolist())] * 50
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.where("vec_id in (0, 300, 1)"), k=20, shard_rows=300).orderBy("query_id", "rank").collect()
+    for query, copies in ((0, range(0, 900, 3)), (300, range(0, 900, 3)), (1, range(1, 900, 9))):
+        assert [r.vec_id for r in found if r.query_id == query] == [k for k in copies if k != query][:20]
