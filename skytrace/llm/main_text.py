@@ -4,7 +4,8 @@ Every paragraph passes points to the elements around it, one for itself, one
 per comma and up to three for its length; parents get all, grandparents half
 and so on.  An element's points are discounted by the share of its text that
 is links.  The best element and those of its siblings that score well are the
-article; elements that by tag, role or name are something else never count.
+article; elements that by tag, role or name are something else never count,
+unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from skytrace.llm.words import text_array
 #: Elements that hold no article text.
 SKIPPED_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "iframe", "object", "svg", "menu", "dialog"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
-#: Words in a class or id that mark something other than the article.
+#: Words in a class or id that mark something other than the article. After words like "has" they tell of another element.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
+    r"(?:^|\s)(?!(?:[^\s_-]*[_-])*(?:has|have|with|without|no|not|is|in|show|hide|hides)[_-])(?:[^\s_-]*[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
     r"side|footer|header|masthead|cookies?|consent|notice|notices|popup|modal|overlay|newsletter|subscribe|signup|"
     r"login|comments?|commentlist|replies|disqus|share|sharing|social|related|recommended|widget|pagination|pager)"
     r"(?=$|[\s_-])", re.IGNORECASE)
+#: What is added to an article and can be longer than it.
+ADDED_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|replies|disqus|cookies?|consent)(?=$|[\s_-])", re.IGNORECASE)
 
 #: Elements that run on inside a line of text.
 INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -44,16 +47,16 @@ _MARKUP = re.compile(
     r"|<(script|style|noscript|template|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 class _Tree:
     """Elements by number, parents before children, and the blocks of text in page order."""
 
     def __init__(self, page: str):
-        self.tags, self.parents, self.skipped = ["body"], [-1], [False]
-        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
-        self._stack, self._parts, self._linked = [0], [], 0
+        self.tags, self.parents, self.marked, self.added = ["body"], [-1], [False], [False]
+        self._stack, self._parts = [0], []
+        self._runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # element, its texts: element, text, in a link
         at = 0
         for m in _MARKUP.finditer(page):
             if m.start() > at:
@@ -63,22 +66,60 @@ class _Tree:
                 self._tag(m[3].lower(), bool(m[2]), m[4])
         self._text(page[at:])
         self._end_block()
+        self.skipped = self._skipped()
+        self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
+        for owner, parts in self._runs:
+            parts = [p for p in parts if not self.skipped[p[0]]]
+            text = " ".join("".join(p[1] for p in parts).split())
+            if text:
+                self.blocks.append((owner, text, sum(len(p[1]) for p in parts if p[2])))
+
+    def _skipped(self) -> list[bool]:
+        """Whether each element lies in a marked one; those around the article or most of its text do not count as marked."""
+        n, parents = len(self.tags), self.parents
+        if not any(self.marked):
+            return self.marked
+        titled = [tag in ("h1", "main") for tag in self.tags]
+        for k in range(n - 1, 0, -1):
+            titled[parents[k]] |= titled[k]
+        added, inside = [False] * n, [False] * n
+        for k in range(1, n):
+            added[k] = added[parents[k]] or self.added[k] and not titled[k]
+            inside[k] = inside[parents[k]] or self.marked[k]
+        texts = [(k, len(text.strip())) for _, parts in self._runs for k, text, linked in parts if not linked]
+        size, free = [0] * n, 0
+        for k, length in texts:
+            size[k] += length * (not added[k])
+            free += length * (not inside[k])
+        for k in range(n - 1, 0, -1):
+            size[parents[k]] += size[k]
+        # The article: the page's main element, or its largest article unless more text lies outside all marked elements.
+        core = max((k for k in range(n) if self.tags[k] == "main"), key=lambda k: size[k], default=0)
+        if not size[core] or not core:
+            core = max((k for k in range(n) if self.tags[k] == "article"), key=lambda k: size[k], default=0)
+            core = core if 2 * size[core] >= free else 0
+        around, k = set(), core
+        while k > 0:
+            around.add(k)
+            k = parents[k]
+        within, skipped = [k == core for k in range(n)], [False] * n
+        for k in range(1, n):
+            within[k] |= within[parents[k]]
+            holds = k in around or within[k] and 2 * size[k] > size[core]
+            skipped[k] = skipped[parents[k]] or self.marked[k] and not holds
+        return skipped
 
     def _text(self, text: str) -> None:
-        if not self.skipped[self._stack[-1]]:
-            text = entities.unescape(text)
-            self._parts.append(text)
-            if any(self.tags[k] == "a" for k in self._stack[-4:]):
-                self._linked += len(text)
+        linked = any(self.tags[k] == "a" for k in self._stack[-4:])
+        self._parts.append((self._stack[-1], entities.unescape(text), linked))
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text:
+        if self._parts:
             owner = self._stack[-1]
             while self.tags[owner] in INLINE_TAGS:
                 owner = self.parents[owner]
-            self.blocks.append((owner, text, self._linked))
-        self._parts, self._linked = [], 0
+            self._runs.append((owner, self._parts))
+        self._parts = []
 
     def _close(self, tags: set[str], until: set[str]) -> None:
         for depth in range(len(self._stack) - 1, 0, -1):
@@ -104,15 +145,17 @@ class _Tree:
             self._close({"p"}, {"td", "th", "table", "button"})
         if tag in SELF_CLOSING:
             self._close(SELF_CLOSING[tag], {"ul", "ol", "dl", "table", "select"} - {tag})
-        skip = self.skipped[self._stack[-1]] or tag in SKIPPED_TAGS
-        if attributes and not skip:
-            for name, *values in _NAMES.findall(attributes):
-                value, name = "".join(values), name.lower()
-                skip |= (name == "hidden" or name == "role" and value.lower() in SKIPPED_ROLES
-                         or name in ("class", "id") and bool(SKIPPED_NAMES.search(value)))
+        marked, added = tag in SKIPPED_TAGS, False
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            value, name = "".join(values), name.lower()
+            if name in ("class", "id") and SKIPPED_NAMES.search(value):
+                marked, added = True, added or bool(ADDED_NAMES.search(value))
+            marked |= (name == "hidden" or name == "aria-hidden" and value.lower() == "true"
+                       or name == "role" and value.lower() in SKIPPED_ROLES)
         self.tags.append(tag)
         self.parents.append(self._stack[-1])
-        self.skipped.append(skip)
+        self.marked.append(marked)
+        self.added.append(added)
         self._stack.append(len(self.tags) - 1)
 
 
