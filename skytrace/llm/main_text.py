@@ -3,7 +3,8 @@
 Every paragraph passes points to the elements around it, one for itself, one
 per comma and up to three for its length; parents get all, grandparents half
 and so on.  An element's points are discounted by the share of its text that
-is links.  The best element and those of its siblings that score well are the
+is links.  The best element, or the article or main element around it, and those
+of its siblings that score well or are headings and paragraphs of prose are the
 article; elements that by tag, role or name are something else never count,
 unless the article lies in them.
 """
@@ -40,6 +41,8 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 #: A start tag of these ends an open element of the same group.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "option": {"option"}}
+#: What a sentence ends in.
+END_MARKS = set(".!?:\u2026\"'\u201d\u00bb)\u3002\uff01\uff1f")
 PARAGRAPH_TAGS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
 
 _MARKUP = re.compile(
@@ -49,6 +52,8 @@ _MARKUP = re.compile(
     r"|<[/!?a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
+_HEADING = re.compile(r"h[1-6]")
+
 
 class _Tree:
     """Elements by number, parents before children, and the blocks of text in page order."""
@@ -180,8 +185,23 @@ def main_text(page: str) -> str:
             points[k] += 25 * (tree.tags[k] in ("article", "main"))
             points[k] *= 1 - min(1, linked[k] / length[k])
     best = max(range(n), key=lambda k: (points[k], -k))
-    chosen = [k == best or (k > 0 and tree.parents[k] == tree.parents[best] and points[k] >= max(10, points[best] / 5))
-              for k in range(n)]
+    around = [best]
+    while around[-1] > 0:
+        around.append(tree.parents[around[-1]])
+    top = next((k for tag in ("article", "main") for k in reversed(around) if tree.tags[k] == tag), best)
+    ends = {owner: text[-1] for owner, text, _ in tree.blocks}
+
+    def belongs(k: int) -> bool:
+        """Whether a sibling of the article's element is part of the article."""
+        if points[k] >= max(10, points[best] / 5):
+            return True
+        if not length[k] or 4 * linked[k] > length[k]:
+            return False
+        if _HEADING.fullmatch(tree.tags[k]):
+            return k < top  # a heading behind the article begins something else
+        return tree.tags[k] in PARAGRAPH_TAGS and (length[k] >= 80 or not linked[k] and ends.get(k, "") in END_MARKS)
+
+    chosen = [k == top or k > 0 and tree.parents[k] == tree.parents[top] and belongs(k) for k in range(n)]
     for k in range(1, n):
         chosen[k] |= chosen[tree.parents[k]]
     return "\n".join(text for owner, text, _ in tree.blocks if chosen[owner])
