@@ -140,18 +140,21 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
     product of the original vectors in double precision.  A query is never its
     own result.  Vectors that are NULL, zero or have a NULL or non-finite
     component take no part, nor do rows with a NULL id; a row repeated under one
-    id is one result.  An empty table or query set gives no rows; other columns
-    are ignored.
+    id is one result.  Vectors are compared with those of their own length.  An
+    empty table or query set gives no rows; other columns are ignored.
 
     Every row is indexed in a shard of about ``shard_rows``; queries visit all
-    shards in blocks of about ``query_rows``.
+    shards of their length in blocks of about ``query_rows``.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "neighbours")
     usable_vectors(df, id_col, vector_col).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    count, longest = rows.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    shards = max(1, -(-count // shard_rows))
+    lengths = rows.groupBy("length").agg(
+        F.ceil(F.count("*") / shard_rows).alias("shards"),
+        F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("longest"))
+    lengths.write.parquet(f"{folder}/lengths")
+    lengths = F.broadcast(spark.read.parquet(f"{folder}/lengths"))
 
     def index(group: pa.Table) -> pa.Table:
         ids, vectors = group.column("id").to_numpy(), matrix(group.column("vector"))
@@ -163,23 +166,23 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
         new = np.append(True, ids[1:] != ids[:-1])  # a row repeated under one id counts once
         new[copies[:-1]] = True
         ids, copies = ids[new], np.append(0, np.cumsum(new))[copies]
-        rest = np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
+        rest = np.sqrt(np.maximum(0, group.column("longest")[0].as_py() - (vectors**2).sum(axis=1)))
         points = np.column_stack([vectors, rest]).astype(np.float32)
         order, first, shared = spots(points)
         edges, start = build_graph(points[first], degree)
         row = {"ids": ids, "copies": copies, "vectors": vectors, "alike": order, "shared": shared,
                "points": points[first], "edges": edges.astype(np.int32)}
-        return pa.table({"shard": pa.array([group.column("shard")[0].as_py()], pa.int64()), "start": [start],
+        return pa.table({"length": group.column("length")[:1], "shard": group.column("shard")[:1], "start": [start],
                          **{name: [values.tobytes()] for name, values in row.items()}})
 
-    (rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard")
-     .applyInArrow(index, "shard long, start long, ids binary, copies binary, vectors binary, alike binary, "
+    (rows.join(lengths, "length").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards"))).groupBy("length", "shard")
+     .applyInArrow(index, "length int, shard long, start long, ids binary, copies binary, vectors binary, alike binary, "
                           "shared binary, points binary, edges binary")
      .write.parquet(f"{folder}/index"))
     asked = usable_vectors(queries, id_col, vector_col)
     blocks = max(1, -(-asked.count() // query_rows))
-    asked = (asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
+    asked = (asked.join(lengths, "length").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))))
 
     def search(asking: pa.Table, graph: pa.Table) -> pa.Table:
         names = ["query_id", "id", "score"]
@@ -211,7 +214,8 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
     # One copy of a shard's index for each block of queries, so that neither has to fit in a task with all the other.
     graphs = (spark.read.parquet(f"{folder}/index")
               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-    found = (asked.groupBy("shard", "block").cogroup(graphs.groupBy("shard", "block"))
+    key = ["length", "shard", "block"]
+    found = (asked.groupBy(*key).cogroup(graphs.groupBy(*key))
              .applyInArrow(search, "query_id long, id long, score double").dropDuplicates(["query_id", "id"]))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

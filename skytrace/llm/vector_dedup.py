@@ -6,7 +6,7 @@ dimensions; the squared distance is the sum over the blocks, so in at least one
 block a linked pair stays within that block's part of it.  Each block is joined
 by range on its own: on its leading coordinate by cells as wide as the allowed
 distance, then on all its dimensions.  Pairs that any block proposes are
-checked on the full vectors.
+checked on the full vectors.  Vectors of different lengths are joined apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.vectors import matrix, usable_vectors
+from skytrace.llm.vectors import by_length, matrix, usable_vectors
 from skytrace.operators.graph import connected_components
 from skytrace.session import new_run_dir
 
@@ -31,23 +31,34 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _moments(rows: DataFrame) -> np.ndarray:
-    """The unit vectors' second moments about their mean, over all rows; a matrix per task is sent."""
+def _moments(rows: DataFrame) -> dict[int, np.ndarray]:
+    """By length, the unit vectors' second moments about their mean, over all rows; a matrix per task and length is sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, mean, n = 0, 0, 0
-        for batch in batches:
-            if batch.num_rows:
-                units = _units(matrix(batch.column(1)))
-                total, mean, n = total + units.T @ units, mean + units.sum(axis=0), n + len(units)
-        if n:
+        sums = {}
+        for length, batch in by_length(batches):
+            units = _units(matrix(batch.column("vector")))
+            total, mean, n = sums.get(length, (0, 0, 0))
+            sums[length] = total + units.T @ units, mean + units.sum(axis=0), n + len(units)
+        for total, mean, n in sums.values():
             yield pa.record_batch([[n], [total.ravel().tolist()], [mean.tolist()]], names=["n", "total", "mean"])
 
-    parts = rows.mapInArrow(run, "n long, total array<double>, mean array<double>").collect()
-    if not parts:
-        return np.zeros((0, 0))
-    n, mean = sum(p.n for p in parts), np.sum([p.mean for p in parts], axis=0)
-    return np.sum([p.total for p in parts], axis=0).reshape(len(mean), -1) / n - np.outer(mean, mean) / n**2
+    sums = {}
+    for part in rows.mapInArrow(run, "n long, total array<double>, mean array<double>").collect():
+        total, mean, n = sums.get(len(part.mean), (0, 0, 0))
+        sums[len(part.mean)] = total + np.array(part.total), mean + np.array(part.mean), n + part.n
+    return {length: total.reshape(length, length) / n - np.outer(mean, mean) / n**2
+            for length, (total, mean, n) in sums.items()}
+
+
+def _cut(moments: np.ndarray, blocks: int, distance: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """The principal axes in up to ``blocks`` blocks, and each block's part of the squared ``distance``."""
+    spread, axes = np.linalg.eigh(moments)
+    blocks = max(1, min(blocks, len(moments)))
+    # Axes by falling variance are dealt in turn, so every block leads with a wide one.
+    order = [np.arange(len(moments))[::-1][k::blocks] for k in range(blocks)]
+    shares = np.array([max(spread[o].sum(), 1e-6) for o in order])
+    return [axes[:, o] for o in order], distance * shares / shares.sum()
 
 
 def _local_groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -72,9 +83,9 @@ def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows:
     ``cosine``.  ``n_links`` counts the other vectors linked directly,
     ``component_id`` is the smallest id reachable by links, and the row with
     that id is ``kept``.  Vectors that are NULL, zero or have a NULL or
-    non-finite component link with nothing, nor do rows with a NULL id or rows
-    that share an id with each other.  An empty table gives no rows; other
-    columns are ignored.
+    non-finite component link with nothing, nor do rows with a NULL id, rows
+    that share an id with each other or vectors of different lengths.  An empty
+    table gives no rows; other columns are ignored.
 
     Crowded cells are dealt in tiles of about ``tile_rows`` vectors, and every
     pair of tiles is one group, so no cell has to fit in one task.
@@ -83,41 +94,34 @@ def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows:
     folder = new_run_dir(spark, "vectors")
     usable_vectors(df, id_col, vector_col).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    moments = _moments(rows)
-    dims = len(moments)
-    spread, axes = np.linalg.eigh(moments) if dims else (np.zeros(0), np.zeros((0, 0)))
-    blocks = max(1, min(blocks, dims))
-    # Axes by falling variance are dealt in turn, so every block leads with a wide one.
-    order = [np.arange(dims)[::-1][k::blocks] for k in range(blocks)]
-    shares = np.array([max(spread[o].sum(), 1e-6) for o in order])
-    budgets = (2 - 2 * cosine) * shares / shares.sum()
-    axes = [axes[:, o] for o in order]
-    widths = np.sqrt(budgets) + SLACK
+    # A vector that is alone with its length has none to link with.
+    shared = rows.groupBy("length").count().where("count > 1").select("length")
+    rows = rows.join(F.broadcast(shared), "length", "left_semi")
+    cuts = {length: _cut(moments, blocks, 2 - 2 * cosine) for length, moments in _moments(rows).items()}
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = _units(matrix(batch.column(1)))
-            home = np.stack([np.floor(units @ a[:, 0] / w) for a, w in zip(axes, widths)], axis=1).astype(np.int64)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(list(home))],
-                                  names=["id", "vector", "cells"])
+        for length, batch in by_length(batches):
+            units = _units(matrix(batch.column("vector")))
+            home = np.stack([np.floor(units @ a[:, 0] / (np.sqrt(b) + SLACK)) for a, b in zip(*cuts[length])], axis=1)
+            yield pa.record_batch([*(batch.column(k) for k in ("id", "vector", "length")), pa.array(list(home.astype(np.int64)))],
+                                  names=["id", "vector", "length", "cells"])
 
     # A pair within a cell's width lies in one cell or in two neighbours: every vector is also a guest in the next.
-    placed = (rows.mapInArrow(cells, "id long, vector array<double>, cells array<long>")
-              .select("id", "vector", F.posexplode("cells").alias("block", "home"))
+    placed = (rows.mapInArrow(cells, "id long, vector array<double>, length int, cells array<long>")
+              .select("id", "vector", "length", F.posexplode("cells").alias("block", "home"))
               .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"))
               .withColumn("cell", F.col("home") + F.col("guest")))
-    tiles = (placed.groupBy("block", "cell").agg(F.count("*").alias("n"))
-             .select("block", "cell", F.ceil(F.col("n") / tile_rows).alias("tiles")))
+    tiles = (placed.groupBy("length", "block", "cell").agg(F.count("*").alias("n"))
+             .select("length", "block", "cell", F.ceil(F.col("n") / tile_rows).alias("tiles")))
     own = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    dealt = (placed.join(tiles, ["block", "cell"]).withColumn("own", own)
+    dealt = (placed.join(tiles, ["length", "block", "cell"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("id", "vector", "block", "guest", "cell", "own",
+             .select("id", "vector", "length", "block", "guest", "cell", "own",
                      F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
 
     def compare(group: pa.Table) -> pa.Table:
-        block, a, b = (group.column(k)[0].as_py() for k in ("block", "a", "b"))
+        length, block, a, b = (group.column(k)[0].as_py() for k in ("length", "block", "a", "b"))
+        axes, budgets = cuts[length]
         ids, own, guest = (group.column(k).to_numpy() for k in ("id", "own", "guest"))
         units = _units(matrix(group.column("vector")))
         part = units @ axes[block]
@@ -151,7 +155,7 @@ def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows:
         some = links > 0
         return pa.table({"id": ids[some], "links": links[some], "lead": lead[some]})
 
-    found = (dealt.groupBy("block", "cell", "a", "b")
+    found = (dealt.groupBy("length", "block", "cell", "a", "b")
              .applyInArrow(compare, "id long, links long, lead long"))
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")

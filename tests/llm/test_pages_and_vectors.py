@@ -93,3 +93,17 @@ def test_nearest_vectors_of_exact_copies(spark):
     found = nearest_vectors(df, df.where("vec_id in (0, 300, 1)"), k=20, shard_rows=300).orderBy("query_id", "rank").collect()
     for query, copies in ((0, range(0, 900, 3)), (300, range(0, 900, 3)), (1, range(1, 900, 9))):
         assert [r.vec_id for r in found if r.query_id == query] == [k for k in copies if k != query][:20]
+
+
+def test_vectors_are_compared_within_their_length(spark):
+    rows = [(k, v) for k, v in vectors(80) if k < 80]
+    short = [(100 + k, v[:3]) for k, v in rows[:10]] + [(200, rows[0][1][:3])]
+    mixed = spark.createDataFrame([*rows, *short, (300, [1.0] * 17)], "vec_id long, embedding array<double>")
+    alone = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in link_vectors(mixed).collect()}
+    assert [found[k] for k, _ in rows] == link_vectors(alone).orderBy("vec_id").collect()
+    assert found[200].component_id == found[100].component_id and found[200].n_links and not found[300].n_links
+    near = nearest_vectors(mixed, mixed.where("vec_id in (0, 100, 300)"), k=5).orderBy("query_id", "rank").collect()
+    assert [r.query_id for r in near] == [0] * 5 + [100] * 5
+    assert near[:5] == nearest_vectors(alone, alone.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert all(100 <= r.vec_id <= 200 for r in near[5:])
