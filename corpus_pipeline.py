@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, documents, tables_dir)
 and returns what is left of the documents, with the same columns; the last
-returns the packed pieces.  ``run`` applies them to the ``documents`` table and
+returns the packed pieces.  The first also numbers the rows: document ids may
+repeat or be NULL, so later steps tell rows apart by ``row_id``.  ``run`` applies them to the ``documents`` table and
 stores each step's result for the next, so a lost executor repeats one step.
 """
 
@@ -20,17 +21,21 @@ from skytrace.session import new_run_dir, table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in a language; those without a letter go."""
-    if docs.where("lang is not null and length(text) > 0").isEmpty():
+    """Documents written in a language, each with a unique ``row_id``; those without a letter go."""
+    labelled = docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
+    if labelled.where("lang is not null and length(text) > 0").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    model = train_on(docs.where(~held_out(F.col("doc_id"))))
+    model = train_on(labelled)
     return label_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents, the one with the smallest id."""
-    kept = ngram_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near-duplicate documents, one row with the smallest id; NULL comes last."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = (ngram_groups(docs, id_col="row_id").join(docs.select("row_id", "doc_id"), "row_id")
+            .groupBy("component_id").agg(first.alias("row_id")))
+    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as often as it takes them."""
-    return _counted(take_mix(docs, mix_sources(docs)))
+    return _counted(take_mix(docs, mix_sources(docs, id_col="row_id"), id_col="row_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
