@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is made of blocks of equally many words.  Each source gets the blocks
-of the highest quotients size / (blocks + 1/2), and divides them among its
-shards in the same way.  A shard lays its documents in a seeded order and
-takes its blocks one after the other from a seeded place, starting over at the
-end, so that all but two documents of a shard are taken whole.
+The words of the mix are dealt singly, so that the smallest source gets its part.
+Each source gets the words of the highest quotients target / (words + 1/2), and
+divides them among its shards by size in the same way.  A shard lays its
+documents in a seeded order and takes its words one after the other from a
+seeded place, starting over at the end, so that all but two documents of a shard
+are taken whole.
 """
 
 from __future__ import annotations
@@ -71,7 +72,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
     ``size`` counts the text's words, runs of characters other than space and
     tab to carriage return; NULL has none.  Sources by code point, NULL last,
     take ``weights`` in turn and share ``share`` of all words; none gets more
-    than ``most`` times its own.  ``taken`` is ``rounds`` times the whole
+    than ``most`` times its own.  A shard's seeded place is a multiple of
+    ``block_words``.  ``taken`` is ``rounds`` times the whole
     document and ``part_words`` more from word ``first_word`` on (wrapping at
     its end).  The same input and seed give the same mix.  Rows that share an
     id and size are taken one after the other; documents without words take
@@ -90,23 +92,23 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
     sources = sources.sort_values("source", key=lambda s: s.map(lambda x: (x is None, (x or "").encode("utf-32-be"))))
     turn = np.resize(np.array(weights, float), len(sources))
     sources["target"] = source_targets(sources["size"], turn, share * sources["size"].sum(), most)
-    sources["blocks"] = apportion(sources["target"], round(sources["target"].sum() / block_words))
+    sources["quota"] = apportion(sources["target"], round(sources["target"].sum()))
     sources["shards"] = -(-sources["documents"] // shard_documents)
     plan = spark.createDataFrame(
-        [(s, int(z), float(t), int(b), int(n)) for s, z, _, t, b, n in sources.itertuples(index=False)],
-        "source string, source_size long, target double, blocks long, shards long")
+        [(s, int(z), float(t), int(q), int(n)) for s, z, _, t, q, n in sources.itertuples(index=False)],
+        "source string, source_size long, target double, source_quota long, shards long")
 
     same = F.col("d.source").eqNullSafe(F.col("p.source"))
     rows = (sizes.alias("d").join(F.broadcast(plan).alias("p"), same)
-            .select("id", "d.source", "size", "source_size", "target", "blocks",
+            .select("id", "d.source", "size", "source_size", "target", "source_quota",
                     F.pmod(F.xxhash64("id", F.lit(seed)), F.col("shards")).alias("shard")))
 
     def quotas(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")
-        shards["quota"] = apportion(shards["words"], int(shards["blocks"].iloc[0]))
+        shards["quota"] = apportion(shards["words"], int(shards["source_quota"].iloc[0]))
         return shards[["source", "shard", "words", "quota"]]
 
-    shards = (rows.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
+    shards = (rows.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
               .groupBy("source").applyInPandas(quotas, "source string, shard long, words long, quota long"))
     order = (Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -115,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
 
     # A run of ``part`` words from word ``begin`` of the shard, which may go on at the shard's start.
     words = F.greatest("words", F.lit(1))
-    taken = F.least(F.col("quota") * block_words, F.col("words") * most)
+    taken = F.least("quota", F.col("words") * most)
     begin = F.pmod(F.xxhash64("r.source", "r.shard", F.lit(seed)), F.ceil(words / block_words)) * block_words
     rows = (rows.select("id", "size", "source_size", "target", "words", "at", begin.alias("begin"),
                         F.floor(taken / words).alias("rounds"), (taken % words).alias("part"))
