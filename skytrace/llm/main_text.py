@@ -26,7 +26,8 @@ SKIPPED_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select",
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 #: Words in a class or id that mark something other than the article. After words like "has" they tell of another element.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|\s)(?!(?:[^\s_-]*[_-])*(?:has|have|with|without|no|not|is|in|show|hide|hides)[_-])(?:[^\s_-]*[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
+    r"(?:^|\s)(?!(?:[^\s_-]*[_-])*(?:has|have|with|without|no|not|is|in|show|hide|hides)[_-])"
+    r"(?:[^\s_-]*[_-])*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
     r"side|footer|header|masthead|cookies?|consent|notice|notices|popup|modal|overlay|newsletter|subscribe|signup|"
     r"login|comments?|commentlist|replies|disqus|share|sharing|social|related|recommended|widget|pagination|pager)"
     r"(?=$|[\s_-])", re.IGNORECASE)
