@@ -20,6 +20,7 @@ from skytrace.llm.main_text import extract_main_text
 from skytrace.llm.mixing import mix_sources
 from skytrace.llm.ngram_join import ngram_groups
 from skytrace.llm.packing import pack_texts
+from skytrace.llm.periodic_runs import repeated_runs
 from skytrace.llm.secret_scan import scan_secrets, spans_text
 from skytrace.llm.token_files import read_token_files, write_token_files
 from skytrace.llm.vector_dedup import link_vectors
@@ -114,3 +115,21 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with fixed weights per source takes."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one with most periods, and digests.
+
+    ``runs_sha256`` covers every run as a line ``start,length,period``;
+    ``collapsed_sha256`` the text without the repetitions.  Of runs with equally
+    many periods the first counts.
+    """
+    most = F.reduce("runs", F.element_at("runs", 1), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (repeated_runs(docs)
+            .withColumn("most", F.when(F.size("runs") > 0, most))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
