@@ -21,6 +21,7 @@ from skytrace.llm.mixing import mix_sources
 from skytrace.llm.ngram_join import ngram_groups
 from skytrace.llm.packing import pack_texts
 from skytrace.llm.periodic_runs import repeated_runs
+from skytrace.llm.resampling import resample_towards
 from skytrace.llm.secret_scan import scan_secrets, spans_text
 from skytrace.llm.token_files import read_token_files, write_token_files
 from skytrace.llm.vector_dedup import link_vectors
@@ -133,3 +134,8 @@ def run_report(docs: DataFrame) -> DataFrame:
                     F.expr("1000 * most.length div most.period").alias("exponent_milli"),
                     F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
                     F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts; the others have no rank."""
+    return resample_towards(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -42,6 +42,12 @@ def spread(manifest: DataFrame) -> DataFrame:
     return manifest.repartition(max(1, manifest.count()))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within this, Spark drops a query's shuffle files when the query ends.

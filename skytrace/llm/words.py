@@ -49,12 +49,12 @@ def _translated(texts: pa.Array, table: bytes) -> pa.Array:
                                  offset=texts.offset)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def split_words(texts: pa.Array, lower: bool = False, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """(codes, ends, words): each word's index in ``words``, and where each text's words end.
 
-    ``lower`` turns A to Z into a to z first.
+    ``lower`` turns A to Z into a to z first.  ``table`` says what each byte becomes instead; spaces part words.
     """
-    parts = pc.split_pattern(_translated(texts, _SPACES_LOWER if lower else _SPACES), " ")
+    parts = pc.split_pattern(_translated(texts, table or (_SPACES_LOWER if lower else _SPACES)), " ")
     coded = parts.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
     words = coded.dictionary.to_pylist()
