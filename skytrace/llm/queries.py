@@ -21,6 +21,7 @@ from skytrace.llm.mixing import mix_sources
 from skytrace.llm.ngram_join import ngram_groups
 from skytrace.llm.packing import pack_texts
 from skytrace.llm.periodic_runs import repeated_runs
+from skytrace.llm.personal_data import BASE_KINDS, scan_personal_data
 from skytrace.llm.resampling import resample_towards
 from skytrace.llm.secret_scan import scan_secrets, spans_text
 from skytrace.llm.token_files import read_token_files, write_token_files
@@ -82,10 +83,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Secrets in every document: counts of the known forms, a digest of their places, and all places."""
     found = scan_secrets(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    known = F.filter("spans", lambda s: s["kind"] != "random")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"),
+    return _span_report(found, "assign", "access", "hex")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict forms, a digest of their places, and all places."""
+    return _span_report(scan_personal_data(_table(spark, tables_dir, "documents")), *BASE_KINDS)
+
+
+def _span_report(found: DataFrame, *strict: str) -> DataFrame:
+    """Per document the spans of each strict kind counted, a digest of their places, and the places of all spans."""
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in strict]
+    known = F.filter("spans", lambda s: s["kind"].isin(*strict))
+    return found.select("doc_id", *counts, F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
 
 
