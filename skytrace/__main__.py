@@ -3,7 +3,7 @@
     python -m skytrace <job> <tables_dir> [--output PATH] [--show N] [--master URL]
 
 ``job`` is the name of a function in ``skytrace.plans`` (feed_reports,
-position_reports, stream_reports or operator_jobs) taking
+position_reports, receiver_reports, stream_reports or operator_jobs) taking
 ``(spark, tables_dir)``.  The result is written as Parquet to ``--output``
 when given, else its first ``--show`` rows are printed.
 """
@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from skytrace.plans import feed_reports, operator_jobs, position_reports, stream_reports
+from skytrace.plans import feed_reports, operator_jobs, position_reports, receiver_reports, stream_reports
 from skytrace.session import build_session
 
-MODULES = (feed_reports, position_reports, stream_reports, operator_jobs)
+MODULES = (feed_reports, position_reports, receiver_reports, stream_reports, operator_jobs)
 
 
 def find_job(name: str):

@@ -71,6 +71,25 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
+def has_position(lat="lat", lon="lon") -> Column:
+    """True when both coordinates are known and not both 0, the receivers' placeholder; never NULL."""
+    lat_c, lon_c = _col(lat), _col(lon)
+    return lat_c.isNotNull() & lon_c.isNotNull() & ~((lat_c == 0) & (lon_c == 0))
+
+
+def bearing_deg(lat1, lon1, lat2, lon2) -> Column:
+    """Initial great-circle bearing from point 1 to point 2: degrees clockwise from north, from 0 to below 360.
+
+    The bearing to the point itself is 0; a NULL coordinate gives NULL.
+    """
+    phi1, phi2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    d_lambda = F.radians(_col(lon2)) - F.radians(_col(lon1))
+    angle = F.degrees(F.atan2(F.sin(d_lambda) * F.cos(phi2),
+                              F.cos(phi1) * F.sin(phi2) - F.sin(phi1) * F.cos(phi2) * F.cos(d_lambda)))
+    turned = F.when(angle < 0, angle + 360).otherwise(angle)
+    return F.when(turned >= 360, F.lit(0.0)).otherwise(turned)
+
+
 def in_box(box: Box, lat="lat", lon="lon") -> Column:
     """True when the point lies in the box, edges inclusive; NULL coordinates give NULL (dropped by a filter)."""
     lat_c, lon_c = _col(lat), _col(lon)

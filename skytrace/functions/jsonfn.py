@@ -51,6 +51,14 @@ def json_number(value) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
+def json_number_or_text(value) -> Column:
+    """As :func:`json_number`, and also the number when the value is a string that holds a JSON number."""
+    v = _col(value)
+    text = json_string(v)
+    quoted = F.when(text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.coalesce(json_number(v), quoted)
+
+
 def json_string(value) -> Column:
     """The value as STRING when it is a JSON string, else NULL."""
     v = _col(value)

@@ -29,7 +29,12 @@ def event_time_from_ms(now) -> Column:
     1969-12-31 23:59:59 UTC.  NULL, NaN, infinite and out-of-range inputs
     give NULL instead of failing the query.
     """
-    seconds = _col(now).cast("double") / 1000.0
+    return event_time_from_seconds(_col(now).cast("double") / 1000.0)
+
+
+def event_time_from_seconds(now) -> Column:
+    """Epoch seconds (DOUBLE) to a TIMESTAMP, truncated as by :func:`event_time_from_ms`."""
+    seconds = _col(now)
     in_range = (seconds > MIN_EPOCH_SECOND - 1) & (seconds < MAX_EPOCH_SECOND + 1)
     return F.when(in_range, F.timestamp_seconds(seconds.try_cast("bigint")))
 

@@ -21,8 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.functions.jsonfn import json_kind, json_number, json_string
-from skytrace.functions.timefn import event_time_from_ms
+from skytrace.functions.callsign import callsign
+from skytrace.functions.geo import has_position
+from skytrace.functions.jsonfn import json_kind, json_number, json_number_or_text, json_string
+from skytrace.functions.timefn import event_time_from_ms, event_time_from_seconds
 from skytrace.operators.partitioning import spread_small_input
 from skytrace.schema import AIRCRAFT_DEFAULTS, AIRCRAFT_KEYS, DISPLAY_NAMES, STRING_KEYS
 
@@ -42,7 +44,7 @@ DOC = "_doc"
 AC = "_ac"
 
 
-def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, value: str = "value", spread: bool = True) -> DataFrame:
     """Add ``_doc`` (the line as a VARIANT object, else NULL) and ``_ac`` (its ``ac`` as ARRAY<VARIANT>, else NULL).
 
     A line counts as an object only if the whole text is one JSON object:
@@ -52,7 +54,8 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     the first of two array elements.  Of a repeated key the last value counts;
     the session setting that allows this is turned on here.
     Parsing is the costly step, so a batch input read by fewer tasks than
-    the session has cores is spread out first.
+    the session has cores is spread out first; turn ``spread`` off for lines
+    that come out of a shuffle.
 
     The parsed columns come out of a one-row ``inline`` generator.  Without
     it, Catalyst pushes later filters on values derived from the document
@@ -67,7 +70,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     both = F.when(braced, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LINE_END}"]'))))
     whole = (F.try_variant_get("_both", "$[1]", "string") == _LINE_END) & F.try_variant_get("_both", "$[2]", "variant").isNull()
-    once = spread_small_input(lines).withColumn("_both", both)
+    once = (spread_small_input(lines) if spread else lines).withColumn("_both", both)
     once = once.select(F.inline(F.array(F.struct(*[F.col(c) for c in once.columns]))))
     parsed = (once.withColumn(DOC, F.when(whole, F.try_variant_get("_both", "$[0]", "variant"))).drop("_both")
               .withColumn(AC, F.try_variant_get(F.col(DOC), "$.ac", "array<variant>")))
@@ -170,6 +173,42 @@ def observations(lines: DataFrame, keep: tuple[str, ...] = (), with_time: bool =
     return exploded.select(*keep, *typed_aircraft("_s"), *(["timestamp"] if with_time else []))
 
 
+# The fields that clean observations are made of.
+_CLEAN_KEYS = ("hex", "flight", "lat", "lon", "alt_baro", "category")
+
+
+def clean_observations(lines: DataFrame) -> DataFrame:
+    """One row per aircraft of every distinct usable line, with repairable values repaired and placeholders NULL.
+
+    Re-sent copies of a line count once, with the earliest arrival.  Numbers
+    may be quoted; ``now`` may be in seconds (below 10^11) or milliseconds.
+    Texts are trimmed and NULL when empty; a position out of range, half known
+    or at (0, 0) is NULL; ``"ground"`` as altitude becomes ``on_ground``.
+    Nothing that is wrong in a field drops the row.
+
+    Columns: hex, callsign, lat, lon, alt_ft, on_ground, category, timestamp, received_at.
+    """
+    distinct = lines.groupBy("value").agg(F.min("received_at").alias("received_at"))
+    now = json_number_or_text(envelope_field("now"))
+    element = "struct<" + ",".join(f"{k}:variant" for k in _CLEAN_KEYS) + ">"
+    rows = (parse_lines(distinct, spread=False)
+            .select("received_at", now.alias("_now"), F.posexplode_outer(F.col(AC)).alias("_pos", "_e"))
+            .where(F.col("_pos").isNotNull())
+            .select("received_at", "_now", F.try_variant_get("_e", "$", element).alias("_s"))
+            .where(F.col("_s").isNotNull())
+            .select("received_at", "_now", "_s.*", json_number_or_text("_s.lat").alias("_lat"), json_number_or_text("_s.lon").alias("_lon")))
+    seconds = F.when(F.col("_now") < 100_000_000_000, F.col("_now")).otherwise(F.col("_now") / 1000.0)
+    placed = F.col("_lat").between(-90, 90) & F.col("_lon").between(-180, 180) & has_position("_lat", "_lon")
+    category = json_string("category")
+    return rows.select(F.lower(F.nullif(F.trim(json_string("hex")), F.lit(""))).alias("hex"),
+                       callsign(json_string("flight")).alias("callsign"),
+                       F.when(placed, F.col("_lat")).alias("lat"), F.when(placed, F.col("_lon")).alias("lon"),
+                       json_number_or_text("alt_baro").alias("alt_ft"),
+                       F.coalesce(json_string("alt_baro") == "ground", F.lit(False)).alias("on_ground"),
+                       F.when(category != "", category).alias("category"),
+                       event_time_from_seconds(seconds).alias("timestamp"), "received_at")
+
+
 def display_columns(df: DataFrame) -> DataFrame:
     """Rename the five aircraft fields to their Spanish display names, in output order."""
     rest = [c for c in df.columns if c not in DISPLAY_NAMES]
@@ -222,5 +261,5 @@ def element_key_types(lines: DataFrame) -> DataFrame:
 __all__ = [
     "parse_lines", "envelope_field", "now_ms", "reject_reason", "element_struct",
     "typed_aircraft", "typed_aircraft_array", "object_count", "snapshots", "quarantine",
-    "observations", "display_columns", "normalize", "encode", "element_key_types",
+    "observations", "clean_observations", "display_columns", "normalize", "encode", "element_key_types",
 ]

@@ -133,6 +133,43 @@ def _cell_range(lo: Column, hi: Column, cells_per_degree: float) -> Column:
     return F.sequence(grid_cell(lo, cells_per_degree), grid_cell(hi, cells_per_degree))
 
 
+def _reachable_cells(refs: DataFrame, radius_km: float, key: str, lat: str, lon: str, cells_per_degree: int) -> DataFrame:
+    """Each reference point (_ref_key, _ref_lat, _ref_lon) with every grid cell that its radius can touch."""
+    d_lat = math.degrees(radius_km / EARTH_RADIUS_KM)
+    ref_lat = F.col("_ref_lat")
+    return (refs.select(F.col(key).alias("_ref_key"), F.col(lat).alias("_ref_lat"),
+                        F.col(lon).alias("_ref_lon"))
+            .where(ref_lat.isNotNull() & F.col("_ref_lon").isNotNull())
+            .withColumn("_d_lon", lon_reach(ref_lat, d_lat))
+            .withColumn("_cell_lat", F.explode(_cell_range(ref_lat - d_lat, ref_lat + d_lat,
+                                                           cells_per_degree)))
+            .withColumn("_cell_lon", F.explode(lon_cells(F.col("_ref_lon") - F.col("_d_lon"),
+                                                        F.col("_ref_lon") + F.col("_d_lon"),
+                                                        cells_per_degree)))
+            .drop("_d_lon"))
+
+
+def with_nearest_within(df: DataFrame, refs: DataFrame, radius_km: float, place: str, out: str, key: str = "icao",
+                        cells_per_degree: int = 2) -> DataFrame:
+    """Append ``out``: the key of the reference point nearest to the struct ``place`` (lat, lon), if within ``radius_km``.
+
+    The smaller key wins on equal distance; NULL when none is near or the
+    place is unknown.  Every row stays: it meets the points listed for its own
+    grid cell in one equi-join.
+    """
+    listed = (_reachable_cells(refs, radius_km, key, "lat", "lon", cells_per_degree)
+              .groupBy("_cell_lat", "_cell_lon")
+              .agg(F.collect_list(F.struct("_ref_key", "_ref_lat", "_ref_lon")).alias("_near")))
+    at = F.col(place)
+    away = F.transform("_near", lambda r: F.struct(haversine_km(at["lat"], at["lon"], r["_ref_lat"], r["_ref_lon"]).alias("km"),
+                                                   r["_ref_key"].alias("key")))
+    return (df.withColumn("_cell_lat", grid_cell(at["lat"], cells_per_degree))
+            .withColumn("_cell_lon", lon_cell(at["lon"], cells_per_degree))
+            .join(listed, ["_cell_lat", "_cell_lon"], "left")
+            .withColumn(out, F.array_min(F.filter(away, lambda a: a["km"] <= radius_km))["key"])
+            .drop("_cell_lat", "_cell_lon", "_near"))
+
+
 def points_within_radius(df: DataFrame, refs: DataFrame, radius_km: float, key: str = "icao",
                          lat: str = "lat", lon: str = "lon", cells_per_degree: int = 2,
                          distance_name: str = "distance_km") -> DataFrame:
@@ -142,18 +179,7 @@ def points_within_radius(df: DataFrame, refs: DataFrame, radius_km: float, key:
     touches; a row meets only the points listed for its own cell.  Rows with
     NULL coordinates match nothing.
     """
-    d_lat = math.degrees(radius_km / EARTH_RADIUS_KM)
-    ref_lat = F.col("_ref_lat")
-    expanded = (refs.select(F.col(key).alias("_ref_key"), F.col(lat).alias("_ref_lat"),
-                            F.col(lon).alias("_ref_lon"))
-                .where(ref_lat.isNotNull() & F.col("_ref_lon").isNotNull())
-                .withColumn("_d_lon", lon_reach(ref_lat, d_lat))
-                .withColumn("_cell_lat", F.explode(_cell_range(ref_lat - d_lat, ref_lat + d_lat,
-                                                               cells_per_degree)))
-                .withColumn("_cell_lon", F.explode(lon_cells(F.col("_ref_lon") - F.col("_d_lon"),
-                                                            F.col("_ref_lon") + F.col("_d_lon"),
-                                                            cells_per_degree)))
-                .drop("_d_lon"))
+    expanded = _reachable_cells(refs, radius_km, key, lat, lon, cells_per_degree)
     cells = (df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
              .withColumn("_cell_lat", grid_cell(lat, cells_per_degree))
              .withColumn("_cell_lon", lon_cell(lon, cells_per_degree)))

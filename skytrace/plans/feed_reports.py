@@ -119,6 +119,19 @@ def build_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
                        schema, partition_by=("event_date",))
 
 
+def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation table for analysts: re-sent lines once, values repaired, placeholders NULL.
+
+    Lines that are no snapshot go to a quarantine table beside it, with the reason.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "clean_observations")
+    lines = read_feed_lines(spark, tables_dir)
+    feed.quarantine(lines).write.parquet(f"{run}/quarantine")
+    feed.clean_observations(lines).write.parquet(f"{run}/rows")
+    return spark.read.parquet(f"{run}/rows")
+
+
 _LANDED = T.StructType([T.StructField("received_at", T.TimestampType())]
                        + list(SNAPSHOT_SCHEMA.fields)
                        + [T.StructField("event_time", T.TimestampType())])
@@ -342,6 +355,37 @@ BUILD_OBSERVATIONS_SQL = FEED_OBSERVATIONS_SQL + """
 SELECT flight, lat, lon, alt_baro, category, "timestamp", received_at, CAST("timestamp" AS DATE) AS event_date
 FROM obs"""
 
+_JSON_NUMBER = "'-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?'"
+
+
+def _number_sql(doc: str, path: str) -> str:
+    """A JSON number, or a string that holds one, as DOUBLE."""
+    return (f"(CASE WHEN json_type({doc}, '{path}') IN {_NUM} OR (json_type({doc}, '{path}') = 'VARCHAR' "
+            f"AND regexp_full_match({doc}->>'{path}', {_JSON_NUMBER})) THEN ({doc}->>'{path}')::DOUBLE END)")
+
+
+def _text_sql(path: str) -> str:
+    return f"(CASE WHEN json_type(e, '{path}') = 'VARCHAR' THEN e->>'{path}' END)"
+
+
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH l AS MATERIALIZED (
+  SELECT value::JSON AS doc, min(received_at) AS received_at FROM feed_lines
+  WHERE json_valid(value) AND coalesce(json_type(CASE WHEN json_valid(value) THEN value END, '$.ac'), '') = 'ARRAY'
+  GROUP BY value
+), a AS (
+  SELECT {_number_sql('doc', '$.now')} AS n, received_at, unnest(json_extract(doc, '$.ac[*]')) AS e FROM l
+), r AS (
+  SELECT n, received_at, e, {_number_sql('e', '$.lat')} AS la, {_number_sql('e', '$.lon')} AS lo FROM a WHERE json_type(e) = 'OBJECT'
+), p AS (
+  SELECT *, coalesce(la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180 AND NOT (la = 0 AND lo = 0), false) AS ok FROM r
+)
+SELECT nullif(lower(trim({_text_sql('$.hex')}, ' ')), '') AS hex, nullif(upper(trim({_text_sql('$.flight')}, ' ')), '') AS callsign,
+       CASE WHEN ok THEN la END AS lat, CASE WHEN ok THEN lo END AS lon, {_number_sql('e', '$.alt_baro')} AS alt_ft,
+       coalesce({_text_sql('$.alt_baro')} = 'ground', false) AS on_ground, nullif({_text_sql('$.category')}, '') AS category,
+       make_timestamp(CAST(trunc(CASE WHEN n < 100000000000 THEN n ELSE n / 1000 END) AS BIGINT) * 1000000) AS "timestamp", received_at
+FROM p"""
+
 QUARANTINE_LINES_SQL = """
 SELECT value, received_at,
   CASE WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'not_json_object'

@@ -73,6 +73,26 @@ AREA_SCHEMA = T.StructType([
     T.StructField("lon_max", T.DoubleType(), True),
 ])
 
+RECEIVER_SCHEMA = T.StructType([
+    T.StructField("receiver_id", T.LongType(), True),
+    T.StructField("name", T.StringType(), True),
+    T.StructField("lat", T.DoubleType(), True),
+    T.StructField("lon", T.DoubleType(), True),
+])
+
+# One aircraft transmission as one receiver heard it.
+RECEIVER_REPORT_SCHEMA = T.StructType([
+    T.StructField("receiver_id", T.LongType(), True),
+    T.StructField("hex", T.StringType(), True),
+    T.StructField("flight", T.StringType(), True),
+    T.StructField("lat", T.DoubleType(), True),
+    T.StructField("lon", T.DoubleType(), True),
+    T.StructField("alt_baro", T.DoubleType(), True),
+    T.StructField("category", T.StringType(), True),
+    T.StructField("rssi", T.DoubleType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+])
+
 # Spanish display names of the five aircraft fields (lower-case, without
 # accents), in output order.
 DISPLAY_NAMES: dict[str, str] = {

@@ -16,6 +16,8 @@ from skytrace.schema import (
     AREA_SCHEMA,
     FEED_LINE_SCHEMA,
     POSITION_SCHEMA,
+    RECEIVER_REPORT_SCHEMA,
+    RECEIVER_SCHEMA,
     SNAPSHOT_SCHEMA,
 )
 from skytrace.session import table_path
@@ -26,6 +28,8 @@ SCHEMAS: dict[str, StructType] = {
     "positions": POSITION_SCHEMA,
     "airports": AIRPORT_SCHEMA,
     "areas": AREA_SCHEMA,
+    "receivers": RECEIVER_SCHEMA,
+    "receiver_reports": RECEIVER_REPORT_SCHEMA,
 }
 
 
@@ -87,3 +91,11 @@ def read_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "areas")
+
+
+def read_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "receivers")
+
+
+def read_receiver_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "receiver_reports")

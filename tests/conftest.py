@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
-TABLES = ("feed_lines", "snapshots", "positions", "airports", "areas")
+TABLES = ("feed_lines", "snapshots", "positions", "airports", "areas", "receivers", "receiver_reports")
 
 
 def data_root() -> str:
