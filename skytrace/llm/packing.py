@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.tokens import SLICE_BYTES, TextEncoder, id_bytes, with_end
+from skytrace.llm.tokens import SLICE_BYTES, text_encoder, id_bytes, with_end
 from skytrace.llm.words import text_array, text_slices
 
 
@@ -106,7 +106,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
     columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = TextEncoder(tokenizer), TaskContext.get().partitionId() << 32
+        encoder, sequence = text_encoder(tokenizer), TaskContext.get().partitionId() << 32
         # Pieces of the sequence left open by the window before: owner, start in it, its size, ids.
         rest: list[tuple[int | None, int, int, np.ndarray]] = []
 

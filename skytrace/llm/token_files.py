@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.store import create, open_at, spread
-from skytrace.llm.tokens import SLICE_BYTES, TextEncoder, id_bytes, with_end
+from skytrace.llm.tokens import SLICE_BYTES, text_encoder, id_bytes, with_end
 from skytrace.llm.words import text_array, text_slices
 
 MAGIC = b"TOKENS01"
@@ -95,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         for batch in batches:
             for first, texts in text_slices(text_array(batch.column(1)), SLICE_BYTES):
                 if out is None:
-                    encoder, (path, out) = TextEncoder(tokenizer), create(folder, ".tokens")
+                    encoder, (path, out) = text_encoder(tokenizer), create(folder, ".tokens")
                 ids, lengths = with_end(*encoder.encode(texts), end_id)
                 block, sizes = pack_block(ids, lengths, batch.column(0).slice(first, len(texts)).to_numpy())
                 out.write(block)

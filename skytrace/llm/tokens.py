@@ -3,13 +3,14 @@
 Splitting and normalizing text costs a tokenizer far more than the merges, and
 a corpus repeats its words.  Tokenizers whose pieces never reach across a space
 (byte-level ones and those that drop white space) give a word the same ids
-wherever it stands, so each distinct word of a batch is encoded once.
+wherever it stands, so each distinct word is encoded once.  Many words go to the
+tokenizer as one text, parted by a mark that it gives an id of its own.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +18,95 @@ import pyarrow.compute as pc
 
 
 #: Text that is encoded at once: the more, the more of its words repeat.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 8_000_000
 
-#: Words that this process has encoded, by tokenizer file, for the tasks that it runs later.
-_KNOWN: dict[str, dict[str, bytes]] = {}
-MOST_KNOWN = 400_000
+#: Words whose ids a process keeps for the tasks that it runs later, and how many go to the tokenizer as one text.
+MOST_KNOWN, TOGETHER = 200_000, 2_000
+
+#: Marks to part words with, and words that try them out.
+_MARKS = ("\n", " \x01 ")
+_PROBES = [" a", "b", " !", "'s", " 12", "é", " don't", "...", " (x)", "7"]
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file, one per process."""
+    return TextEncoder(path)
 
 
 class TextEncoder:
-    """Encodes whole texts; a special token's name inside a text is ordinary text."""
+    """Encodes whole texts as the tokenizer does, without adding special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known = _KNOWN.setdefault(path, {})
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        new = [t for t in texts if t not in self._known]
-        found = {}
-        for k in range(0, len(new), 20_000):
-            part = new[k: k + 20_000]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            found.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
-        out = [self._known.get(t) or found.get(t, b"") for t in texts]
-        room = MOST_KNOWN - len(self._known)
-        self._known.update((t, found[t]) for t in new[:max(0, room)] if len(t) < 40)
-        return out
+        self._mark = next((m for m in _MARKS if self._parts(m)), None)
+        self._words = pa.array([], pa.string())
+        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _parts(self, mark: str) -> bool:
+        """Whether words parted by ``mark`` get the ids that they have alone, and the mark one of its own."""
+        alone = self._plain(_PROBES)
+        between = self._plain([mark])[0]
+        wanted = np.concatenate([np.append(ids, between) for ids in alone])[:-1]
+        return len(between) == 1 and np.array_equal(self._plain([mark.join(_PROBES)])[0], wanted)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, lengths) of texts, each encoded on its own."""
+        found = [ids for k in range(0, len(texts), 10_000) for ids in self._plain(texts[k: k + 10_000])]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, lengths) of words without white space but for a space at the front and single line ends inside."""
+        if self._mark is None or not len(words):
+            return self._encode(words.to_pylist())
+        mark = self._plain([self._mark])[0][0]
+        inside = pc.count_substring(words, self._mark.strip(" ")).to_numpy(zero_copy_only=False)
+        words = words.to_pylist()
+        parts = [slice(k, k + TOGETHER) for k in range(0, len(words), TOGETHER)]
+        ids, lengths = [], []
+        for part, found in zip(parts, self._plain([self._mark.join(words[p]) for p in parts])):
+            marks, upto = np.flatnonzero(found == mark), np.cumsum(inside[part] + 1)
+            if len(marks) == upto[-1] - 1:
+                cuts = marks[upto[:-1] - 1]
+                ids.append(np.delete(found, cuts))
+                lengths.append(np.diff(np.concatenate([[-1], cuts, [len(found)]])) - 1)
+            else:
+                found, sizes = self._encode(words[part])
+                ids.append(found)
+                lengths.append(sizes)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(pool, begins, sizes): where each distinct word's ids lie in a pool of ids."""
+        place = pc.index_in(pieces, self._words)
+        new = pieces.filter(place.is_null())
+        lines = pc.replace_substring_regex(new, r"([^\s\pZ\pC])\n([^\s\pZ\pC])", r"\1\2")
+        spaced = pc.match_substring_regex(new, r"^[\s\pZ\pC]")
+        odd = pc.or_(pc.match_substring_regex(lines, r"(?s).[\s\pZ\pC]"), pc.and_not(spaced, pc.starts_with(new, " ")))
+        words, others = new.filter(pc.invert(odd)), new.filter(odd)
+        (a, n), (b, m) = self._encode_words(words), self._encode(others.to_pylist())
+        if len(self._words) < MOST_KNOWN:
+            self._words = pa.concat_arrays([self._words, words])
+            self._ids = np.concatenate([self._ids, a])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(n)])
+            kept, a, n = len(words), a[:0], n[:0]
+        else:
+            kept = 0
+        pool = np.concatenate([self._ids, a, b])
+        ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate([n, m]))])
+        at = place.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        known = len(self._words)
+        first = known - kept if kept else known
+        fresh, is_odd = np.flatnonzero(at < 0), odd.to_numpy(zero_copy_only=False)
+        at[fresh[~is_odd]] = first + np.arange(len(words))
+        at[fresh[is_odd]] = len(ends) - 1 - len(others) + np.arange(len(others))
+        return pool, ends[at], ends[at + 1] - ends[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, lengths): the ids of all texts one after the other, and how many each has."""
@@ -54,7 +115,7 @@ class TextEncoder:
         parts = pc.split_pattern(texts, " ")
         coded = parts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         starts = np.cumsum(counts) - counts
 
@@ -64,29 +125,26 @@ class TextEncoder:
         used = np.zeros(2 * len(words), bool)
         used[keys] = True
         kinds = np.flatnonzero(used)
-        found = self._encode([" " + words[k >> 1] if k & 1 else words[k >> 1] for k in kinds.tolist()])
+        before = pa.array(["", " "]).take(pa.array(kinds & 1))
+        pool, begins, sizes = self._pieces(pc.binary_join_element_wise(before, words.take(pa.array(kinds >> 1)), ""))
+        place = np.zeros(2 * len(words), np.int64)
+        place[kinds] = np.arange(len(kinds))
+        place = place[keys]
+        begins, lengths = begins[place], sizes[place]
 
         # Longer runs of white space are merged across the spaces: such texts are encoded whole.
-        opens = np.array([not w or w[0].isspace() for w in words])
-        closes = np.array([not w or w[-1].isspace() for w in words])
-        joined = opens[codes] & np.roll(closes[codes], 1)
+        space = lambda pattern: pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        joined = space(r"^(?:$|[\s\pZ\pC])")[codes] & np.roll(space(r"(?:^|[\s\pZ\pC])$")[codes], 1)
         joined[starts] = False
         whole = np.unique(np.searchsorted(starts, np.flatnonzero(joined), side="right") - 1)
-        found += self._encode(texts.take(pa.array(whole)).to_pylist())
-
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        pool = np.frombuffer(b"".join(found), np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        place = np.zeros(2 * len(words), np.int64)
-        place[kinds] = np.arange(len(kinds))
-        place = place[keys]
-        lengths = sizes[place]
-        for k, text in enumerate(whole.tolist()):
-            at = starts[text]
-            lengths[at: at + counts[text]] = 0
-            place[at], lengths[at] = len(kinds) + k, sizes[len(kinds) + k]
+        if len(whole):
+            ids, sizes = self._encode(texts.take(pa.array(whole)).to_pylist())
+            inside = np.repeat(np.isin(np.arange(len(texts)), whole), counts)
+            lengths[inside] = 0
+            begins[starts[whole]], lengths[starts[whole]] = len(pool) + np.cumsum(sizes) - sizes, sizes
+            pool = np.concatenate([pool, ids])
         ends = np.cumsum(lengths)
-        ids = pool[np.arange(ends[-1]) + np.repeat(begins[place] - ends + lengths, lengths)]
+        ids = pool[np.arange(ends[-1]) + np.repeat(begins - ends + lengths, lengths)]
         return ids, np.add.reduceat(lengths, starts)
 
 
