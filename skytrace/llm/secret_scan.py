@@ -28,10 +28,11 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Strings that hold a digit or change from lower to upper case.
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{20,}")
 #: Digests in hexadecimal, UUIDs, plain numbers with separators, and words joined by separators.
 _KNOWN = re.compile(r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-                    r"|[0-9+/_=-]+|(?:(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)[/_=+-]+)+(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)?)")
+                    r"|[0-9+/_=-]+|(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[/_=+-]++)++(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?)")
 
 
 def load_vocabulary(path: str):
