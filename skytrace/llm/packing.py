@@ -99,9 +99,9 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
     Every text is encoded whole and ends in ``end_id``; its last ``loss_share``
     of tokens bear loss.  ``start`` is the piece's place in its text, ``offset``
     its place in the sequence, ``ids`` little-endian unsigned 32-bit integers.
-    Pieces lie in a sequence without gaps.  With ``cut`` the remainder of each
-    task is cut into sequences whose lengths are powers of two, which need no
-    padding.  A NULL text is empty and has ``end_id`` alone.  Repeated rows and
+    Pieces lie in a sequence without gaps.  With ``cut`` a sequence that is not
+    full, as it holds the most segments or is a task's last, is cut into
+    sequences whose lengths are powers of two, which need no padding.  A NULL text is empty and has ``end_id`` alone.  Repeated rows and
     NULL ids are packed like others; an empty table gives no rows; other
     columns are ignored.
     """
@@ -110,6 +110,9 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
         # Pieces of the sequence left open by the window before: owner, start in it, its size, ids.
         rest: list[tuple[int | None, int, int, np.ndarray]] = []
 
+        def closed(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+            return split_short(pieces) if cut and sum(p[2] for p in pieces) < limits.tokens else [pieces]
+
         def rows(sequences, owners, starts, totals, ids, begins):
             nonlocal sequence
             flat = [(k, s, n, sequence + q) for q, pieces in enumerate(sequences) for k, s, n in pieces]
@@ -137,6 +140,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
                 losses = np.minimum(sizes, np.ceil(totals * loss_share).astype(np.int64))
                 sequences = fill_sequences(sizes, losses, limits, cut)
                 last = sequences.pop()
+                sequences = [part for whole in sequences for part in closed(whole)]
                 rest = [(owners[k].as_py(), int(starts[k]) + s, int(totals[k]), ids[begins[k] + s: begins[k] + s + n])
                         for k, s, n in last]
                 if sequences:
@@ -144,8 +148,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Li
         if rest:
             sizes = np.array([len(r[3]) for r in rest], np.int64)
             pieces = [(k, 0, int(n)) for k, n in enumerate(sizes)]
-            short = cut and sizes.sum() < limits.tokens
-            yield rows(split_short(pieces) if short else [pieces], pa.array([r[0] for r in rest], pa.int64()),
+            yield rows(closed(pieces), pa.array([r[0] for r in rest], pa.int64()),
                        np.array([r[1] for r in rest]), np.array([r[2] for r in rest]),
                        np.concatenate([r[3] for r in rest]), np.cumsum(sizes) - sizes)
 
