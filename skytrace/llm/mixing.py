@@ -1,11 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The words of the mix are dealt singly, so that the smallest source gets its part.
-Each source gets the words of the highest quotients target / (words + 1/2), and
-divides them among its shards by size in the same way.  A shard lays its
-documents in a seeded order and takes its words one after the other from a
-seeded place, starting over at the end, so that all but two documents of a shard
-are taken whole.
+The mix consists of blocks of equally many words, which go to the sources with the
+highest quotients target / (blocks + 1/2); one block of each source is cut or
+filled up, so that the smallest source gets its part too.  A source divides its
+blocks among its shards by size in the same way.  A shard lays its documents in a
+seeded order and takes its blocks one after the other from a seeded one,
+starting over at the end, so that all but two documents of a shard are taken whole.
 """
 
 from __future__ import annotations
@@ -28,24 +28,27 @@ _WORD = re.compile(WORD)
 def apportion(weights: np.ndarray, seats: int) -> np.ndarray:
     """Integer quotas that sum to ``seats``, by highest quotients weight / (quota + 1/2); ties to the first."""
     weights = np.asarray(weights, float)
-    quotas = np.zeros(len(weights), np.int64)
     if seats <= 0 or weights.sum() <= 0:
-        return quotas
-    # Within half a seat of the exact share each, so few steps are left either way.
-    quotas = np.maximum(0, np.floor(weights / weights.sum() * seats - 0.5)).astype(np.int64)
-    while quotas.sum() < seats:
-        quotas[np.argmax(weights / (quotas + 0.5))] += 1
-    while True:
-        gain = weights / (quotas + 0.5)
-        loss = np.where(quotas > 0, weights / np.maximum(quotas - 0.5, 0.5), np.inf)
-        up, down = int(np.argmax(gain)), int(np.argmin(loss))
-        if quotas.sum() > seats:
-            quotas[down] -= 1
-        elif gain[up] > loss[down]:
-            quotas[up] += 1
-            quotas[down] -= 1
-        else:
-            return quotas
+        return np.zeros(len(weights), np.int64)
+    # The quotients above some level are as many as the seats: halve the range of levels until it is found.
+    at = lambda rate: np.floor(weights * rate + 0.5).astype(np.int64)
+    low, high = 0.0, 2 * (seats + len(weights)) / weights.sum()
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if at(middle).sum() <= seats else (low, middle)
+    quotas = at(low)
+    # What is left are equal quotients.
+    waiting = np.divide(quotas + 0.5, weights, out=np.full(len(weights), np.inf), where=weights > 0)
+    quotas[np.argsort(waiting, kind="stable")[: seats - quotas.sum()]] += 1
+    return quotas
+
+
+def block_quotas(weights: np.ndarray, words: int, block: int) -> np.ndarray:
+    """Word quotas that sum to ``words``: whole blocks by :func:`apportion`, and what is below one to the heaviest part."""
+    weights = np.asarray(weights, float)
+    quotas = apportion(weights, words // block) * block
+    if len(weights):
+        quotas[np.argmax(weights)] += words - quotas.sum()
+    return quotas
 
 
 def source_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
@@ -92,7 +95,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
     sources = sources.sort_values("source", key=lambda s: s.map(lambda x: (x is None, (x or "").encode("utf-32-be"))))
     turn = np.resize(np.array(weights, float), len(sources))
     sources["target"] = source_targets(sources["size"], turn, share * sources["size"].sum(), most)
-    sources["quota"] = apportion(sources["target"], round(sources["target"].sum()))
+    # Blocks go to the highest quotients; then each source's last block is cut or filled up to its target.
+    blocks = apportion(sources["target"], round(sources["target"].sum() / block_words))
+    rest = np.round(sources["target"] - blocks * block_words).astype(np.int64)
+    sources["quota"] = blocks * block_words + rest
     sources["shards"] = -(-sources["documents"] // shard_documents)
     plan = spark.createDataFrame(
         [(s, int(z), float(t), int(q), int(n)) for s, z, _, t, q, n in sources.itertuples(index=False)],
@@ -105,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), share:
 
     def quotas(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")
-        shards["quota"] = apportion(shards["words"], int(shards["source_quota"].iloc[0]))
+        shards["quota"] = block_quotas(shards["words"], int(shards["source_quota"].iloc[0]), block_words)
         return shards[["source", "shard", "words", "quota"]]
 
     shards = (rows.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
@@ -145,11 +151,12 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col:
     """The mixed rows of ``docs``: each document once per round, then the part of it that the mix takes besides.
 
     ``mix`` is the result of ``mix_sources`` for the same rows.  The columns
-    stay; ids repeat where a document is taken more than once.
+    stay, whatever their names; ids repeat where a document is taken more than once.
     """
-    rows = docs.join(mix.where("taken > 0").select(id_col, "first_word", "part_words", "rounds"), id_col)
-    rows = rows.select(*docs.columns, "first_word", "part_words", "rounds")
     names = docs.columns
+    fields = [f"{'_' * max(map(len, names))}{c}" for c in ("first_word", "part_words", "rounds")]  # longer than any column's name
+    mix = mix.where("taken > 0").select(id_col, *(F.col(c.lstrip("_")).alias(c) for c in fields))
+    rows = docs.join(mix, id_col).select(*(F.col(f"`{c}`") for c in names), *fields)
     place, width = names.index(text_col), len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
