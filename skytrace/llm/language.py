@@ -145,11 +145,14 @@ def train(texts: list[str], labels: list[str], units: int = 8, run: int = 96, st
 
 
 def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-             per_language: int = 1500, excerpt: int = 1000, **options) -> LanguageModel:
+             per_language: int = 1500, excerpt: int = 1000, gibberish: bool = False, **options) -> LanguageModel:
     """Fit a model on up to ``per_language`` excerpts of each language, one from a seeded place of each chosen text.
 
-    The bound keeps training in the driver's memory.  Rows without a language
-    or text are left out; a table without labelled texts raises ValueError.
+    The bound keeps training in the driver's memory; an excerpt is as good as
+    its text, as each step reads a run of under 100 bytes from it.  Rows without
+    a language or text are left out; a table without labelled texts gives a
+    model without languages.  With ``gibberish`` the model also learns made-up
+    strings of random letters as language ``und``.
     """
     pick = F.xxhash64(F.col(id_col), F.lit(3))
     place = F.pmod(F.xxhash64(F.col(id_col), F.lit(4)), F.greatest(F.length(text_col) - excerpt, F.lit(1))) + 1
@@ -162,8 +165,24 @@ def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text")))
             .where(F.col("n") <= per_language).orderBy("lang", "n").collect())
     if not rows:
-        raise ValueError("no labelled texts to learn from")
-    return train([r.text for r in rows], [r.lang for r in rows], **options)
+        return LanguageModel([], {}, 1)
+    noise = random_strings(per_language, excerpt) if gibberish else []
+    return train([r.text for r in rows] + noise, [r.lang for r in rows] + [UNKNOWN] * len(noise), **options)
+
+
+def random_strings(count: int, length: int, seed: int = 6) -> list[str]:
+    """Made-up texts of random letters and digits, each from its own part of the alphabets."""
+    random = np.random.default_rng(seed)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+                 *("".join(map(chr, range(a, b))) for a, b in ((0x3B1, 0x3CA), (0x430, 0x450), (0x5D0, 0x5EB), (0x627, 0x64B), (0x4E00, 0x5E00)))]
+    texts = []
+    for k in range(count):
+        letters = np.array(list(alphabets[max(0, k % 12 - 5)]))
+        letters = letters[random.permutation(len(letters))[: random.integers(8, len(letters) + 1)]]
+        text = random.choice(letters, length)
+        text[random.random(length) < 1 / random.integers(4, 30)] = " "
+        texts.append("".join(text))
+    return texts
 
 
 def probabilities(model: LanguageModel, texts: pa.Array, most_runs: int = 4096) -> np.ndarray:
@@ -193,11 +212,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text
                     score_col: str = "score") -> DataFrame:
     """``docs`` with the predicted language of each whole text and its probability, in place of columns so named.
 
-    A text that is NULL or has no letter is ``und`` with score 0.  Rows are
+    A text that is NULL or has no letter is ``und`` with score 0, and so is any under a model without languages.  Rows are
     judged one by one by their text alone; repeated rows get equal results.  An
     empty table gives no rows.
     """
     docs = docs.drop(lang_col, score_col)
+    if not model.languages:
+        return docs.withColumn(lang_col, F.lit(UNKNOWN)).withColumn(score_col, F.lit(0.0))
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
