@@ -29,7 +29,10 @@ def text_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, texts) pieces of at most ``most`` bytes; a longer single text is its own piece."""
+    """(first row, texts) pieces of at most ``most`` bytes; a longer single text is its own piece.
+
+    Workers serve many tasks, so memory that a batch no longer needs goes back at its end.
+    """
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     at = 0
@@ -38,6 +41,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield at, texts.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def _translated(texts: pa.Array, table: bytes) -> pa.Array:
