@@ -3,8 +3,10 @@
 ``STAGES`` lists the steps in order.  Each takes (spark, documents, tables_dir)
 and returns what is left of the documents, with the same columns; the last
 returns the packed pieces.  The first also numbers the rows: document ids may
-repeat or be NULL, so later steps tell rows apart by ``row_id``.  ``run`` applies them to the ``documents`` table and
-stores each step's result for the next, so a lost executor repeats one step.
+repeat or be NULL, so later steps tell rows apart by ``_row_id``, which replaces a
+column of that name; all other columns stay as they are.  ``run`` applies them to
+the ``documents`` table and stores each step's result for the next, so a lost
+executor repeats one step.
 """
 
 from __future__ import annotations
@@ -19,23 +21,26 @@ from skytrace.llm.queries import held_out, pack_documents, tokenizer_file
 from skytrace.llm.secret_scan import redact_secrets
 from skytrace.session import new_run_dir, table_path
 
+ROW = "_row_id"
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in a language, each with a unique ``row_id``; those without a letter go."""
+    """Documents written in a language, each with a unique ``_row_id``; those without a letter and random strings go."""
     labelled = docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
-    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     if labelled.where("lang is not null and length(text) > 0").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    model = train_on(labelled)
-    return label_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    model = train_on(labelled, gibberish=True)
+    judged = label_languages(docs, model, lang_col="_language", score_col="_language_score")
+    return judged.where(F.col("_language") != UNKNOWN).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, one row with the smallest id; NULL comes last."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
-    kept = (ngram_groups(docs, id_col="row_id").join(docs.select("row_id", "doc_id"), "row_id")
-            .groupBy("component_id").agg(first.alias("row_id")))
-    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = (ngram_groups(docs, id_col=ROW).join(docs.select(ROW, "doc_id"), ROW)
+            .groupBy("component_id").agg(first.alias(ROW)))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, as often as it takes them."""
-    return _counted(take_mix(docs, mix_sources(docs, id_col="row_id"), id_col="row_id"))
+    return _counted(take_mix(docs, mix_sources(docs, id_col=ROW), id_col=ROW))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
