@@ -15,13 +15,16 @@ that gives all of them the same length.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.llm.store import create, open_at
 from skytrace.llm.vectors import matrix, usable_vectors
 from skytrace.session import new_run_dir
 
@@ -132,7 +135,7 @@ def members(kinds: np.ndarray, bounds: np.ndarray, most: int | None = None) -> t
 
 
 def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 4000, degree: int = 32,
-                    beam: int = 96, query_rows: int = 500, id_col: str = "vec_id",
+                    beam: int = 96, query_rows: int = 1000, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, id_col, score): each query's ``k`` largest inner products among the other rows found.
 
@@ -144,7 +147,8 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
     empty table or query set gives no rows; other columns are ignored.
 
     Every row is indexed in a shard of about ``shard_rows``; queries visit all
-    shards of their length in blocks of about ``query_rows``.
+    shards of their length in blocks of about ``query_rows``.  Of query rows that
+    share an id, the one with the smallest vector counts.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "neighbours")
@@ -170,53 +174,68 @@ def nearest_vectors(df: DataFrame, queries: DataFrame, k: int = 20, shard_rows:
         points = np.column_stack([vectors, rest]).astype(np.float32)
         order, first, shared = spots(points)
         edges, start = build_graph(points[first], degree)
-        row = {"ids": ids, "copies": copies, "vectors": vectors, "alike": order, "shared": shared,
-               "points": points[first], "edges": edges.astype(np.int32)}
-        return pa.table({"length": group.column("length")[:1], "shard": group.column("shard")[:1], "start": [start],
-                         **{name: [values.tobytes()] for name, values in row.items()}})
+        path, out = create(f"{folder}/graphs", ".graph")
+        with out:
+            pickle.dump({"start": start, "ids": ids, "copies": copies, "vectors": vectors, "alike": order, "shared": shared,
+                         "points": points[first], "edges": edges.astype(np.int32)}, out)
+        return pa.table({"length": group.column("length")[:1], "shard": group.column("shard")[:1], "path": [path]})
 
     (rows.join(lengths, "length").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards"))).groupBy("length", "shard")
-     .applyInArrow(index, "length int, shard long, start long, ids binary, copies binary, vectors binary, alike binary, "
-                          "shared binary, points binary, edges binary")
-     .write.parquet(f"{folder}/index"))
-    asked = usable_vectors(queries, id_col, vector_col)
+     .applyInArrow(index, "length int, shard long, path string").write.parquet(f"{folder}/index"))
+    listed = spark.read.parquet(f"{folder}/index").inputFiles()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = pa.Table.from_batches(batches, asked_schema)
+        lengths = asking.column("length").to_numpy()
+        for length in np.unique(lengths).tolist():
+            some = asking.filter(pa.array(lengths == length))
+            asked_ids, wanted = some.column("id").to_numpy(), matrix(some.column("vector"))
+            best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            for file in listed:
+                with open_at(file) as manifest:
+                    graphs = pq.read_table(manifest, columns=["length", "path"]).to_pylist()
+                for path in sorted(g["path"] for g in graphs if g["length"] == length):
+                    with open_at(path) as stored:
+                        found = _search_shard(pickle.load(stored), asked_ids, wanted, beam, k)
+                    q, ids, score = (np.concatenate(pair) for pair in zip(best, found))
+                    order = np.lexsort((ids, -score, q))
+                    q, ids, score = q[order], ids[order], score[order]
+                    top = np.arange(len(q)) - np.searchsorted(q, q) < k
+                    best = q[top], ids[top], score[top]
+            q, ids, score = best
+            rank = np.arange(len(q)) - np.searchsorted(q, q) + 1
+            yield pa.record_batch([pa.array(asked_ids[q]), pa.array(rank.astype(np.int32)), pa.array(ids), pa.array(score)],
+                                  names=["query_id", "rank", id_col, "score"])
+
+    asked = (usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min(F.struct("length", "vector")).alias("least"))
+             .select("id", "least.length", "least.vector"))
+    asked_schema = pa.schema([("id", pa.int64()), ("length", pa.int32()), ("vector", pa.list_(pa.float64()))])
+    asked = asked.select(F.col("id").cast("long"), F.col("length").cast("int"), F.col("vector").cast("array<double>"))
     blocks = max(1, -(-asked.count() // query_rows))
-    asked = (asked.join(lengths, "length").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))))
-
-    def search(asking: pa.Table, graph: pa.Table) -> pa.Table:
-        names = ["query_id", "id", "score"]
-        if not asking.num_rows or not graph.num_rows:
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
-        read = lambda name, kind: np.frombuffer(graph.column(name)[0].as_py(), kind)
-        ids, copies, alike, shared = (read(name, np.int64) for name in ("ids", "copies", "alike", "shared"))
-        vectors = read("vectors", float).reshape(len(copies) - 1, -1)
-        points = read("points", np.float32).reshape(len(shared) - 1, -1)
-        edges = read("edges", np.int32).reshape(len(points), -1).astype(np.int64)
-        wanted, asked_ids = matrix(asking.column("vector")), asking.column("id").to_numpy()
-        found, _ = beam_search(points, edges, graph.column("start")[0].as_py(),
-                               np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32), beam + k)
-        q, place = np.nonzero(found >= 0)
-        at, hit = members(found[q, place], shared)
-        q, hit = q[at], alike[hit]
-        score = np.einsum("ij,ij->i", wanted[q], vectors[hit])
-        # Copies have equal scores and go by id, so no more than k of them and the query itself can count.
-        at, hit = members(hit, copies, k + 1)
-        q, score = q[at], score[at]
-        other = ids[hit] != asked_ids[q]
-        q, hit, score = q[other], hit[other], score[other]
-        order = np.lexsort((ids[hit], -score, q))
-        q, hit, score = q[order], hit[order], score[order]
-        first = np.searchsorted(q, q)
-        best = np.arange(len(q)) - first < 2 * k
-        return pa.table([asked_ids[q[best]], ids[hit[best]], score[best]], names=names)
-
-    # One copy of a shard's index for each block of queries, so that neither has to fit in a task with all the other.
-    graphs = (spark.read.parquet(f"{folder}/index")
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-    key = ["length", "shard", "block"]
-    found = (asked.groupBy(*key).cogroup(graphs.groupBy(*key))
-             .applyInArrow(search, "query_id long, id long, score double").dropDuplicates(["query_id", "id"]))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    return (asked.repartition(blocks)
+            .mapInArrow(search, f"query_id long, rank int, `{id_col}` long, score double"))
+
+
+def _search_shard(graph: dict, asked_ids: np.ndarray, wanted: np.ndarray, beam: int,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place of the query, id, inner product) of each query's best ``k`` rows found in one shard."""
+    ids, copies, alike, shared = (graph[name] for name in ("ids", "copies", "alike", "shared"))
+    found, _ = beam_search(graph["points"], graph["edges"].astype(np.int64), graph["start"],
+                           np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32), beam + k)
+    q, place = np.nonzero(found >= 0)
+    at, hit = members(found[q, place], shared)
+    q, hit = q[at], alike[hit]
+    score = np.einsum("ij,ij->i", wanted[q], graph["vectors"][hit])
+    # Copies have equal scores and go by id, so no more than k of them and the query itself can count.
+    at, hit = members(hit, copies, k + 1)
+    q, score = q[at], score[at]
+    other = ids[hit] != asked_ids[q]
+    q, hit, score = q[other], hit[other], score[other]
+    order = np.lexsort((ids[hit], -score, q))
+    q, hit, score = q[order], ids[hit[order]], score[order]
+    # A row repeated under one id with different vectors is one result.
+    _, once = np.unique(np.stack([q, hit]), axis=1, return_index=True)
+    once.sort()
+    q, hit, score = q[once], hit[once], score[once]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], hit[best], score[best]
