@@ -16,6 +16,7 @@ to be in the same group, so the groups are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,18 +25,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.llm.store import shuffles_freed
+from skytrace.llm.store import shuffles_freed, stored
 from skytrace.llm.words import shingle_sets, text_array, text_slices
 from skytrace.operators.graph import connected_components
 from skytrace.session import new_run_dir, work_dir
 
 FRAGMENT_BITS = 2
 
-
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written to the shared run folder and read back, which cuts its lineage."""
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+#: How much meets in one place; these bound a task's memory, not the results: pairs, rows, classes of an n-gram, comparisons.
+PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 500_000, 1_000, 3_000_000
+SPOTS = 1 << 18
 
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list, list[np.ndarray], np.ndarray]]:
@@ -120,21 +119,109 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _pairs(met: DataFrame, folder: str, name: str) -> DataFrame:
-    """The (class, other) rows as distinct (a, b) with a < b, stored."""
-    pairs = met.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
-    return _stored(pairs.distinct(), folder, f"pairs-{name}")
-
-
-def _linked(pairs: DataFrame, parts: DataFrame, sizes: DataFrame, percent: int, folder: str, name: str) -> DataFrame:
-    """Of the class pairs (a, b), those whose overlap, summed over the fragments, is large enough; stored."""
-    left = parts.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("ga"))
-    right = parts.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("gb"))
-    shared = (pairs.join(left, "a").join(right, ["b", "fragment"])
-              .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("ga", "gb"))).alias("both")))
-    linked = (shared.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-              .where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both")))
-              .select("a", "b"))
-    return _stored(linked, folder, f"links-{name}")
+    """The (class, other) rows with their sizes x and y as distinct (a, b, na, nb) with a < b, stored."""
+    one, two = F.struct(F.col("class").alias("c"), F.col("x").alias("n")), F.struct(F.col("other").alias("c"), F.col("y").alias("n"))
+    a, b = F.least(one, two), F.greatest(one, two)
+    return stored(met.select(a["c"].alias("a"), b["c"].alias("b"), a["n"].alias("na"), b["n"].alias("nb")).distinct(),
+                  f"{folder}/pairs-{name}")
+
+
+def _overlaps(sent: pa.Table, pairs: pa.Table) -> pa.Table:
+    """(a, b, both) for the pairs: how many n-grams the two classes share, each class being a sorted list in ``sent``."""
+    if not len(sent) or not len(pairs):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "both": pa.array([], pa.int64())})
+    sent = sent.sort_by("class").combine_chunks()
+    classes, grams = sent["class"].to_numpy(), sent["grams"].combine_chunks()
+    sizes = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, codes = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+    width = int(codes.max()) + 1
+    owner = np.repeat(np.arange(len(classes)), sizes)
+    keys = np.sort(owner * width + codes)
+    begins = np.cumsum(sizes) - sizes
+    a, b = pairs["a"].to_numpy(), pairs["b"].to_numpy()
+    # A class without n-grams in this fragment was not sent.
+    x, y = (np.minimum(np.searchsorted(classes, c), len(classes) - 1) for c in (a, b))
+    known = (classes[x] == a) & (classes[y] == b)
+    a, b, x, y = a[known], b[known], x[known], y[known]
+    less, more = np.where(sizes[x] <= sizes[y], x, y), np.where(sizes[x] <= sizes[y], y, x)
+    both, upto, at = np.zeros(len(a), np.int64), np.cumsum(sizes[less]), 0
+    while at < len(a):
+        to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + COMPARED_AT_ONCE, side="right")))
+        many = sizes[less[at:to]]
+        pair = np.repeat(np.arange(at, to), many)
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many) + begins[less[pair]]
+        wanted = keys[place] - less[pair] * width + more[pair] * width
+        hit = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+        both[at:to] = np.bincount(pair[hit] - at, minlength=to - at)
+        at = to
+    return pa.table({"a": a, "b": b, "both": both})
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str, name: str) -> DataFrame:
+    """Of the class pairs, those whose overlap, summed over the fragments, is large enough; stored.
+
+    Classes are dealt into buckets, and the pairs of two buckets are compared
+    in one place: a class is sent once per bucket that it has partners in, not
+    once per partner.
+    """
+    buckets = math.ceil(math.sqrt(pairs.count() / PAIRS_TOGETHER)) or 1
+    bucket = lambda c: F.pmod(F.xxhash64(c, F.lit(5)), F.lit(buckets))
+    pairs = pairs.withColumn("left", bucket("a")).withColumn("right", bucket("b"))
+    side = lambda c: F.struct(F.col(c).alias("class"), "left", "right")
+    wanted = pairs.select(F.inline(F.array(side("a"), side("b")))).distinct()
+    # Most classes without partners are left out before the shuffle, by a table of at most SPOTS rows.
+    spot = F.pmod("class", F.lit(SPOTS)).alias("spot")
+    some = _fragments(docs, n).withColumn("spot", spot).join(F.broadcast(wanted.select(spot).distinct()), "spot", "left_semi")
+    sent = some.drop("spot").repartition("class").dropDuplicates(["class", "fragment"]).join(wanted, "class")
+    key = ["fragment", "left", "right"]
+    asked = pairs.select("a", "b", "left", "right", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))).alias("fragment"))
+    shared = (sent.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_overlaps, "a long, b long, both long")
+              .groupBy("a", "b").agg(F.sum("both").alias("both")))
+    linked = (pairs.join(shared, ["a", "b"])
+              .where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b"))
+    return stored(linked, f"{folder}/links-{name}")
+
+
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """(class, other, count, x, y): classes of different groups that share prefix n-grams, how many, and their sizes.
+
+    N-grams are counted range by range of the order.  The classes of a frequent
+    n-gram are dealt into parts, and two parts at a time meet.
+    """
+    ranges = max(1, round(placed.count() / ROWS_TOGETHER))
+    parts = F.ceil(F.count("*").over(Window.partitionBy("gram")) / MEET_TOGETHER)
+    part = F.pmod(F.xxhash64("class", F.lit(9)), F.col("parts"))
+    rows = (placed.withColumn("parts", parts).withColumn("part", part)
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("cell", F.xxhash64("gram", F.least("part", "with"), F.greatest("part", "with"))))
+
+    def count(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cell")
+        cell, owner, place, group, size, part, other = (rows[c].to_numpy() for c in
+                                                        ("cell", "class", "place", "group", "size", "part", "with"))
+        place, (classes, first, owner) = place.astype(np.int64), np.unique(owner, return_index=True, return_inverse=True)
+        starts = np.searchsorted(cell, cell)
+        many = np.searchsorted(cell, cell, side="right") - starts
+        found, upto, at = [], np.cumsum(many), 0
+        while at < len(cell):
+            to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + COMPARED_AT_ONCE, side="right")))
+            x = np.repeat(np.arange(at, to), many[at:to])
+            y = np.arange(len(x)) - np.repeat(np.cumsum(many[at:to]) - many[at:to], many[at:to]) + starts[x]
+            # Two parts meet in their own cell, a part with itself in another.
+            meet = (group[x] < group[y]) & (other[x] == part[y])
+            x, y = x[meet], y[meet]
+            # They share at most what lies before the n-gram in either set, itself, and what lies behind it in either.
+            most = np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y])
+            may = (100 + percent) * most >= percent * (size[x] + size[y])
+            found.append(np.unique(owner[x[may]] * len(classes) + owner[y[may]], return_counts=True))
+            at = to
+        pairs, back = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+        counts = np.bincount(back, np.concatenate([f[1] for f in found]), minlength=len(pairs)).astype(np.int64)
+        x, y = pairs // len(classes), pairs % len(classes)
+        return pa.table({"class": classes[x], "other": classes[y], "count": counts, "x": size[first[x]], "y": size[first[y]]})
+
+    return (rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, count long, x long, y long")
+            .groupBy("class", "other").agg(F.sum("count").alias("count"), F.first("x").alias("x"), F.first("y").alias("y")))
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -147,6 +234,8 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     characters other than space and tab to carriage return, with A-Z in lower
     case.  A text of fewer than ``n`` words has its whole word sequence as its
     only element; one without words, or NULL, has none and links with nothing.
+    N-grams are compared by 34 bits of their hash, which tells a pair's apart
+    unless both texts have a million words or more.
     ``component_id`` is the smallest id reachable by links.  Repeated texts are
     in one group; an empty table gives no rows; other columns are ignored.
 
@@ -167,7 +256,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: int, max_frequent: int) -> DataFrame:
     """(id, size, class, group) of each text, stored."""
     folder = new_run_dir(docs.sparkSession, "ngrams")
-    found = _stored(_summaries(docs, n, often), folder, "summaries")
+    found = stored(_summaries(docs, n, often), f"{folder}/summaries")
     members = found.where("size is not null").select("id", "size", "class")
     frequent = (found.where("gram is not null").groupBy("gram").agg(F.sum("hits").alias("hits"))
                 .where(F.col("hits") >= frequent_from)
@@ -181,47 +270,28 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     keys = (_prefixes(docs, n, percent, frequent).repartition("gram").dropDuplicates(["gram", "class"])
             .withColumn("n", F.count("*").over(meeting)).where("n > 1").select("gram", "class", "place")
             .join(sizes, "class").withColumn("met", met))
-    keys = _stored(keys, folder, "keys")
-    wanted = _stored(keys.select("class").distinct(), folder, "wanted")
-    parts = _stored(_fragments(docs, n).join(wanted, "class", "left_semi")
-                    .dropDuplicates(["class", "fragment"]), folder, "fragments")
-
+    keys = stored(keys, f"{folder}/keys")
     # One comparison per class: with the class that leads most of its keys.
     lead = F.max(F.struct("met", "class", "size")).over(meeting)
     first = (keys.withColumn("lead", lead).where(F.col("lead.class") != F.col("class"))
              .groupBy("class", F.col("lead.class").alias("other"))
              .agg(F.count("*").alias("count"), F.first("size").alias("x"), F.first("lead.size").alias("y"))
              .where(_may_link("x", "y", "count", percent))
-             .groupBy("class").agg(F.max(F.struct("count", "other"))["other"].alias("other")))
-    links = _linked(_pairs(first, folder, "first"), parts, sizes, percent, folder, "first")
+             .groupBy("class").agg(F.max(F.struct("count", "other", "x", "y")).alias("best")).select("class", "best.*"))
+    links = _linked(_pairs(first, folder, "first"), docs, n, percent, folder, "first")
 
     # Then all that meet and are not in one group yet.
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = (keys.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
               .withColumn("mixed", F.min("group").over(meeting) != F.max("group").over(meeting))
               .where("mixed").select("gram", "class", "place", "group", "size"))
-    a, b = placed.alias("x"), placed.alias("y")
-    rest = (a.join(b, F.col("x.gram") == F.col("y.gram")).where(F.col("x.group") < F.col("y.group"))
-            .where(_may_share(percent))
-            .groupBy(F.col("x.class").alias("class"), F.col("y.class").alias("other"))
-            .agg(F.count("*").alias("count"), F.first("x.size").alias("x"), F.first("y.size").alias("y"))
-            .where(_may_link("x", "y", "count", percent)))
-    links = links.union(_linked(_pairs(rest, folder, "rest"), parts, sizes, percent, folder, "rest"))
+    placed = stored(placed, f"{folder}/placed")
+    rest = _meetings(placed, percent).where(_may_link("x", "y", "count", percent))
+    links = links.union(_linked(_pairs(rest, folder, "rest"), docs, n, percent, folder, "rest"))
 
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-    return _stored(placed, folder, "members")
-
-
-def _may_share(percent: int) -> Column:
-    """Whether sets x and y can be similar enough when an n-gram they share has these places in their order.
-
-    They share at most what lies before it in either set, the n-gram, and what
-    lies behind it in either.  One n-gram that fails rules the pair out.
-    """
-    most = (F.least("x.place", "y.place") + 1
-            + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1)
-    return (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))
+    return stored(placed, f"{folder}/members")
 
 
 def _may_link(x: str, y: str, met: str, percent: int) -> Column:
