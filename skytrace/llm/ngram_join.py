@@ -33,7 +33,7 @@ from skytrace.session import new_run_dir, work_dir
 FRAGMENT_BITS = 2
 
 #: How much meets in one place; these bound a task's memory, not the results: pairs, rows, classes of an n-gram, comparisons.
-PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 500_000, 1_000, 3_000_000
+PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 2_000_000, 1_000, 3_000_000
 SPOTS = 1 << 18
 
 
@@ -183,10 +183,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str
 
 
 def _meetings(placed: DataFrame, percent: int) -> DataFrame:
-    """(class, other, count, x, y): classes of different groups that share prefix n-grams, how many, and their sizes.
+    """(class, other, x, y): classes of different groups that can be similar enough, with their sizes.
 
-    N-grams are counted range by range of the order.  The classes of a frequent
-    n-gram are dealt into parts, and two parts at a time meet.
+    Shared prefix n-grams are counted range by range of the order.  A pair that
+    shares enough of them in all has its part of them in one range at least, so
+    only pairs that do leave the task.  The classes of a frequent n-gram are
+    dealt into parts, and two parts at a time meet.
     """
     ranges = max(1, round(placed.count() / ROWS_TOGETHER))
     parts = F.ceil(F.count("*").over(Window.partitionBy("gram")) / MEET_TOGETHER)
@@ -216,12 +218,21 @@ def _meetings(placed: DataFrame, percent: int) -> DataFrame:
             found.append(np.unique(owner[x[may]] * len(classes) + owner[y[may]], return_counts=True))
             at = to
         pairs, back = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        counts = np.bincount(back, np.concatenate([f[1] for f in found]), minlength=len(pairs)).astype(np.int64)
+        counts = np.bincount(back, np.concatenate([f[1] for f in found]), minlength=len(pairs))
         x, y = pairs // len(classes), pairs % len(classes)
-        return pa.table({"class": classes[x], "other": classes[y], "count": counts, "x": size[first[x]], "y": size[first[y]]})
+        m, n = size[first[x]], size[first[y]]
+        may = (100 * np.minimum(m, n) >= percent * np.maximum(m, n)) & (counts * ranges >= _least_met(m, n, percent))
+        return pa.table({"class": classes[x[may]], "other": classes[y[may]], "x": m[may], "y": n[may]})
 
-    return (rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, count long, x long, y long")
-            .groupBy("class", "other").agg(F.sum("count").alias("count"), F.first("x").alias("x"), F.first("y").alias("y")))
+    rows = rows.select("cell", "class", "place", "group", "size", F.col("part").cast("int"), F.col("with").cast("int"))
+    return rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, x long, y long").distinct()
+
+
+def _least_met(m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """How many prefix n-grams sets of these sizes share at least if they are similar enough (see ``_may_link``)."""
+    least = -(-percent * (m + n) // (100 + percent))
+    behind = -(-percent * np.maximum(m, n) // 100) - 1
+    return least - behind
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -286,7 +297,7 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
               .withColumn("mixed", F.min("group").over(meeting) != F.max("group").over(meeting))
               .where("mixed").select("gram", "class", "place", "group", "size"))
     placed = stored(placed, f"{folder}/placed")
-    rest = _meetings(placed, percent).where(_may_link("x", "y", "count", percent))
+    rest = _meetings(placed, percent)
     links = links.union(_linked(_pairs(rest, folder, "rest"), docs, n, percent, folder, "rest"))
 
     groups = connected_components(links, "a", "b").toDF("class", "group")
