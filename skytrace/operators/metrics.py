@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.functions.callsign import callsign
 from skytrace.functions.geo import CATALONIA, Box, in_box
 from skytrace.functions.timefn import hour_start
 
@@ -59,9 +58,3 @@ def hourly_box_kpis(df: DataFrame, box: Box = CATALONIA, key=None) -> DataFrame:
         F.sum(alt_inside).alias("box_alt_sum"),
         F.count(alt_inside).alias("box_alt_samples"),
     )
-
-
-def distinct_callsigns(df: DataFrame, *keys) -> DataFrame:
-    """Distinct (keys..., callsign) pairs with a non-empty callsign."""
-    return (df.select(*keys, callsign("flight").alias("callsign"))
-            .where(F.col("callsign").isNotNull()).distinct())

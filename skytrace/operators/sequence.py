@@ -59,25 +59,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .drop("_local_prev", "_edge_prev", b))
 
 
-def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                     out: str, ts: str | None = None, bucket_us: int = HOUR_US) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one, in ``order``."""
-    ts = ts or order[0]
-    b = "_bucket"
-    staged = df.withColumn(b, _bucket(ts, bucket_us))
-    local_w = (Window.partitionBy(*keys, b).orderBy(*[F.col(c) for c in order])
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = staged.withColumn("_local_sum", F.sum(value).over(local_w))
-    totals = staged.groupBy(*keys, b).agg(F.sum(value).alias("_bucket_sum"))
-    before_w = (Window.partitionBy(*keys).orderBy(F.col(b))
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, b, F.coalesce(F.sum("_bucket_sum").over(before_w), F.lit(0))
-                            .alias("_offset"))
-    joined = local.join(offsets, [*keys, b], "left")
-    return (joined.withColumn(out, F.col("_offset") + F.col("_local_sum"))
-            .drop("_local_sum", "_offset", b))
-
-
 def with_max_before(df: DataFrame, order_us: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows with a strictly smaller ``order_us``.
 

@@ -32,11 +32,6 @@ def callsign_rows(positions: DataFrame) -> DataFrame:
             .where(F.col("callsign").isNotNull() & F.col("timestamp").isNotNull()))
 
 
-def timestamps(rows: DataFrame) -> DataFrame:
-    """One row per (callsign, timestamp) with the number of rows behind it."""
-    return rows.groupBy("callsign", "timestamp").agg(F.count(F.lit(1)).alias("observations"))
-
-
 def fixes(rows: DataFrame) -> DataFrame:
     """Distinct located fixes (callsign, timestamp, lat, lon)."""
     return (rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
