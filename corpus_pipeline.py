@@ -23,6 +23,9 @@ from skytrace.session import new_run_dir, table_path
 
 ROW = "_row_id"
 
+#: From this probability on a text counts as random. Short texts with an access key in them stay below 0.7.
+CERTAIN = 0.8
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in a language, each with a unique ``_row_id``; those without a letter and random strings go."""
@@ -32,7 +35,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = train_on(labelled, gibberish=True)
     judged = label_languages(docs, model, lang_col="_language", score_col="_language_score")
-    return judged.where(F.col("_language") != UNKNOWN).select(docs.columns)
+    random = (F.col("_language") == UNKNOWN) & ((F.col("_language_score") == 0) | (F.col("_language_score") > CERTAIN))
+    return judged.where(~random).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
