@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skytrace.functions.airframe import airframe
 from skytrace.functions.geo import bearing_deg, has_position, haversine_km
 from skytrace.functions.timefn import floor_to, utc_date
+from skytrace.operators.spatial import points_within_radius
 
 SLOT_S = 10
 
@@ -98,3 +99,43 @@ def range_by_bearing(reports: DataFrame, receivers: DataFrame, sector_deg: int =
             .groupBy("receiver_id", (F.floor(bearing / sector_deg) * sector_deg).cast("int").alias("sector_deg"))
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.max(haversine_km(place["lat"], place["lon"], "lat", "lon")).alias("max_km")))
+
+
+def silences(heard: DataFrame, receivers: DataFrame, longer_than_s: int) -> DataFrame:
+    """(receiver_id, silent_from, silent_until): where a receiver reported nothing for more than ``longer_than_s``.
+
+    The whole period of ``heard`` is looked at, so a receiver without reports is
+    silent throughout.  Reports are first reduced to the first and last of each
+    receiver and time slot of that length, within which no silence can lie.
+    """
+    active = (heard.groupBy("receiver_id", floor_to("timestamp", longer_than_s * 1_000_000))
+              .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+              .select("receiver_id", "first_ts", "last_ts"))
+    period = heard.agg(F.array(F.min("timestamp"), F.max("timestamp")))
+    edges = receivers.select("receiver_id", F.explode(period.scalar()).alias("first_ts")).withColumn("last_ts", F.col("first_ts"))
+    before = Window.partitionBy("receiver_id").orderBy("first_ts", "last_ts")
+    return (active.unionByName(edges)
+            .select("receiver_id", F.lag("last_ts").over(before).alias("silent_from"), F.col("first_ts").alias("silent_until"))
+            .where(F.unix_micros("silent_until") - F.unix_micros("silent_from") > longer_than_s * 1_000_000))
+
+
+def outages(reports: DataFrame, receivers: DataFrame, longer_than_s: int = 3600, within_km: float = 50.0) -> DataFrame:
+    """Silences of registered receivers during which others heard aircraft within ``within_km`` of them.
+
+    Adds the number of those missed reports and of their airframes.  A silence is
+    listed for each time slot that it touches, so a report meets only the few
+    silences of its own slot.
+    """
+    step_us = longer_than_s * 1_000_000
+    slot = lambda ts: F.floor(F.unix_micros(ts) / step_us)
+    heard = reports.join(receivers, "receiver_id", "left_semi")
+    quiet = silences(heard, receivers, longer_than_s).withColumn("_slot", F.explode(F.sequence(slot("silent_from"), slot("silent_until"))))
+    located = (heard.where(has_position())
+               .select(F.col("receiver_id").alias("_heard_by"), "timestamp", "lat", "lon", airframe().alias("airframe"),
+                       slot("timestamp").alias("_slot")))
+    missed = (points_within_radius(located, receivers, within_km, key="receiver_id")
+              .where(F.col("receiver_id") != F.col("_heard_by")).join(quiet, ["receiver_id", "_slot"])
+              .where((F.col("timestamp") > F.col("silent_from")) & (F.col("timestamp") < F.col("silent_until"))))
+    return (missed.groupBy("receiver_id", "silent_from", "silent_until", "airframe").agg(F.count(F.lit(1)).alias("reports"))
+            .groupBy("receiver_id", "silent_from", "silent_until")
+            .agg(F.sum("reports").alias("missed_reports"), F.count("airframe").alias("missed_airframes")))

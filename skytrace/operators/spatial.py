@@ -191,6 +191,30 @@ def points_within_radius(df: DataFrame, refs: DataFrame, radius_km: float, key:
             .drop("_cell_lat", "_cell_lon", "_ref_lat", "_ref_lon"))
 
 
+def _covered_cells(boxes: DataFrame, key: str, cells_per_degree: float) -> DataFrame:
+    """Each box (_box_key and its four edges) with every grid cell that it touches."""
+    return (boxes.select(F.col(key).alias("_box_key"), "lat_min", "lat_max", "lon_min", "lon_max")
+            .withColumn("_cell_lat", F.explode(_cell_range(F.col("lat_min"), F.col("lat_max"), cells_per_degree)))
+            .withColumn("_cell_lon", F.explode(_cell_range(F.col("lon_min"), F.col("lon_max"), cells_per_degree))))
+
+
+def with_boxes(df: DataFrame, boxes: DataFrame, out: str, key: str = "area_id", lat: str = "lat", lon: str = "lon",
+               cells_per_degree: float = 1.0) -> DataFrame:
+    """Append ``out``: the keys of all boxes that hold the row, edges inclusive.
+
+    Every row stays, with an empty list where no box holds it or its place is
+    unknown.  It meets the boxes listed for its own grid cell in one equi-join.
+    """
+    listed = (_covered_cells(boxes, key, cells_per_degree).groupBy("_cell_lat", "_cell_lon")
+              .agg(F.collect_list(F.struct("_box_key", "lat_min", "lat_max", "lon_min", "lon_max")).alias("_boxes")))
+    holds = lambda b: F.col(lat).between(b["lat_min"], b["lat_max"]) & F.col(lon).between(b["lon_min"], b["lon_max"])
+    return (df.withColumn("_cell_lat", grid_cell(lat, cells_per_degree))
+            .withColumn("_cell_lon", grid_cell(lon, cells_per_degree))
+            .join(listed, ["_cell_lat", "_cell_lon"], "left")
+            .withColumn(out, F.coalesce(F.filter("_boxes", holds)["_box_key"], F.array()))
+            .drop("_cell_lat", "_cell_lon", "_boxes"))
+
+
 def points_in_boxes(df: DataFrame, boxes: DataFrame, key: str = "area_id", lat: str = "lat",
                     lon: str = "lon", cells_per_degree: float = 1.0) -> DataFrame:
     """Pairs (row of ``df``, box) where the box holds the row, edges inclusive, with the box ``key``.
@@ -199,11 +223,7 @@ def points_in_boxes(df: DataFrame, boxes: DataFrame, key: str = "area_id", lat:
     is expanded to the grid cells it covers and rows meet boxes through an
     equi-join on their cell, then the exact edge test is applied.
     """
-    expanded = (boxes.select(F.col(key).alias("_box_key"), "lat_min", "lat_max", "lon_min", "lon_max")
-                .withColumn("_cell_lat", F.explode(_cell_range(F.col("lat_min"), F.col("lat_max"),
-                                                               cells_per_degree)))
-                .withColumn("_cell_lon", F.explode(_cell_range(F.col("lon_min"), F.col("lon_max"),
-                                                               cells_per_degree))))
+    expanded = _covered_cells(boxes, key, cells_per_degree)
     cells = (df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
              .withColumn("_cell_lat", grid_cell(lat, cells_per_degree))
              .withColumn("_cell_lon", grid_cell(lon, cells_per_degree)))

@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import legs, receivers
+from skytrace.operators import arrivals, legs, occupancy, receivers
 from skytrace.plans.sql_fragments import CALLSIGN_SQL, haversine_sql
-from skytrace.session import new_run_dir, use_utc
-from skytrace.sources.tables import read_airports, read_receiver_reports, read_receivers
+from skytrace.session import new_run_dir, table_path, use_utc
+from skytrace.sources.tables import read_airports, read_areas, read_receiver_reports, read_receivers
+from skytrace.streaming import contact_jobs
+from skytrace.streaming.runner import wait_all
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,39 @@ def simplified_leg_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/paths")
 
 
+def sector_occupancy_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airspace sector and day: the most aircraft inside it at one moment, when that was, and all aircraft of the day."""
+    return occupancy.occupancy_peaks(occupancy.stay_ends(_reports(spark, tables_dir), read_areas(spark, tables_dir)))
+
+
+def receiver_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each receiver was silent for over an hour while others heard aircraft close to it, and how many it missed."""
+    return receivers.outages(_reports(spark, tables_dir), read_receivers(spark, tables_dir))
+
+
+def lost_contact_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft unheard for over ten minutes and last seen away from any airport, from the stream of reports."""
+    use_utc(spark)
+    run = new_run_dir(spark, "lost_contact_alerts")
+    wait_all(contact_jobs.start_lost_contact_alerts(spark, table_path(tables_dir, "receiver_reports"),
+                                                    read_airports(spark, tables_dir), run))
+    return contact_jobs.read_alerts(spark, run)
+
+
+def arrival_time_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the last week's arrivals still needed from 100 km away: actual and predicted seconds.
+
+    The score beside that of always guessing the median is written next to the predictions.
+    """
+    run = new_run_dir(spark, "arrival_time_predictions")
+    arrivals.arrivals(_placed_legs(spark, tables_dir), legs.leg_buckets(_reports(spark, tables_dir)),
+                      read_airports(spark, tables_dir)).write.parquet(f"{run}/arrivals")
+    arrivals.predict_arrivals(spark.read.parquet(f"{run}/arrivals")).write.parquet(f"{run}/predictions")
+    predicted = spark.read.parquet(f"{run}/predictions")
+    arrivals.prediction_score(predicted).write.parquet(f"{run}/score")
+    return predicted.drop("typical_s")
+
+
 # -- the same results in SQL ---------------------------------------------------------------
 
 _AIRFRAME = ("(CASE WHEN regexp_full_match(lower(trim(hex, ' ')), '~?[0-9a-f]{6}') THEN lower(trim(hex, ' ')) END)")
@@ -173,3 +208,68 @@ SELECT origin, destination, count(*) AS legs, sum(km) AS flown_km,
        sum({haversine_sql('a.lat', 'a.lon', 'z.lat', 'z.lon')}) AS direct_km,
        sum(km) / sum({haversine_sql('a.lat', 'a.lon', 'z.lat', 'z.lon')}) AS detour_ratio
 FROM legs JOIN flown USING (airframe, leg_no) WHERE origin <> destination GROUP BY 1, 2"""
+
+SECTOR_OCCUPANCY_PEAKS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT {_AIRFRAME} AS airframe, "timestamp" AS ts, lat, lon FROM receiver_reports r WHERE {_AIRFRAME} IS NOT NULL AND {_PLACED}
+), t AS (
+  SELECT airframe, ts, lead(ts) OVER (PARTITION BY airframe ORDER BY ts) AS next_ts FROM (SELECT DISTINCT airframe, ts FROM f)
+), i AS (
+  SELECT DISTINCT area_id, airframe, ts FROM f JOIN areas a ON lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max
+), s AS (
+  SELECT i.area_id, i.airframe, i.ts AS a,
+         CASE WHEN n.ts IS NOT NULL AND epoch_us(t.next_ts) - epoch_us(i.ts) <= 300000000 THEN t.next_ts ELSE i.ts END AS z
+  FROM i JOIN t USING (airframe, ts) LEFT JOIN i n ON n.area_id = i.area_id AND n.airframe = i.airframe AND n.ts = t.next_ts
+), m AS (
+  SELECT DISTINCT area_id, a AS moment FROM s UNION
+  SELECT area_id, date_trunc('day', z) FROM s WHERE date_trunc('day', z) >= a
+), c AS (
+  SELECT m.area_id, m.moment, count(DISTINCT s.airframe) AS n FROM m JOIN s ON s.area_id = m.area_id AND m.moment BETWEEN s.a AND s.z GROUP BY 1, 2
+), d AS (
+  SELECT area_id, day, count(DISTINCT airframe) AS airframes
+  FROM (SELECT area_id, airframe, CAST(a AS DATE) AS day FROM s UNION SELECT area_id, airframe, CAST(z AS DATE) FROM s) GROUP BY 1, 2
+)
+SELECT area_id, day, max(n) AS peak, arg_min(moment, {{'less': -n, 'moment': moment}}) AS peak_at, any_value(airframes) AS airframes
+FROM (SELECT *, CAST(moment AS DATE) AS day FROM c) JOIN d USING (area_id, day) GROUP BY 1, 2"""
+
+RECEIVER_OUTAGES_SQL = f"""
+WITH h AS (
+  SELECT r.*, {_AIRFRAME} AS airframe FROM receiver_reports r WHERE receiver_id IN (SELECT receiver_id FROM receivers)
+), t AS (
+  SELECT receiver_id, "timestamp" AS ts FROM h UNION
+  SELECT receiver_id, unnest([(SELECT min("timestamp") FROM h), (SELECT max("timestamp") FROM h)]) FROM receivers
+), s AS (
+  SELECT p.*, ts AS a, lead(ts) OVER (PARTITION BY receiver_id ORDER BY ts) AS z FROM t JOIN receivers p USING (receiver_id)
+)
+SELECT s.receiver_id, s.a AS silent_from, s.z AS silent_until, count(*) AS missed_reports, count(DISTINCT airframe) AS missed_airframes
+FROM s JOIN h r ON r.receiver_id <> s.receiver_id AND r."timestamp" > s.a AND r."timestamp" < s.z
+WHERE epoch_us(s.z) - epoch_us(s.a) > 3600000000 AND {_PLACED} AND {haversine_sql('s.lat', 's.lon', 'r.lat', 'r.lon')} <= 50
+GROUP BY 1, 2, 3"""
+
+LOST_CONTACT_ALERTS_SQL = f"""
+WITH h AS (
+  SELECT {_AIRFRAME} AS airframe, "timestamp" AS ts, CASE WHEN {_PLACED} THEN {{'ts': "timestamp", 'lat': lat, 'lon': lon}} END AS fix
+  FROM receiver_reports r WHERE {_AIRFRAME} IS NOT NULL
+), t AS (
+  SELECT airframe, ts, lead(ts) OVER (PARTITION BY airframe ORDER BY ts) AS heard_again FROM (SELECT DISTINCT airframe, ts FROM h)
+), s AS (
+  SELECT * FROM t WHERE epoch_us(coalesce(heard_again, (SELECT max("timestamp") FROM receiver_reports))) - epoch_us(ts) > 600000000
+), l AS (
+  SELECT s.airframe, s.ts, s.heard_again, max(h.fix) AS fix
+  FROM s JOIN h ON h.airframe = s.airframe AND h.fix IS NOT NULL AND h.ts BETWEEN s.ts - INTERVAL 10 MINUTES AND s.ts GROUP BY 1, 2, 3
+)
+SELECT airframe, ts AS last_heard, fix.lat AS lat, fix.lon AS lon, heard_again FROM l
+WHERE NOT EXISTS (SELECT 1 FROM airports p WHERE {haversine_sql('l.fix.lat', 'l.fix.lon', 'p.lat', 'p.lon')} <= 10)"""
+
+#: The arrivals to predict, without the prediction.
+RECENT_ARRIVALS_SQL = _LEG_CTES + f""", k AS (
+  SELECT airframe, leg_no, leg_end, destination, m.fix AS fix, {haversine_sql('m.fix.lat', 'm.fix.lon', 'p.lat', 'p.lon')} AS km
+  FROM legs JOIN m USING (airframe, leg_no) JOIN airports p ON p.icao = destination WHERE m.fix IS NOT NULL
+), far AS (
+  SELECT airframe, leg_no, max(fix) AS fix FROM k WHERE km > 100 GROUP BY 1, 2
+), a AS (
+  SELECT k.airframe, k.leg_no, k.destination, k.leg_end, min(k.fix).ts AS approach_at
+  FROM k JOIN far USING (airframe, leg_no) WHERE k.fix > far.fix GROUP BY 1, 2, 3, 4
+)
+SELECT airframe, leg_no, destination, approach_at, CAST(epoch(leg_end) - epoch(approach_at) AS BIGINT) AS actual_s
+FROM a WHERE leg_end > (SELECT max(leg_end) FROM a) - INTERVAL 7 DAYS"""

@@ -11,10 +11,12 @@ import pytest
 
 from conftest import check_against_sql
 from skytrace.functions.geo import bearing_deg
-from skytrace.operators import legs, receivers
+from skytrace.operators import arrivals, legs, occupancy, receivers
 from skytrace.plans import feed_reports as fr
 from skytrace.plans import receiver_reports as rr
-from skytrace.schema import AIRPORT_SCHEMA, FEED_LINE_SCHEMA, RECEIVER_REPORT_SCHEMA, RECEIVER_SCHEMA
+from skytrace.schema import AIRPORT_SCHEMA, AREA_SCHEMA, FEED_LINE_SCHEMA, RECEIVER_REPORT_SCHEMA, RECEIVER_SCHEMA
+from skytrace.streaming import contact_jobs
+from skytrace.streaming.runner import wait_all
 
 CASES = [
     ("merge_receiver_reports", rr.merge_receiver_reports, rr.MERGE_RECEIVER_REPORTS_SQL),
@@ -23,6 +25,10 @@ CASES = [
     ("airframe_legs", rr.airframe_legs, rr.AIRFRAME_LEGS_SQL),
     ("airport_movements_daily", rr.airport_movements_daily, rr.AIRPORT_MOVEMENTS_DAILY_SQL),
     ("route_flight_efficiency", rr.route_flight_efficiency, rr.ROUTE_FLIGHT_EFFICIENCY_SQL),
+    ("sector_occupancy_peaks", rr.sector_occupancy_peaks, rr.SECTOR_OCCUPANCY_PEAKS_SQL),
+    ("receiver_outages", rr.receiver_outages, rr.RECEIVER_OUTAGES_SQL),
+    ("lost_contact_alerts", rr.lost_contact_alerts, rr.LOST_CONTACT_ALERTS_SQL),
+    ("recent_arrivals", lambda spark, d: rr.arrival_time_predictions(spark, d).drop("predicted_s"), rr.RECENT_ARRIVALS_SQL),
     ("clean_observations", fr.clean_observations, fr.CLEAN_OBSERVATIONS_SQL),
 ]
 
@@ -139,3 +145,57 @@ def test_simplified_paths_match_the_plain_rule_and_stay_as_they_are(spark, sf01)
         assert path == plain_path(sorted(fixes[r.airframe, r.leg_no]))
         lat, lon = (np.array([p[k] for p in path]) for k in (1, 2))
         assert legs.kept_fixes(lat, lon, 0.1).all()
+
+
+def test_stays_last_over_midnight_and_end_after_their_last_moment(spark):
+    midnight = 12 * 3600
+    rows = ([report(midnight - 100), report(midnight + 200), report(midnight + 200, 2), report(midnight + 501)]
+            + [report(midnight + 200, hex="00000b"), report(midnight + 300, hex="00000b"), report(midnight + 300, hex="00000c", lat=41.5)]
+            + [report(midnight - 100, hex="00000d"), report(midnight, hex="00000d", lat=50.0), report(midnight + 100, hex="00000d")])
+    areas = spark.createDataFrame([(7, "box", 40.5, 41.5, 1.5, 2.5), (8, "far", 10.0, 11.0, 1.5, 2.5)], AREA_SCHEMA)
+    found = occupancy.occupancy_peaks(occupancy.stay_ends(spark.createDataFrame(rows, RECEIVER_REPORT_SCHEMA), areas)).collect()
+    at = lambda s: START + dt.timedelta(seconds=midnight + s)
+    assert sorted(map(tuple, found)) == [(7, dt.date(2026, 3, 5), 2, at(-100), 2), (7, dt.date(2026, 3, 6), 2, at(100), 4)]
+
+
+def test_alerts_are_raised_corrected_and_withdrawn_as_reports_arrive_and_survive_a_stop(spark, tmp_path):
+    source, out = str(tmp_path / "reports"), str(tmp_path / "out")
+    airports = spark.createDataFrame([("LEAA", "a", 41.0, 2.0, 1)], AIRPORT_SCHEMA)
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, RECEIVER_REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        wait_all(contact_jobs.start_lost_contact_alerts(spark, source, airports, out))
+        alerts = [((r.last_heard - START).seconds, r.lat, r.heard_again and (r.heard_again - START).seconds)
+                  for r in contact_jobs.read_alerts(spark, out).collect()]
+        return sorted(alerts), spark.read.parquet(f"{out}/changes").count()
+
+    assert arrive(report(0, lat=43.0), report(0, hex="00000b")) == ([], 0)
+    assert arrive(report(601, hex=None)) == ([(0, 43.0, None)], 1)
+    assert arrive(report(1500, lat=44.0)) == ([(0, 43.0, 1500)], 2)
+    assert arrive(report(1500, lat=44.0)) == ([(0, 43.0, 1500)], 2)
+    assert arrive(report(600, lat=None)) == ([(600, 43.0, 1500)], 4)
+    assert arrive(report(1000, lat=42.0)) == ([], 5)
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, sf01, tmp_path):
+    reports = spark.read.parquet(f"{sf01}/receiver_reports.parquet")
+    reports.repartition(3, "lat", "timestamp").write.parquet(str(tmp_path / "reports"))
+    airports = spark.read.parquet(f"{sf01}/airports.parquet")
+    wait_all(contact_jobs.start_lost_contact_alerts(spark, str(tmp_path / "reports"), airports, str(tmp_path / "out"), 1))
+    check_against_sql(contact_jobs.read_alerts(spark, str(tmp_path / "out")), sf01, rr.LOST_CONTACT_ALERTS_SQL)
+
+
+def test_arrival_predictions_beat_guessing_the_median_and_are_null_only_without_earlier_arrivals(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(600):
+        speed, end = rng.uniform(250, 700), START + dt.timedelta(hours=k)
+        rows.append((f"{k:06x}", 1, "LEAA", end, end, 99.0, None if k % 50 == 0 else speed, int(99 / speed * 3600 * rng.uniform(1.1, 1.3))))
+    schema = "airframe string, leg_no int, destination string, leg_end timestamp, approach_at timestamp, km double, closing_kmh double, actual_s long"
+    predicted = arrivals.predict_arrivals(spark.createDataFrame(rows, schema))
+    score = arrivals.prediction_score(predicted).first()
+    assert score.arrivals == 168 and score.mean_error_s < 0.4 * score.median_guess_error_s
+    assert predicted.where("predicted_s is null or predicted_s < 0").isEmpty()
+    alone = arrivals.predict_arrivals(spark.createDataFrame(rows[:20], schema)).collect()
+    assert len(alone) == 20 and all(r.predicted_s is None for r in alone)
+    assert arrivals.predict_arrivals(spark.createDataFrame([], schema)).isEmpty()
