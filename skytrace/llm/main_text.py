@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import html as entities
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,16 +48,65 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 END_MARKS = set(".!?:\u2026\"'\u201d\u00bb)\u3002\uff01\uff1f")
 PARAGRAPH_TAGS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[/!?a-z][^>]*+>", re.IGNORECASE | re.DOTALL)
+_START = re.compile(r"<(?:(!--)|(/?)([a-z][a-z0-9:-]*+)|[/!?])", re.IGNORECASE)
+#: Elements whose content is no text of the page.
+_RAW = re.compile(r"(?:script|style|noscript|template|textarea|title)\b", re.IGNORECASE)
+_MARK = re.compile("[>\"']")
+#: The rest of a tag without angle brackets in it, as nearly all are.
+_PLAIN_REST = re.compile(r"""(?:[^<>"']++|"[^"<>]*+"|'[^'<>]*+')*+>""")
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 _HEADING = re.compile(r"h[1-6]")
 
 
+def _tag_ends(page: str) -> tuple[list[int], list[int]]:
+    """The places of all ``>`` and quotes, and for each where a tag ends that has it outside its quoted values (-1: nowhere)."""
+    places = [m.start() for m in _MARK.finditer(page)]
+    ends, after = [-1] * (len(places) + 1), {'"': -1, "'": -1}
+    for k in range(len(places) - 1, -1, -1):
+        mark = page[places[k]]
+        if mark == ">":
+            ends[k] = places[k]
+        else:
+            ends[k] = ends[after[mark] + 1] if after[mark] >= 0 else -1
+            after[mark] = k
+    return places, ends
+
+
+def _markup(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """All markup in page order: start, end, and for tags their name, whether they close it, and their attributes.
+
+    Takes time in proportion to the page's length, however broken it is.
+    """
+    marks = None
+    last, at = page.rfind(">"), 0
+    while m := _START.search(page, at):
+        start, at = m.start(), m.end()
+        if m[1]:
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, "", False, ""
+        elif start > last:
+            continue
+        elif m[3] and not m[2] and (raw := _RAW.match(page, m.start(3))):
+            closing = re.compile(rf"</{raw[0]}\s*+>", re.IGNORECASE).search(page, page.find(">", at) + 1)
+            at = closing.end() if closing else len(page)
+            yield start, at, "", False, ""
+        else:
+            end = -1
+            if m[3] and (rest := _PLAIN_REST.match(page, at)):
+                end = rest.end() - 1
+            elif m[3]:
+                marks = marks or _tag_ends(page)
+                end = marks[1][bisect_left(marks[0], at)]
+            if end >= 0:
+                yield start, end + 1, m[3].lower(), bool(m[2]), page[at: end]
+            else:
+                end = page.find(">", at)
+                yield start, end + 1, "", False, ""
+            at = end + 1
+
+
 class _Tree:
     """Elements by number, parents before children, and the blocks of text in page order."""
 
@@ -63,13 +114,14 @@ class _Tree:
         self.tags, self.parents, self.marked, self.added = ["body"], [-1], [False], [False]
         self._stack, self._parts = [0], []
         self._runs: list[tuple[int, list[tuple[int, str, bool]]]] = []  # element, its texts: element, text, in a link
+        self._owners, self._open = [0], Counter()  # the block around each element, and how many of each tag are open
         at = 0
-        for m in _MARKUP.finditer(page):
-            if m.start() > at:
-                self._text(page[at: m.start()])
-            at = m.end()
-            if m[3]:
-                self._tag(m[3].lower(), bool(m[2]), m[4])
+        for start, end, tag, closes, attributes in _markup(page):
+            if start > at:
+                self._text(page[at: start])
+            at = end
+            if tag:
+                self._tag(tag, closes, attributes)
         self._text(page[at:])
         self._end_block()
         self.skipped = self._skipped()
@@ -121,16 +173,16 @@ class _Tree:
 
     def _end_block(self) -> None:
         if self._parts:
-            owner = self._stack[-1]
-            while self.tags[owner] in INLINE_TAGS:
-                owner = self.parents[owner]
-            self._runs.append((owner, self._parts))
+            self._runs.append((self._owners[self._stack[-1]], self._parts))
         self._parts = []
 
     def _close(self, tags: set[str], until: set[str]) -> None:
+        if not any(self._open[tag] for tag in tags):
+            return
         for depth in range(len(self._stack) - 1, 0, -1):
             tag = self.tags[self._stack[depth]]
             if tag in tags:
+                self._open.subtract(self.tags[k] for k in self._stack[depth:])
                 del self._stack[depth:]
                 return
             if tag in until:
@@ -158,6 +210,8 @@ class _Tree:
                 marked, added = True, added or bool(ADDED_NAMES.search(value))
             marked |= (name == "hidden" or name == "aria-hidden" and value.lower() == "true"
                        or name == "role" and value.lower() in SKIPPED_ROLES)
+        self._owners.append(self._owners[self._stack[-1]] if inline else len(self.tags))
+        self._open[tag] += 1
         self.tags.append(tag)
         self.parents.append(self._stack[-1])
         self.marked.append(marked)
