@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +33,36 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _moments(rows: DataFrame) -> dict[int, np.ndarray]:
-    """By length, the unit vectors' second moments about their mean, over all rows; a matrix per task and length is sent."""
+    """By length, the unit vectors' second moments about their mean, over all rows.
+
+    Tasks send their sums row by row of the matrix and the executors add them up, so
+    one matrix per length reaches the driver.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for length, batch in by_length(batches):
             units = _units(matrix(batch.column("vector")))
-            total, mean, n = sums.get(length, (0, 0, 0))
-            sums[length] = total + units.T @ units, mean + units.sum(axis=0), n + len(units)
-        for total, mean, n in sums.values():
-            yield pa.record_batch([[n], [total.ravel().tolist()], [mean.tolist()]], names=["n", "total", "mean"])
-
-    sums = {}
-    for part in rows.mapInArrow(run, "n long, total array<double>, mean array<double>").collect():
-        total, mean, n = sums.get(len(part.mean), (0, 0, 0))
-        sums[len(part.mean)] = total + np.array(part.total), mean + np.array(part.mean), n + part.n
-    return {length: total.reshape(length, length) / n - np.outer(mean, mean) / n**2
-            for length, (total, mean, n) in sums.items()}
+            # The last row holds the sum of the vectors themselves.
+            part = np.vstack([units.T @ units, units.sum(axis=0)])
+            total, n = sums.get(length, (0, 0))
+            sums[length] = total + part, n + len(units)
+        for total, n in sums.values():
+            yield pa.record_batch([np.full(len(total), n), np.full(len(total), len(total) - 1, np.int32),
+                                   np.arange(len(total), dtype=np.int32), pa.array(list(total), pa.list_(pa.float64()))],
+                                  names=["n", "length", "line", "total"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = matrix(parts["total"]).sum(axis=0)
+        return pa.table({"n": [pc.sum(parts["n"]).as_py()], "length": parts["length"].slice(0, 1), "line": parts["line"].slice(0, 1),
+                         "total": pa.array([total], pa.list_(pa.float64()))})
+
+    schema, lines = "n long, length int, line int, total array<double>", {}
+    for r in rows.mapInArrow(run, schema).groupBy("length", "line").applyInArrow(add, schema).collect():
+        lines.setdefault(r.length, {})[r.line] = np.array(r.total) / r.n
+    means = {length: found.pop(length) for length, found in lines.items()}
+    return {length: np.stack([found[k] for k in range(length)]) - np.outer(means[length], means[length])
+            for length, found in lines.items()}
 
 
 def _cut(moments: np.ndarray, blocks: int, distance: float) -> tuple[list[np.ndarray], np.ndarray]:
