@@ -185,15 +185,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str
 def _meetings(placed: DataFrame, percent: int) -> DataFrame:
     """(class, other, x, y): classes of different groups that can be similar enough, with their sizes.
 
-    Shared prefix n-grams are counted range by range of the order.  A pair that
-    shares enough of them in all has its part of them in one range at least, so
-    only pairs that do leave the task.  The classes of a frequent n-gram are
-    dealt into parts, and two parts at a time meet.
+    Shared prefix n-grams are counted range by range of the hash and summed per
+    pair, so that how many pairs are left does not depend on the number of
+    ranges.  The classes of a frequent n-gram are dealt into ``parts``, and two
+    parts at a time meet.
     """
     ranges = max(1, round(placed.count() / ROWS_TOGETHER))
-    parts = F.ceil(F.count("*").over(Window.partitionBy("gram")) / MEET_TOGETHER)
     part = F.pmod(F.xxhash64("class", F.lit(9)), F.col("parts"))
-    rows = (placed.withColumn("parts", parts).withColumn("part", part)
+    rows = (placed.withColumn("part", part)
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .withColumn("cell", F.xxhash64("gram", F.least("part", "with"), F.greatest("part", "with"))))
 
@@ -221,18 +220,14 @@ def _meetings(placed: DataFrame, percent: int) -> DataFrame:
         counts = np.bincount(back, np.concatenate([f[1] for f in found]), minlength=len(pairs))
         x, y = pairs // len(classes), pairs % len(classes)
         m, n = size[first[x]], size[first[y]]
-        may = (100 * np.minimum(m, n) >= percent * np.maximum(m, n)) & (counts * ranges >= _least_met(m, n, percent))
-        return pa.table({"class": classes[x[may]], "other": classes[y[may]], "x": m[may], "y": n[may]})
+        may = 100 * np.minimum(m, n) >= percent * np.maximum(m, n)
+        return pa.table({"class": classes[x[may]], "other": classes[y[may]], "x": m[may], "y": n[may],
+                         "count": counts[may].astype(np.int64)})
 
     rows = rows.select("cell", "class", "place", "group", "size", F.col("part").cast("int"), F.col("with").cast("int"))
-    return rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, x long, y long").distinct()
-
-
-def _least_met(m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
-    """How many prefix n-grams sets of these sizes share at least if they are similar enough (see ``_may_link``)."""
-    least = -(-percent * (m + n) // (100 + percent))
-    behind = -(-percent * np.maximum(m, n) // 100) - 1
-    return least - behind
+    counted = rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, x long, y long, count long")
+    return (counted.groupBy("class", "other").agg(F.first("x").alias("x"), F.first("y").alias("y"), F.sum("count").alias("count"))
+            .where(_may_link("x", "y", "count", percent)).select("class", "other", "x", "y"))
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -295,7 +290,8 @@ def _grouped(docs: DataFrame, n: int, percent: int, often: int, frequent_from: i
     groups = connected_components(links, "a", "b").toDF("class", "group")
     placed = (keys.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
               .withColumn("mixed", F.min("group").over(meeting) != F.max("group").over(meeting))
-              .where("mixed").select("gram", "class", "place", "group", "size"))
+              .withColumn("parts", F.ceil(F.count("*").over(meeting) / MEET_TOGETHER))
+              .where("mixed").select("gram", "class", "place", "group", "size", "parts"))
     placed = stored(placed, f"{folder}/placed")
     rest = _meetings(placed, percent)
     links = links.union(_linked(_pairs(rest, folder, "rest"), docs, n, percent, folder, "rest"))
