@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.llm.store import create, open_at, stored
 from skytrace.llm.vectors import by_length, matrix, usable_vectors
 from skytrace.operators.graph import connected_components
 from skytrace.session import new_run_dir
@@ -26,6 +27,9 @@ from skytrace.session import new_run_dir
 #: Room for rounding when a block proposes pairs; the final check is exact.
 SLACK = 1e-9
 
+#: Tasks that share the pairs of tiles, at most.
+MOST_TASKS = 10_000
+
 
 def _units(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -89,6 +93,67 @@ def _local_groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def _write_tile(folder: str, length: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Store the parts' ids and vectors as one file and return its manifest row; single precision where that loses nothing."""
+    table = pa.Table.from_batches(parts).select(["id", "vector"])
+    vectors = matrix(table["vector"])
+    with np.errstate(over="ignore"):
+        short = vectors.astype(np.float32)
+    vectors = short if (short == vectors).all() else vectors
+    flat = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), length)
+    table = pa.table({"id": table["id"], "vector": flat})
+    path, out = create(folder, ".arrow")
+    with out, pa.ipc.new_file(out, table.schema) as file:
+        file.write_table(table)
+    return pa.record_batch([pa.array([length], pa.int32()), pa.array([path])], names=["length", "tile"])
+
+
+def _read_tile(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and unit vectors of a tile."""
+    with open_at(path) as file:
+        table = pa.ipc.open_file(file).read_all()
+        return table["id"].to_numpy().copy(), _units(matrix(table["vector"]))
+
+
+def _compare_tiles(one: str, two: str, axes: list[np.ndarray], budgets: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """(id, links, lead) of the vectors linked between two tiles, or within one: number of links and a member of their group."""
+    ids, units = _read_tile(one)
+    left = right = np.arange(len(ids))
+    if one != two:
+        more, others = _read_tile(two)
+        right = np.arange(len(ids), len(ids) + len(more))
+        ids, units = np.concatenate([ids, more]), np.concatenate([units, others])
+    links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for block, (ax, budget) in enumerate(zip(axes, budgets)):
+        part = units @ ax
+        norms = (part**2).sum(axis=1)
+        # A pair within a cell's width lies in one cell or in two neighbours.
+        cell = np.floor(part[:, 0] / (np.sqrt(budget) + SLACK))
+        by_cell = right[np.argsort(cell[right], kind="stable")]
+        for c in np.unique(cell[left]):
+            rows = left[cell[left] == c]
+            near_by = by_cell[np.searchsorted(cell[by_cell], c - 1): np.searchsorted(cell[by_cell], c + 1, side="right")]
+            for at in range(0, len(rows), 512):
+                some = rows[at: at + 512]
+                i, j = np.nonzero(norms[some, None] + norms[near_by] - 2 * part[some] @ part[near_by].T <= budget + 2 * SLACK)
+                i, j = some[i], near_by[j]
+                keep = ids[i] < ids[j] if one == two else ids[i] != ids[j]
+                i, j = i[keep], j[keep]
+                for lo in range(0, len(i), 100_000):
+                    x, y = i[lo: lo + 100_000], j[lo: lo + 100_000]
+                    linked = np.einsum("ij,ij->i", units[x], units[y]) >= cosine
+                    x, y = x[linked], y[linked]
+                    # The first block that holds the pair within its budget reports it.
+                    apart = units[x] - units[y]
+                    within = np.stack([((apart @ a) ** 2).sum(axis=1) <= t for a, t in zip(axes, budgets + SLACK)], axis=1)
+                    mine = within.argmax(axis=1) == block
+                    x, y = x[mine], y[mine]
+                    links += np.bincount(x, minlength=len(ids)) + np.bincount(y, minlength=len(ids))
+                    group = _local_groups(group[x], group[y], len(ids))[group]
+    some = links > 0
+    return pa.record_batch([pa.array(ids[some]), pa.array(links[some]), pa.array(ids[group[some]])], names=["id", "links", "lead"])
+
+
 def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows: int = 8192,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(id_col, n_links, component_id, kept): one row per row of ``df``.
@@ -101,8 +166,9 @@ def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows:
     that share an id with each other or vectors of different lengths.  An empty
     table gives no rows; other columns are ignored.
 
-    Crowded cells are dealt in tiles of about ``tile_rows`` vectors, and every
-    pair of tiles is one group, so no cell has to fit in one task.
+    Each vector is stored once, in a file of at most ``tile_rows``; tasks read
+    two such tiles at a time, so what is stored grows with the rows only and
+    no cell has to fit in one task.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "vectors")
@@ -113,64 +179,27 @@ def link_vectors(df: DataFrame, cosine: float = 0.9, blocks: int = 4, tile_rows:
     rows = rows.join(F.broadcast(shared), "length", "left_semi")
     cuts = {length: _cut(moments, blocks, 2 - 2 * cosine) for length, moments in _moments(rows).items()}
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[pa.RecordBatch]] = {}
         for length, batch in by_length(batches):
-            units = _units(matrix(batch.column("vector")))
-            home = np.stack([np.floor(units @ a[:, 0] / (np.sqrt(b) + SLACK)) for a, b in zip(*cuts[length])], axis=1)
-            yield pa.record_batch([*(batch.column(k) for k in ("id", "vector", "length")), pa.array(list(home.astype(np.int64)))],
-                                  names=["id", "vector", "length", "cells"])
-
-    # A pair within a cell's width lies in one cell or in two neighbours: every vector is also a guest in the next.
-    placed = (rows.mapInArrow(cells, "id long, vector array<double>, length int, cells array<long>")
-              .select("id", "vector", "length", F.posexplode("cells").alias("block", "home"))
-              .select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"))
-              .withColumn("cell", F.col("home") + F.col("guest")))
-    tiles = (placed.groupBy("length", "block", "cell").agg(F.count("*").alias("n"))
-             .select("length", "block", "cell", F.ceil(F.col("n") / tile_rows).alias("tiles")))
-    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    dealt = (placed.join(tiles, ["length", "block", "cell"]).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("id", "vector", "length", "block", "guest", "cell", "own",
-                     F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        length, block, a, b = (group.column(k)[0].as_py() for k in ("length", "block", "a", "b"))
-        axes, budgets = cuts[length]
-        ids, own, guest = (group.column(k).to_numpy() for k in ("id", "own", "guest"))
-        units = _units(matrix(group.column("vector")))
-        part = units @ axes[block]
-        norms = (part**2).sum(axis=1)
-        left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
-        firsts, seconds = [], []
-        for at in range(0, len(left), 512):
-            rows_ = left[at: at + 512]
-            near = norms[rows_, None] + norms[right] - 2 * part[rows_] @ part[right].T <= budgets[block] + 2 * SLACK
-            near &= (guest[rows_, None] + guest[right]) < 2
-            i, j = np.nonzero(near)
-            i, j = rows_[i], right[j]
-            keep = (ids[i] < ids[j]) | ((ids[i] > ids[j]) & (a != b))
-            for lo in range(0, len(i), 100_000):
-                x, y = i[lo: lo + 100_000], j[lo: lo + 100_000]
-                x, y = x[keep[lo: lo + 100_000]], y[keep[lo: lo + 100_000]]
-                linked = np.einsum("ij,ij->i", units[x], units[y]) >= cosine
-                x, y = x[linked], y[linked]
-                # The first block that holds the pair within its budget reports it.
-                signs = units[x] - units[y]
-                within = np.stack([((signs @ ax) ** 2).sum(axis=1) <= t for ax, t in zip(axes, budgets + SLACK)], axis=1)
-                mine = within.argmax(axis=1) == block
-                firsts.append(x[mine])
-                seconds.append(y[mine])
-        i, j = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (firsts, seconds))
-        links = np.bincount(np.concatenate([i, j]), minlength=len(ids))
-        rank = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), np.int64)
-        place[rank] = np.arange(len(ids))
-        lead = ids[rank[_local_groups(place[i], place[j], len(ids))[place]]]
-        some = links > 0
-        return pa.table({"id": ids[some], "links": links[some], "lead": lead[some]})
-
-    found = (dealt.groupBy("length", "block", "cell", "a", "b")
-             .applyInArrow(compare, "id long, links long, lead long"))
+            for at in range(0, len(batch), tile_rows):
+                part = batch.slice(at, tile_rows)
+                if sum(map(len, waiting.get(length, []))) + len(part) > tile_rows:
+                    yield _write_tile(f"{folder}/tiles", length, waiting.pop(length))
+                waiting.setdefault(length, []).append(part)
+        for length, parts in waiting.items():
+            yield _write_tile(f"{folder}/tiles", length, parts)
+
+    tiles = stored(rows.mapInArrow(tile, "length int, tile string"), f"{folder}/tiles-written")
+    pairs = stored(tiles.join(tiles.withColumnRenamed("tile", "other"), "length").where("tile <= other"), f"{folder}/tile-pairs")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield _compare_tiles(row["tile"], row["other"], *cuts[row["length"]], cosine)
+
+    found = (pairs.repartition(max(1, min(pairs.count(), MOST_TASKS)))
+             .mapInArrow(compare, "id long, links long, lead long"))
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     groups = connected_components(found, "id", "lead").toDF("id", "component")

@@ -5,6 +5,7 @@ import zipfile
 
 import numpy as np
 
+from skytrace.llm import vector_dedup
 from skytrace.llm.archives import read_archives, stored_members, write_archives
 from skytrace.llm.graph_search import nearest_vectors
 from skytrace.llm.vector_dedup import link_vectors
@@ -65,6 +66,14 @@ def test_vector_links_match_brute_force(spark):
     assert link_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_are_stored_once_however_many_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "new_run_dir", lambda *_: str(tmp_path))
+    df = spark.createDataFrame(vectors(300), "vec_id long, embedding array<double>")
+    link_vectors(df, tile_rows=20).collect()
+    ids = [vector_dedup._read_tile(str(f))[0] for f in (tmp_path / "tiles").iterdir()]
+    assert max(map(len, ids)) <= 20 and sorted(np.concatenate(ids).tolist()) == list(range(300))
+
+
 def test_nearest_vectors_recall(spark):
     rows = vectors(900)
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
