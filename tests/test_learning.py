@@ -30,6 +30,16 @@ def test_hotspots_recover_planted_centers(spark):
         assert d < 10
 
 
+def test_hotspot_training_holds_few_positions_per_task(spark, monkeypatch):
+    monkeypatch.setattr(learning, "POSITIONS_TOGETHER", 10)
+    held, fit = [], learning.KMeans.fit
+    monkeypatch.setattr(learning.KMeans, "fit", lambda self, df: held.extend(df.rdd.glom().map(len).collect()) or fit(self, df))
+    t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows = [("X", 40 + k / 400, 2.0, 3000.0, "A3", t) for k in range(400)]
+    found = learning.traffic_hotspots(spark.createDataFrame(rows, POSITION_SCHEMA), k=2).collect()
+    assert sum(r.observations for r in found) == sum(held) == 400 and max(held) <= 20
+
+
 def test_forecast_predicts_held_out_day(spark):
     # Invented hourly traffic: a daily profile plus a slow upward trend, ten days long.
     def expected(h: int) -> int:
