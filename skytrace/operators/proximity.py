@@ -1,7 +1,8 @@
 """Aircraft-to-aircraft proximity within a snapshot, without enumerating all pairs.
 
-Rows are placed on a 0.1-degree grid.  Each row is also sent, as a probe, to
-the cells that could hold a row within the separation distance (the latitude
+Rows are placed on a grid of a third of a degree, about four times the usual
+separation distance, so few rows reach other cells.  Each row is also sent, as a
+probe, to the cells that could hold a row within that distance (the latitude
 bands in reach, over the longitude span the distance covers at the highest
 latitude the pair can reach, across the 180th meridian too), keeping only its own
 cell and the cells that sort after it.  Probes and rows meet in an
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.callsign import callsign
@@ -24,7 +25,7 @@ from skytrace.functions.geo import EARTH_RADIUS_KM, haversine_km, lon_cell, lon_
 
 SEPARATION_KM = 9.26
 SEPARATION_FT = 1000.0
-_CELLS_PER_DEGREE = 10
+_CELLS_PER_DEGREE = 3
 
 
 def conflict_candidates(positions: DataFrame) -> DataFrame:
@@ -36,6 +37,30 @@ def conflict_candidates(positions: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _home() -> tuple[Column, Column]:
+    """The latitude band and longitude cell that a row lies in."""
+    return F.floor(F.col("lat") * _CELLS_PER_DEGREE).cast("long"), lon_cell("lon", _CELLS_PER_DEGREE)
+
+
+def _probes(rows: DataFrame, max_km: float) -> DataFrame:
+    """Each row once per cell, from its own on, that could hold a row within ``max_km``."""
+    cpd = _CELLS_PER_DEGREE
+    d_lat = math.degrees(max_km / EARTH_RADIUS_KM) * 1.01
+    d_lon = lon_reach("lat", d_lat)
+    band, cell = _home()
+    lowest, highest = (F.floor((F.col("lat") + d) * cpd).cast("long") for d in (-d_lat, d_lat))
+    return (rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_a"),
+                        F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
+                        F.col("alt_baro").alias("alt_a"), band.alias("_home_band"), cell.alias("_home_cell"),
+                        F.explode(F.sequence(lowest, highest)).alias("band"),
+                        lon_cells(F.col("lon") - d_lon, F.col("lon") + d_lon, cpd).alias("_cells"))
+            .withColumn("cell", F.explode("_cells"))
+            .where(F.struct("band", "cell") >= F.struct("_home_band", "_home_cell"))
+            .withColumn("_same_cell", (F.col("band") == F.col("_home_band"))
+                        & (F.col("cell") == F.col("_home_cell")))
+            .drop("_cells", "_home_band", "_home_cell"))
+
+
 def separation_conflicts(positions: DataFrame, max_km: float = SEPARATION_KM,
                          max_ft: float = SEPARATION_FT) -> DataFrame:
     """One row per (timestamp, callsign_a < callsign_b) closer than ``max_km`` and ``max_ft``.
@@ -44,26 +69,12 @@ def separation_conflicts(positions: DataFrame, max_km: float = SEPARATION_KM,
     smallest altitude difference over the conflicting row pairs.
     """
     rows = conflict_candidates(positions)
-    cpd = _CELLS_PER_DEGREE
-    d_lat = math.degrees(max_km / EARTH_RADIUS_KM) * 1.01
-    band = F.floor(F.col("lat") * cpd).cast("long")
-    cell = lon_cell("lon", cpd)
-    reach = math.ceil(d_lat * cpd)
+    band, cell = _home()
     placed = rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_b"),
                          F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
                          F.col("alt_baro").alias("alt_b"),
                          band.alias("band"), cell.alias("cell"))
-    d_lon = lon_reach("lat", d_lat)
-    probes = (rows.select(F.col("timestamp").alias("ts"), F.col("callsign").alias("cs_a"),
-                          F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                          F.col("alt_baro").alias("alt_a"), band.alias("_home_band"), cell.alias("_home_cell"),
-                          F.explode(F.sequence(band - reach, band + reach)).alias("band"),
-                          lon_cells(F.col("lon") - d_lon, F.col("lon") + d_lon, cpd).alias("_cells"))
-              .withColumn("cell", F.explode("_cells"))
-              .where(F.struct("band", "cell") >= F.struct("_home_band", "_home_cell"))
-              .withColumn("_same_cell", (F.col("band") == F.col("_home_band"))
-                          & (F.col("cell") == F.col("_home_cell")))
-              .drop("_cells", "_home_band", "_home_cell"))
+    probes = _probes(rows, max_km)
     met = probes.join(placed, ["ts", "band", "cell"])
     pairs = (met.where(F.when(F.col("_same_cell"), F.col("cs_a") < F.col("cs_b"))
                        .otherwise(F.col("cs_a") != F.col("cs_b")))
@@ -72,7 +83,7 @@ def separation_conflicts(positions: DataFrame, max_km: float = SEPARATION_KM,
     dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     vertical = F.abs(F.col("alt_a") - F.col("alt_b"))
     close = (pairs.select("ts", "cs_lo", "cs_hi", dist.alias("d"), vertical.alias("v"))
-             .where((F.col("d") < max_km) & (F.col("v") < max_ft)))
+             .where((F.col("v") < max_ft) & (F.col("d") < max_km)))
     return (close.groupBy(F.col("ts").alias("timestamp"), F.col("cs_lo").alias("callsign_a"),
                           F.col("cs_hi").alias("callsign_b"))
             .agg(F.min("d").alias("distance_km"), F.min("v").alias("vertical_ft")))

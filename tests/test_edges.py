@@ -9,7 +9,7 @@ import random
 import pytest
 
 from skytrace.operators import feed
-from skytrace.operators.proximity import separation_conflicts
+from skytrace.operators.proximity import _probes, conflict_candidates, separation_conflicts
 from skytrace.operators.spatial import points_within_radius, with_nearest_airport
 from skytrace.streaming.position_jobs import LATEST_POSITION_SCHEMA, merge_latest_positions
 
@@ -48,6 +48,13 @@ def test_conflicts_match_all_pairs_at_the_edges(spark, max_km):
     assert {(r.callsign_a, r.callsign_b) for r in got} == expected and len(got) == len(expected)
 
 
+def test_conflict_search_sends_each_row_to_few_cells(spark):
+    rng = random.Random(8)
+    rows = [(f"F{k:03}", NOW, rng.uniform(40, 43), rng.uniform(0, 3), 1000.0, "A1") for k in range(500)]
+    rows = conflict_candidates(spark.createDataFrame(rows, POSITION))
+    assert 500 <= _probes(rows, 9.26).count() < 1000
+
+
 def test_radius_reaches_across_the_date_line_and_the_pole(spark):
     points = spark.createDataFrame([(1, 0.0, 179.9), (2, 0.0, -179.9), (3, 89.9, -90.0), (4, 0.0, 0.0), (5, None, 1.0)],
                                    "id int, lat double, lon double")
