@@ -55,6 +55,12 @@ def test_conflict_search_sends_each_row_to_few_cells(spark):
     assert 500 <= _probes(rows, 9.26).count() < 1000
 
 
+def test_conflict_search_sends_few_rows_beyond_their_own_cell(spark):
+    rng = random.Random(8)
+    rows = [(f"F{k:03}", NOW, rng.uniform(40, 43), rng.uniform(0, 3), 1000.0, "A1") for k in range(500)]
+    assert _probes(conflict_candidates(spark.createDataFrame(rows, POSITION)), 9.26).where("away").count() < 500
+
+
 def test_radius_reaches_across_the_date_line_and_the_pole(spark):
     points = spark.createDataFrame([(1, 0.0, 179.9), (2, 0.0, -179.9), (3, 89.9, -90.0), (4, 0.0, 0.0), (5, None, 1.0)],
                                    "id int, lat double, lon double")
