@@ -33,9 +33,12 @@ from skytrace.session import new_run_dir, work_dir
 FRAGMENT_BITS = 2
 
 #: How much meets in one place; these bound a task's memory, not the results: pairs, rows, classes of an n-gram, comparisons.
-PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 500_000, 1_000, 3_000_000
+PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 200_000, 1_000, 3_000_000
 SPOTS = 1 << 18
 
+#: About how many n-grams a class brings to where it meets others.
+NEAR = 32
+
 
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list, list[np.ndarray], np.ndarray]]:
     """(ids, n-gram sets, class numbers) of each slice of the batches' texts."""
@@ -182,25 +185,57 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int, folder: str
     return stored(linked, f"{folder}/links-{name}")
 
 
+def _first_shared(gram: np.ndarray, x: np.ndarray, y: np.ndarray, near: pa.ListArray, least: np.ndarray) -> np.ndarray:
+    """Whether ``gram`` is the smallest n-gram that the lists x and y of ``near`` share, and they share ``least`` or more."""
+    sizes = near.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    values, codes = np.unique(near.flatten().to_numpy(), return_inverse=True)
+    begins, upto = np.cumsum(sizes) - sizes, np.cumsum(sizes[x])
+    keys = np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(values) + codes)
+    first, at = np.zeros(len(x), bool), 0
+    while at < len(x):
+        to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + COMPARED_AT_ONCE, side="right")))
+        many = sizes[x[at:to]]
+        pair = np.repeat(np.arange(at, to), many)
+        code = keys[np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many) + begins[x[pair]]] - x[pair] * len(values)
+        wanted = y[pair] * len(values) + code
+        hit = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+        both = np.bincount(pair[hit] - at, minlength=to - at)
+        earlier = np.bincount(pair[hit & (values[code] < gram[pair])] - at, minlength=to - at)
+        first[at:to] = (earlier == 0) & (both >= least[at:to])
+        at = to
+    return first
+
+
 def _meetings(placed: DataFrame, percent: int) -> DataFrame:
     """(class, other, x, y): classes of different groups that can be similar enough, with their sizes.
 
-    Shared prefix n-grams are counted range by range of the hash and summed per
-    pair, so that how many pairs are left does not depend on the number of
-    ranges.  The classes of a frequent n-gram are dealt into ``parts``, and two
-    parts at a time meet.
+    Where two classes meet on an n-gram, each brings a list of its other
+    n-grams.  So a pair is judged on the spot, and only the first n-gram that
+    the lists share returns it: the rows are the pairs left to compare, not all
+    that meet.  A class with many n-grams has them cut into lists of about
+    ``NEAR`` by their last bits; a pair that shares enough of all does so in
+    one of the lists at least, in proportion to the list's length.  The classes
+    of a frequent n-gram are dealt into ``parts``, and two parts at a time meet.
     """
     ranges = max(1, round(placed.count() / ROWS_TOGETHER))
+    own = Window.partitionBy("class")
+    cuts = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.col("all") / NEAR)))).cast("long")
     part = F.pmod(F.xxhash64("class", F.lit(9)), F.col("parts"))
-    rows = (placed.withColumn("part", part)
+    rows = (placed.withColumn("all", F.count("*").over(own)).withColumn("cuts", cuts)
+            .withColumn("cut", F.pmod("gram", "cuts")).withColumn("near", F.collect_list("gram").over(Window.partitionBy("class", "cut")))
+            .withColumn("part", part)
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .withColumn("cell", F.xxhash64("gram", F.least("part", "with"), F.greatest("part", "with"))))
 
-    def count(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("cell")
-        cell, owner, place, group, size, part, other = (rows[c].to_numpy() for c in
-                                                        ("cell", "class", "place", "group", "size", "part", "with"))
-        place, (classes, first, owner) = place.astype(np.int64), np.unique(owner, return_index=True, return_inverse=True)
+    def meet(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("class", "ascending"), ("cut", "ascending")])
+        owner, cut = rows["class"].to_numpy(), rows["cut"].to_numpy()
+        new = np.append(True, (owner[1:] != owner[:-1]) | (cut[1:] != cut[:-1]))
+        near = rows["near"].take(pa.array(np.flatnonzero(new))).combine_chunks()
+        rows = rows.drop_columns(["near", "cut"]).append_column("list", pa.array(np.cumsum(new) - 1)).sort_by("cell")
+        cell, gram, owner, place, group, size, part, other, total, cuts, lists = (rows[c].to_numpy() for c in (
+            "cell", "gram", "class", "place", "group", "size", "part", "with", "all", "cuts", "list"))
+        place, lengths = place.astype(np.int64), near.value_lengths().to_numpy(zero_copy_only=False)
         starts = np.searchsorted(cell, cell)
         many = np.searchsorted(cell, cell, side="right") - starts
         found, upto, at = [], np.cumsum(many), 0
@@ -209,25 +244,30 @@ def _meetings(placed: DataFrame, percent: int) -> DataFrame:
             x = np.repeat(np.arange(at, to), many[at:to])
             y = np.arange(len(x)) - np.repeat(np.cumsum(many[at:to]) - many[at:to], many[at:to]) + starts[x]
             # Two parts meet in their own cell, a part with itself in another.
-            meet = (group[x] < group[y]) & (other[x] == part[y])
-            x, y = x[meet], y[meet]
+            may = (group[x] < group[y]) & (other[x] == part[y])
+            x, y = x[may], y[may]
             # They share at most what lies before the n-gram in either set, itself, and what lies behind it in either.
             most = np.minimum(place[x], place[y]) + np.minimum(size[x] - place[x], size[y] - place[y])
             may = (100 + percent) * most >= percent * (size[x] + size[y])
-            found.append(np.unique(owner[x[may]] * len(classes) + owner[y[may]], return_counts=True))
+            may &= 100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])
+            x, y = x[may], y[may]
+            # The list of the class that is cut more often lies within what the other's list covers.
+            x, y = np.where(cuts[x] >= cuts[y], x, y), np.where(cuts[x] >= cuts[y], y, x)
+            # Of the n-grams on which two lists meet here, the smallest stands for all.
+            order = np.lexsort((gram[x], lists[x] * len(near) + lists[y]))
+            x, y = x[order], y[order]
+            once = np.append(True, (lists[x[1:]] != lists[x[:-1]]) | (lists[y[1:]] != lists[y[:-1]]))[:len(x)]
+            x, y = x[once], y[once]
+            least = -(-_least_met(size[x], size[y], percent) * lengths[lists[x]] // total[x])
+            first = _first_shared(gram[x], lists[x], lists[y], near, least)
+            found.append((x[first], y[first]))
             at = to
-        pairs, back = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        counts = np.bincount(back, np.concatenate([f[1] for f in found]), minlength=len(pairs))
-        x, y = pairs // len(classes), pairs % len(classes)
-        m, n = size[first[x]], size[first[y]]
-        may = 100 * np.minimum(m, n) >= percent * np.maximum(m, n)
-        return pa.table({"class": classes[x[may]], "other": classes[y[may]], "x": m[may], "y": n[may],
-                         "count": counts[may].astype(np.int64)})
+        x, y = (np.concatenate(f) for f in zip(*found))
+        return pa.table({"class": owner[x], "other": owner[y], "x": size[x], "y": size[y]})
 
-    rows = rows.select("cell", "class", "place", "group", "size", F.col("part").cast("int"), F.col("with").cast("int"))
-    counted = rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(count, "class long, other long, x long, y long, count long")
-    return (counted.groupBy("class", "other").agg(F.first("x").alias("x"), F.first("y").alias("y"), F.sum("count").alias("count"))
-            .where(_may_link("x", "y", "count", percent)).select("class", "other", "x", "y"))
+    rows = rows.select("cell", "gram", "class", "place", "group", "size", F.col("part").cast("int"), F.col("with").cast("int"),
+                       "all", "cuts", "cut", "near")
+    return rows.groupBy(F.pmod("cell", F.lit(ranges))).applyInArrow(meet, "class long, other long, x long, y long")
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -311,3 +351,9 @@ def _may_link(x: str, y: str, met: str, percent: int) -> Column:
     least = F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
     behind = F.ceil(percent * F.greatest(a, b) / 100 - 1e-9) - 1
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col(met) >= least - behind)
+
+
+def _least_met(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams the prefixes of sets of sizes ``x`` and ``y`` share at least, by the rule of ``_may_link``."""
+    least, behind = -(-percent * (x + y) // (100 + percent)), -(-percent * np.maximum(x, y) // 100) - 1
+    return np.maximum(least - behind, 1)
