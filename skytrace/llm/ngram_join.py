@@ -33,7 +33,7 @@ from skytrace.session import new_run_dir, work_dir
 FRAGMENT_BITS = 2
 
 #: How much meets in one place; these bound a task's memory, not the results: pairs, rows, classes of an n-gram, comparisons.
-PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 200_000, 1_000, 3_000_000
+PAIRS_TOGETHER, ROWS_TOGETHER, MEET_TOGETHER, COMPARED_AT_ONCE = 2_000, 100_000, 1_000, 1_000_000
 SPOTS = 1 << 18
 
 #: About how many n-grams a class brings to where it meets others.
@@ -217,7 +217,8 @@ def _meetings(placed: DataFrame, percent: int) -> DataFrame:
     one of the lists at least, in proportion to the list's length.  The classes
     of a frequent n-gram are dealt into ``parts``, and two parts at a time meet.
     """
-    ranges = max(1, round(placed.count() / ROWS_TOGETHER))
+    # A row goes to every part of its n-gram's classes.
+    ranges = math.ceil((placed.agg(F.sum("parts")).first()[0] or 1) / ROWS_TOGETHER)
     own = Window.partitionBy("class")
     cuts = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.col("all") / NEAR)))).cast("long")
     part = F.pmod(F.xxhash64("class", F.lit(9)), F.col("parts"))
@@ -228,11 +229,16 @@ def _meetings(placed: DataFrame, percent: int) -> DataFrame:
             .withColumn("cell", F.xxhash64("gram", F.least("part", "with"), F.greatest("part", "with"))))
 
     def meet(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("class", "ascending"), ("cut", "ascending")])
+        # Every row of a class and cut brings the same list: one is kept, and the others are not copied.
         owner, cut = rows["class"].to_numpy(), rows["cut"].to_numpy()
-        new = np.append(True, (owner[1:] != owner[:-1]) | (cut[1:] != cut[:-1]))
-        near = rows["near"].take(pa.array(np.flatnonzero(new))).combine_chunks()
-        rows = rows.drop_columns(["near", "cut"]).append_column("list", pa.array(np.cumsum(new) - 1)).sort_by("cell")
+        order = np.lexsort((cut, owner))
+        new = np.append(True, (np.diff(owner[order]) != 0) | (np.diff(cut[order]) != 0))
+        kept = np.zeros(len(order), bool)
+        kept[order[new]] = True
+        number = np.empty(len(order), np.int64)
+        number[order] = (np.cumsum(kept) - 1)[order[new]][np.cumsum(new) - 1]
+        near = rows["near"].filter(pa.array(kept)).combine_chunks()
+        rows = rows.drop_columns(["near", "cut"]).append_column("list", pa.array(number)).sort_by("cell")
         cell, gram, owner, place, group, size, part, other, total, cuts, lists = (rows[c].to_numpy() for c in (
             "cell", "gram", "class", "place", "group", "size", "part", "with", "all", "cuts", "list"))
         place, lengths = place.astype(np.int64), near.value_lengths().to_numpy(zero_copy_only=False)

@@ -46,11 +46,12 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 def _translated(texts: pa.Array, table: bytes) -> pa.Array:
     _, offsets, data = texts.buffers()
-    if data is None:
+    if data is None or not len(texts):
         return texts
-    return pa.Array.from_buffers(pa.string(), len(texts),
-                                 [None, offsets, pa.py_buffer(data.to_pybytes().translate(table))],
-                                 offset=texts.offset)
+    # A slice shares its batch's buffer, of which only its own bytes are copied.
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset: texts.offset + len(texts) + 1]
+    own = data.slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes().translate(table)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(own)])
 
 
 def split_words(texts: pa.Array, lower: bool = False, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
